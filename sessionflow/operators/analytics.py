@@ -49,7 +49,7 @@ def dataset_stats(sessions: DataFrame, flat: DataFrame, name: str = "train") ->
         count_type("type", CARTS).alias("carts"),
         count_type("type", ORDERS).alias("orders"),
     )
-    row = n_sessions.crossJoin(event_side)
+    row = event_side.select("*", n_sessions.scalar().alias("sessions"))
     cells = F.col("sessions").cast("double") * F.col("items").cast("double")
     density = F.when(cells > 0, F.lit(100.0) * F.col("events") / cells).otherwise(F.lit(0.0))
     return row.select(

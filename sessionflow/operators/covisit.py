@@ -73,12 +73,13 @@ def clicks_edges(pairs: DataFrame, bounds: DataFrame) -> DataFrame:
     Each pair adds ``1 + 3 (ts1 - min_ts) / span``; the sum is carried as the
     integer numerator ``n * span + 3 * sum(ts1 - min_ts)`` (``_rank_key``) and
     divided once, so ties and order never depend on floating-point rounding.
-    Every term is 1 when all times are equal.
+    Every term is 1 when all times are equal. The bounds are a one-row
+    frame, attached as a scalar subquery.
     """
-    b = F.broadcast(bounds.select("min_ts", "max_ts"))
-    rel = pairs.crossJoin(b).select(
-        "aid1", "aid2", (F.col("ts1") - F.col("min_ts")).cast(EXACT).alias("rel"),
-        (F.col("max_ts") - F.col("min_ts")).alias("span"),
+    b = bounds.select(F.struct("min_ts", "max_ts").alias("b")).scalar()
+    rel = pairs.select(
+        "aid1", "aid2", (F.col("ts1") - b["min_ts"]).cast(EXACT).alias("rel"),
+        (b["max_ts"] - b["min_ts"]).alias("span"),
     )
     sums = rel.groupBy("aid1", "aid2").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rel").alias("rel_sum"), F.first("span").alias("span")
@@ -91,28 +92,38 @@ def _clicks_weight(sums: DataFrame) -> DataFrame:
     num = (F.col("n").cast(EXACT) * span.cast(EXACT) + F.lit(3).cast(EXACT) * F.col("rel_sum")).cast(EXACT)
     key = F.when(span == 0, F.col("n").cast(EXACT)).otherwise(num)
     weight = F.when(span == 0, F.col("n").cast("double")).otherwise(num.cast("double") / span.cast("double"))
-    return sums.select("aid1", "aid2", weight.alias("weight"), key.alias("_rank_key"))
+    scale = F.when(span == 0, F.lit(1)).otherwise(span).cast("bigint")
+    return sums.select("aid1", "aid2", weight.alias("weight"), key.alias("_rank_key"), scale.alias("_scale"))
 
 
-def clicks_matrix(pairs: DataFrame, bounds: DataFrame, k: int = 20) -> DataFrame:
-    """Time-weighted matrix over all pairs, favouring recent ones; top ``k`` per item."""
-    return top_k_neighbors(clicks_edges(pairs, bounds), k)
+def clicks_matrix(pairs: DataFrame, bounds: DataFrame, k: int = 20, exact: bool = False) -> DataFrame:
+    """Time-weighted matrix over all pairs, favouring recent ones; top ``k`` per item.
+
+    With ``exact`` the integer numerator (``exact``) and the common
+    denominator (``scale``) are kept, for exact scoring downstream.
+    """
+    return top_k_neighbors(clicks_edges(pairs, bounds), k, exact=exact)
 
 
 def pair_sums(pairs: DataFrame, bounds: DataFrame) -> DataFrame:
     """One aggregation of the 24-hour pairs feeding both the carts-orders and clicks matrices."""
-    b = F.broadcast(bounds.select("min_ts", "max_ts"))
+    b = bounds.select(F.struct("min_ts", "max_ts").alias("b")).scalar()
     w = type_weight("type2", CARTS_ORDERS_TYPE_WEIGHTS, 0).cast("bigint")
-    return pairs.crossJoin(b).groupBy("aid1", "aid2").agg(
-        F.sum(w).cast("bigint").alias("type_weight"),
+    staged = pairs.select("aid1", "aid2", w.alias("w"), (F.col("ts1") - b["min_ts"]).cast(EXACT).alias("rel"),
+                          (b["max_ts"] - b["min_ts"]).alias("span"))
+    return staged.groupBy("aid1", "aid2").agg(
+        F.sum("w").cast("bigint").alias("type_weight"),
         F.count(F.lit(1)).alias("n"),
-        F.sum((F.col("ts1") - F.col("min_ts")).cast(EXACT)).alias("rel_sum"),
-        F.first(F.col("max_ts") - F.col("min_ts")).alias("span"),
+        F.sum("rel").alias("rel_sum"),
+        F.first("span").alias("span"),
     )
 
 
 def matrices_from_sums(sums: DataFrame, k_carts_orders: int = 15, k_clicks: int = 20) -> tuple[DataFrame, DataFrame]:
-    """Carts-orders and clicks matrices from one shared pair aggregation."""
+    """Carts-orders and clicks matrices from one shared pair aggregation.
+
+    The clicks matrix keeps its exact numerator and denominator columns.
+    """
     co = top_k_neighbors(sums.select("aid1", "aid2", F.col("type_weight").alias("weight")), k_carts_orders)
-    clicks = top_k_neighbors(_clicks_weight(sums), k_clicks)
+    clicks = top_k_neighbors(_clicks_weight(sums), k_clicks, exact=True)
     return co, clicks

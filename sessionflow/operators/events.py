@@ -79,7 +79,8 @@ def nest_sessions(events: DataFrame, min_events: int = 2, order: tuple[str, ...]
     Sessions with fewer than ``min_events`` events are dropped; repeats are kept.
     The sort key is carried inside the collected structs and removed afterwards.
     """
-    key = F.struct(*[F.col(c) for c in order], F.col("aid"), F.col("ts").alias("_ts"), F.col("type"))
+    key = F.struct(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(order)],
+                   F.col("aid"), F.col("ts").alias("_ts"), F.col("type"))
     grouped = events.groupBy("session").agg(F.sort_array(F.collect_list(key)).alias("_evs"))
     nested = grouped.select(
         "session",

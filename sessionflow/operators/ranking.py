@@ -38,14 +38,18 @@ def session_tail(flat: DataFrame, n: int = 30) -> DataFrame:
     )
 
 
-def top_k_neighbors(edges: DataFrame, k: int) -> DataFrame:
+def top_k_neighbors(edges: DataFrame, k: int, exact: bool = False) -> DataFrame:
     """Top ``k`` edges per ``aid1`` by weight, ties by larger ``aid2``; the rank is dropped.
 
-    ``edges`` may carry an exact ranking key in ``_rank_key`` (used when the
-    reported weight is a rounded double); otherwise ``weight`` ranks.
+    ``edges`` may carry an exact ranking key in ``_rank_key`` and its
+    denominator in ``_scale`` (used when the reported weight is a rounded
+    double); otherwise ``weight`` ranks. ``exact`` keeps both as ``exact`` and
+    ``scale``.
     """
     key = "_rank_key" if "_rank_key" in edges.columns else "weight"
     kept = top_k_per_group(edges, ["aid1"], [F.col(key).desc(), F.col("aid2").desc()], k, rank_col=None)
+    if exact:
+        return kept.select("aid1", "aid2", "weight", F.col("_rank_key").alias("exact"), F.col("_scale").alias("scale"))
     return kept.select("aid1", "aid2", "weight")
 
 

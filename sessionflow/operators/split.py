@@ -1,8 +1,8 @@
 """Temporal train/validation split, labels and split checks.
 
 The split is decided per session from one global bound (the latest event time
-minus ``test_days``), attached as a one-row broadcast table so the whole plan
-stays lazy. Labels are computed for the single seeded cut of each validation
+minus ``test_days``), attached as a scalar subquery so the whole plan stays
+lazy. Labels are computed for the single seeded cut of each validation
 session, not for every prefix.
 """
 
@@ -51,10 +51,10 @@ def split_sessions(flat: DataFrame, test_days: int = 7) -> DataFrame:
     """Each session with events is 'train' if its first event is at or before the bound, else 'valid'."""
     events = ordered_events(flat)
     firsts = events.groupBy("session").agg(F.min("ts").alias("first_ts"))
-    bound = F.broadcast(split_bound(flat, test_days))
-    return firsts.crossJoin(bound).select(
-        "session", "first_ts", "split_ts",
-        F.when(F.col("first_ts") <= F.col("split_ts"), F.lit("train")).otherwise(F.lit("valid")).alias("split"),
+    bound = split_bound(flat, test_days).scalar()
+    return firsts.select(
+        "session", "first_ts", bound.alias("split_ts"),
+        F.when(F.col("first_ts") <= bound, F.lit("train")).otherwise(F.lit("valid")).alias("split"),
     )
 
 
@@ -102,7 +102,7 @@ def validation_pairs(valid: DataFrame, seed: int = 42) -> DataFrame:
     it. Sessions with no label at all are dropped.
     """
     n = F.size("events")
-    cut = (F.lit(1) + F.pmod(cut_hash("session", seed), n - 1)).cast("int")
+    cut = (F.lit(1) + F.pmod(cut_hash("session", seed), F.greatest(n - 1, F.lit(1)))).cast("int")
     staged = valid.select("session", "events", cut.alias("_cut"), n.alias("_n"))
     after = F.slice("events", F.col("_cut") + 1, F.col("_n") - F.col("_cut"))
 
@@ -110,7 +110,7 @@ def validation_pairs(valid: DataFrame, seed: int = 42) -> DataFrame:
         return F.array_sort(F.array_distinct(F.transform(F.filter(after, lambda e: e["type"] == F.lit(t)),
                                                          lambda e: e["aid"])))
 
-    clicks = F.element_at(F.filter(after, lambda e: e["type"] == F.lit(CLICKS)), 1)["aid"]
+    clicks = F.try_element_at(F.filter(after, lambda e: e["type"] == F.lit(CLICKS)), F.lit(1))["aid"]
     labelled = staged.select(
         "session",
         F.slice("events", 1, F.col("_cut")).alias("input_events"),
