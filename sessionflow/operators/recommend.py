@@ -2,7 +2,7 @@
 
 A history table has key columns (a session id, or an event id for replayed
 prefixes) and ``items array<bigint>`` in time order. Results are long form
-``keys..., objective, rank, aid[, score]``; ``to_lists`` turns them into the
+``keys..., objective, rank, aid[, score]``; ``ranked_lists`` turns them into the
 three ranked arrays served per request.
 
 Co-visitation scoring is a join of the exploded histories with the matrices
@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionflow.functions.events import CARTS, CLICKS, EVENT_TYPES, ORDERS
@@ -225,3 +225,60 @@ def hybrid_recommend(histories: DataFrame, model: CovisitModel, popular: DataFra
         F.coalesce(F.col(CARTS), empty).alias("predicted_carts"),
         F.coalesce(F.col(ORDERS), empty).alias("predicted_orders"),
     )
+
+
+def live_histories(events: DataFrame, ttl_ms: int | None = 30 * 60 * 1000) -> DataFrame:
+    """The live history at every event: its session's events since the latest idle gap.
+
+    ``events`` are normalised (``event_id, session, aid, type, ts, seq``). A
+    gap of at least ``ttl_ms`` in ``ts`` to the previous event (``seq`` order)
+    starts a new history; ``ttl_ms=None`` never expires. Emits ``event_id,
+    session, aid, type, items`` (aids of the history, this event last) and
+    ``prev_event_id`` (the previous event of the same history, else null).
+    """
+    by_seq = Window.partitionBy("session").orderBy("seq")
+    prev_ts = F.lag("ts").over(by_seq)
+    starts = prev_ts.isNull()
+    if ttl_ms is not None:
+        starts = starts | ((F.col("ts") - prev_ts) >= F.lit(ttl_ms))
+    flagged = events.withColumn("_start", F.when(starts, F.lit(1)).otherwise(F.lit(0)))
+    seg = F.sum("_start").over(by_seq.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    segmented = flagged.withColumn("_seg", seg)
+    in_seg = Window.partitionBy("session", "_seg").orderBy("seq")
+    grown = in_seg.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return segmented.select(
+        "event_id", "session", "aid", "type", "ts", "seq",
+        F.collect_list("aid").over(grown).alias("items"),
+        F.lag("event_id").over(in_seg).alias("prev_event_id"),
+    )
+
+
+def prediction_log(events: DataFrame, model: CovisitModel, popular: DataFrame, sequence_fn,
+                   k: int = 20, ttl_ms: int | None = 30 * 60 * 1000) -> DataFrame:
+    """Batch form of the serving endpoint: the three lists after every event.
+
+    Each event is a key of its own (``event_id``), recommended from its live
+    history by ``hybrid_recommend``.
+    """
+    hist = live_histories(events, ttl_ms).select("event_id", "session", "items")
+    out = hybrid_recommend(hist, model, popular, sequence_fn, keys=["event_id", "session"], k=k)
+    return out.select("event_id", "session", "session_length", "model_used",
+                      "predicted_clicks", "predicted_carts", "predicted_orders")
+
+
+def replay_hits(events: DataFrame, predictions: DataFrame, ttl_ms: int | None = 30 * 60 * 1000,
+                types: Sequence[str] = (CARTS, ORDERS)) -> DataFrame:
+    """Hit flag of every cart or order against the lists issued after its previous event.
+
+    Only events whose previous event is in the same live history are checked;
+    ``is_hit`` is null for all other events.
+    """
+    hist = live_histories(events, ttl_ms).select("event_id", "aid", "type", "prev_event_id")
+    prev = predictions.select(F.col("event_id").alias("prev_event_id"),
+                              F.col("predicted_clicks").alias("_c"), F.col("predicted_carts").alias("_a"),
+                              F.col("predicted_orders").alias("_o"))
+    checked = hist.filter(F.col("type").isin(list(types)) & F.col("prev_event_id").isNotNull())
+    empty = F.array().cast("array<bigint>")
+    hit = F.array_contains(F.concat(F.coalesce("_c", empty), F.coalesce("_a", empty), F.coalesce("_o", empty)),
+                           F.col("aid"))
+    return checked.join(prev, "prev_event_id", "inner").select("event_id", hit.alias("is_hit"))

@@ -30,16 +30,28 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as set on the session."""
+    """The cluster's shared checkpoint folder, as set on the session.
+
+    A session in local mode without the setting gets a new folder of its own
+    under the system temporary folder; on a cluster the setting is required,
+    since a machine-local folder is not visible to other executors.
+    """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+        if path:
+            sc.setCheckpointDir(path)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder that every "
-            "executor can reach (SparkContext.setCheckpointDir)"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder that every "
+                "executor can reach (SparkContext.setCheckpointDir)"
+            )
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 

@@ -106,4 +106,14 @@ def read_event_stream(spark: SparkSession, fmt: str = "kafka", path: str | None
         )
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.options(**options).load(path)
+    return reader.options(**options).load(stream_path(spark, path))
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts: a folder as is, a single file as a glob of itself."""
+    sc = spark.sparkContext
+    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
