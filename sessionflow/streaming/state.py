@@ -3,8 +3,10 @@ online evaluation over two streams.
 
 State is kept per session with ``applyInPandasWithState``; rows of a group
 arrive unsorted within a micro-batch, so each group is sorted by its order key
-first. State expires with an event-time timeout on the server insert time, so
-idle sessions never accumulate. Sinks are idempotent per batch id.
+first. Live histories expire with an event-time timeout on the server insert
+time, so idle sessions never accumulate; the online evaluation keeps only the
+latest prediction of each session (one small row per session) and buffers
+events only until the watermark passes them. Sinks are idempotent per batch id.
 
 Histories live in state as the list of their items; bot sessions therefore
 grow the state with their length until an idle gap clears it.
@@ -187,12 +189,14 @@ def _evaluate_fn():
                 keep_events.append(ev)
         below = [p for p in preds if p[0] < wm]
         preds = (below[-1:] if below else []) + [p for p in preds if p[0] >= wm]
-        if state.hasTimedOut and not keep_events:
+        if not keep_events and not preds:
             state.remove()
         else:
+            # The latest prediction of a session is kept while no newer one
+            # arrives: a much later event of the session still matches it.
             state.update((json.dumps(preds), json.dumps(keep_events)))
-            horizon = max([e[0] for e in keep_events] + [p[0] for p in preds] + [wm]) // 1000
-            state.setTimeoutTimestamp(horizon + 1)
+            if keep_events:
+                state.setTimeoutTimestamp(max(e[0] for e in keep_events) // 1000 + 1)
         if out:
             yield pd.DataFrame(out, columns=["event_id", "session_id", "aid", "event_type", "log_id", "hit",
                                              "delay_sec"])
@@ -208,7 +212,8 @@ def stream_evaluate(event_stream: DataFrame, prediction_stream: DataFrame, root:
                     watermark: str = "10 minutes", trigger: dict | None = None):
     """Match every streamed event to its session's latest earlier prediction, over two streams.
 
-    Both logs are unioned and keyed by session. Matches are emitted as soon as
+    Both logs are unioned and keyed by session, each under its own watermark.
+    Matches are emitted as soon as
     they are known and re-emitted when a prediction arriving late (within the
     watermark) changes them; the results log is read through
     ``latest_per_key``, so its final content does not depend on delivery order.
@@ -225,7 +230,9 @@ def stream_evaluate(event_stream: DataFrame, prediction_stream: DataFrame, root:
         F.lit(None).cast("string").alias("event_type"), "log_id",
         F.concat(F.coalesce("predicted_clicks", empty), F.coalesce("predicted_carts", empty),
                  F.coalesce("predicted_orders", empty)).alias("lists"))
-    both = ev.unionByName(pr).withWatermark("created_at", watermark)
+    # One watermark per input: the global watermark is the minimum of the two,
+    # so the stream that lags behind holds back the matching of the other.
+    both = ev.withWatermark("created_at", watermark).unionByName(pr.withWatermark("created_at", watermark))
     matched = both.groupBy("session_id").applyInPandasWithState(
         _evaluate_fn(), MATCH_SCHEMA, "preds string, pending string", "update", GroupStateTimeout.EventTimeTimeout)
     sink = append_once(f"{root}/matches")
