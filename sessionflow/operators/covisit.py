@@ -78,11 +78,11 @@ def clicks_edges(pairs: DataFrame, bounds: DataFrame) -> DataFrame:
     """
     b = bounds.select(F.struct("min_ts", "max_ts").alias("b")).scalar()
     rel = pairs.select(
-        "aid1", "aid2", (F.col("ts1") - b["min_ts"]).cast(EXACT).alias("rel"),
+        "aid1", "aid2", (F.col("ts1") - b["min_ts"]).alias("rel"),
         (b["max_ts"] - b["min_ts"]).alias("span"),
     )
     sums = rel.groupBy("aid1", "aid2").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("rel").alias("rel_sum"), F.first("span").alias("span")
+        F.count(F.lit(1)).alias("n"), F.sum("rel").cast(EXACT).alias("rel_sum"), F.first("span").alias("span")
     )
     return _clicks_weight(sums)
 
@@ -109,12 +109,15 @@ def pair_sums(pairs: DataFrame, bounds: DataFrame) -> DataFrame:
     """One aggregation of the 24-hour pairs feeding both the carts-orders and clicks matrices."""
     b = bounds.select(F.struct("min_ts", "max_ts").alias("b")).scalar()
     w = type_weight("type2", CARTS_ORDERS_TYPE_WEIGHTS, 0).cast("bigint")
-    staged = pairs.select("aid1", "aid2", w.alias("w"), (F.col("ts1") - b["min_ts"]).cast(EXACT).alias("rel"),
+    staged = pairs.select("aid1", "aid2", w.alias("w"), (F.col("ts1") - b["min_ts"]).alias("rel"),
                           (b["max_ts"] - b["min_ts"]).alias("span"))
+    # Offsets are summed as 64-bit integers (fast, exact); with ANSI arithmetic an
+    # overflow would fail the job rather than round, and needs billions of pairs
+    # on a single edge spanning the whole history.
     return staged.groupBy("aid1", "aid2").agg(
         F.sum("w").cast("bigint").alias("type_weight"),
         F.count(F.lit(1)).alias("n"),
-        F.sum("rel").alias("rel_sum"),
+        F.sum("rel").cast(EXACT).alias("rel_sum"),
         F.first("span").alias("span"),
     )
 

@@ -261,7 +261,13 @@ def prediction_log(events: DataFrame, model: CovisitModel, popular: DataFrame, s
     history by ``hybrid_recommend``.
     """
     hist = live_histories(events, ttl_ms).select("event_id", "session", "items")
-    out = hybrid_recommend(hist, model, popular, sequence_fn, keys=["event_id", "session"], k=k)
+    return recommend_histories(hist, model, popular, sequence_fn, k)
+
+
+def recommend_histories(histories: DataFrame, model: CovisitModel, popular: DataFrame, sequence_fn,
+                        k: int = 20) -> DataFrame:
+    """``hybrid_recommend`` keyed by event over live histories (``event_id, session, items``)."""
+    out = hybrid_recommend(histories, model, popular, sequence_fn, keys=["event_id", "session"], k=k)
     return out.select("event_id", "session", "session_length", "model_used",
                       "predicted_clicks", "predicted_carts", "predicted_orders")
 

@@ -158,7 +158,8 @@ def top_k_numpy(vectors: np.ndarray, seen: list[np.ndarray], catalogue: Catalogu
     """Exact top-k items by dot product, excluding each row's seen indices.
 
     Returns ``(indices, scores)`` of shape ``[B, k]``; missing slots hold -1 /
-    -inf when fewer than k items remain. Ties go to the smaller index.
+    -inf when fewer than k items remain. Ties go to the smaller index, except
+    among items tied exactly at the k-th score, where any of them may be kept.
     """
     b = len(vectors)
     best_s = np.full((b, k), -np.inf)
@@ -170,7 +171,11 @@ def top_k_numpy(vectors: np.ndarray, seen: list[np.ndarray], catalogue: Catalogu
         _exclude(scores, idx, seen)
         cand_s = np.concatenate([best_s, scores], axis=1)
         cand_i = np.concatenate([best_i, np.broadcast_to(idx, (b, len(idx)))], axis=1)
-        order = np.lexsort((np.where(cand_i < 0, np.iinfo(np.int64).max, cand_i), -cand_s), axis=1)[:, :k]
+        if cand_s.shape[1] > k:
+            part = np.argpartition(-cand_s, k - 1, axis=1)[:, :k]
+            cand_s = np.take_along_axis(cand_s, part, axis=1)
+            cand_i = np.take_along_axis(cand_i, part, axis=1)
+        order = np.lexsort((np.where(cand_i < 0, np.iinfo(np.int64).max, cand_i), -cand_s), axis=1)
         best_s = np.take_along_axis(cand_s, order, axis=1)
         best_i = np.take_along_axis(cand_i, order, axis=1)
     return best_i, best_s
@@ -254,7 +259,7 @@ def encode_sequences(histories: DataFrame, item_vectors_path: str, weights: dict
             cols = [batch.column(c).filter(pa.array(keep)) for c in keys]
             yield pa.RecordBatch.from_arrays(cols + [_fixed_vectors(vec)], names=keys + ["vector"])
 
-    return histories.select(*keys, "items").mapInArrow(run, out_schema)
+    return spread(histories.select(*keys, "items")).mapInArrow(run, out_schema)
 
 
 def _lookup(catalogue: Catalogue, idx: np.ndarray) -> np.ndarray:
@@ -295,7 +300,17 @@ def sequence_top_k(histories: DataFrame, item_vectors_path: str, weights: dict[s
                 vec = encode_numpy(_lookup(catalogue, idx[sel]), mask[sel], weights)
                 yield _ranked_batch(batch, keys, sel, *top_k_numpy(vec, [seen[r] for r in sel], catalogue, k))
 
-    return histories.select(*keys, "items").mapInArrow(run, out_schema)
+    return spread(histories.select(*keys, "items")).mapInArrow(run, out_schema)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over at least twice the cluster's cores before Python work.
+
+    The inputs of the numeric steps are small in bytes but heavy in compute, so
+    adaptive coalescing would otherwise pack them into a handful of tasks.
+    """
+    n = max(2 * df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
+    return df.repartition(n)
 
 
 def _ranked_batch(batch, keys, sel, best_i, best_s):
@@ -341,7 +356,7 @@ def score_top_k(vectors: DataFrame, histories: DataFrame, item_vectors_path: str
                 sel = rows[s:s + QUERY_BLOCK]
                 yield _ranked_batch(batch, keys, sel, *top_k_numpy(vec[sel], [seen[r] for r in sel], catalogue, k))
 
-    return joined.select(*keys, "vector", "items").mapInArrow(run, out_schema)
+    return spread(joined.select(*keys, "vector", "items")).mapInArrow(run, out_schema)
 
 
 def sequence_multi_objective(ranked: DataFrame, keys: Sequence[str] = ("session",), k: int = 20) -> DataFrame:

@@ -29,9 +29,13 @@ class ServingModels:
 
 
 def train_covisit(flat: DataFrame, root: str) -> CovisitModel:
-    """Write the three matrices (the clicks matrix with its exact numerator) under ``root``."""
+    """Write the three matrices (the clicks matrix with its exact numerator) under ``root``.
+
+    The 24-hour pair join runs once: its per-edge sums are stored and both
+    matrices that use them are ranked from the stored sums.
+    """
     pairs = covisit.covisit_pairs(flat)
-    sums = covisit.pair_sums(pairs, covisit.ts_bounds(flat))
+    sums = replace_table(covisit.pair_sums(pairs, covisit.ts_bounds(flat)), f"{root}/pair_sums")
     carts_orders, clicks = covisit.matrices_from_sums(sums)
     b2b = covisit.buy2buy_matrix(covisit.buy2buy_pairs(flat))
     return CovisitModel(

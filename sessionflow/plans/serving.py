@@ -187,7 +187,9 @@ def funnel_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replay(spark: SparkSession, data_dir: str, root: str):
     events = collected_events(spark, data_dir)
     models = train_serving_models(spark, history_events(spark, data_dir), data_dir, root=f"{root}/models")
-    preds = recommend.prediction_log(events, models.covisit, models.popular, models.sequence)
+    histories = replace_table(recommend.live_histories(events).select("event_id", "session", "items"),
+                              f"{root}/live_histories")
+    preds = recommend.recommend_histories(histories, models.covisit, models.popular, models.sequence)
     return events, preds
 
 
