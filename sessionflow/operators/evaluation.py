@@ -2,8 +2,10 @@
 
 The as-of joins (an event meets its session's latest earlier prediction) are a
 union of the two logs ordered by time within each session and a running
-``last(..., ignorenulls)``; no range join or per-event lookup is needed, and
-each session is ordered once.
+``last(..., ignorenulls)``; no range join or per-event lookup is needed.
+Sessions are cut into time buckets that are ordered independently, and the
+last prediction of earlier buckets is carried over from a per-bucket summary,
+so one very active session does not end up in a single task.
 """
 
 from __future__ import annotations
@@ -79,12 +81,22 @@ def evaluate(per_session: DataFrame, metrics: Sequence[str] = METRICS, group: Se
     return long.filter(F.col("r._ok")).select(*group, "r.metric_name", "r.metric_value")
 
 
-def _latest_before(events: DataFrame, predictions: DataFrame, pred_fields: Sequence[str]) -> DataFrame:
+HOUR_US = 3_600_000_000
+
+
+def _latest_before(events: DataFrame, predictions: DataFrame, pred_fields: Sequence[str],
+                   bucket_us: int = HOUR_US) -> DataFrame:
     """Each event with the latest prediction of its session created strictly before it.
 
     Union ordered by ``(created_at, kind, log_id)``: at the same instant events
     sort before predictions (strictly earlier only), and among predictions
     the larger ``log_id`` is the later one.
+
+    A session is cut into time buckets so that a very active session is spread
+    over many tasks: rows are matched within their ``(session, bucket)``, and
+    an event whose bucket has no earlier prediction takes the last prediction
+    of the session's earlier buckets, found on a summary with one row per
+    bucket.
     """
     ev = events.select(
         "session_id", "created_at", F.lit(0).alias("_kind"), F.lit(None).cast("bigint").alias("log_id"),
@@ -96,13 +108,20 @@ def _latest_before(events: DataFrame, predictions: DataFrame, pred_fields: Seque
         F.lit(None).cast(ev.schema["_ev"].dataType).alias("_ev"),
         F.struct(*pred_fields).alias("_pred"),
     )
-    w = (Window.partitionBy("session_id").orderBy("created_at", "_kind", "log_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    merged = ev.unionByName(pr).select(
-        "session_id", "created_at", "_kind", "_ev",
-        F.last(F.col("_pred"), ignorenulls=True).over(w).alias("_latest"),
-    )
-    return merged.filter((F.col("_kind") == 0) & F.col("_latest").isNotNull())
+    both = ev.unionByName(pr).withColumn("_b", F.floor(F.unix_micros("created_at") / F.lit(bucket_us)))
+    within = (Window.partitionBy("session_id", "_b").orderBy("created_at", "_kind", "log_id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = both.select(
+        "session_id", "_b", "created_at", "_kind", "_ev",
+        F.last(F.col("_pred"), ignorenulls=True).over(within).alias("_local"),
+    ).filter(F.col("_kind") == 0)
+    last_in_bucket = F.max_by(F.col("_pred"), F.when(F.col("_kind") == 1, F.struct("created_at", "log_id")))
+    summary = both.groupBy("session_id", "_b").agg(last_in_bucket.alias("_last"))
+    earlier = Window.partitionBy("session_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select("session_id", "_b", F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
+    merged = local.join(carry, ["session_id", "_b"], "left").select(
+        "session_id", "created_at", "_kind", "_ev", F.coalesce("_local", "_carry").alias("_latest"))
+    return merged.filter(F.col("_latest").isNotNull())
 
 
 def _in_lists(aid, lists) -> F.Column:
