@@ -130,7 +130,7 @@ def _in_lists(aid, lists) -> F.Column:
 
 
 def match_latest_prediction(event_log: DataFrame, prediction_events: DataFrame,
-                            objective: str | None = None) -> DataFrame:
+                            objective: str | None = None, bucket_us: int = HOUR_US) -> DataFrame:
     """As-of join of collected events to their session's latest earlier prediction.
 
     ``hit``: the item is in any of the three lists (only ``predicted_clicks``
@@ -139,7 +139,7 @@ def match_latest_prediction(event_log: DataFrame, prediction_events: DataFrame,
     """
     events = event_log.select("session_id", "created_at", "event_id", "aid", "event_type")
     fields = ["log_id", "created_at", "predicted_clicks", "predicted_carts", "predicted_orders"]
-    matched = _latest_before(events, prediction_events, fields)
+    matched = _latest_before(events, prediction_events, fields, bucket_us)
     lists = ([F.col("_latest.predicted_clicks")] if objective == "clicks" else
              [F.col(f"_latest.predicted_{o}") for o in ("clicks", "carts", "orders")])
     delay = (F.unix_micros("created_at") - F.unix_micros("_latest.created_at")).cast("double") / F.lit(1e6)
@@ -150,21 +150,41 @@ def match_latest_prediction(event_log: DataFrame, prediction_events: DataFrame,
     )
 
 
+ID_BUCKET = 1 << 20
+
+
+def previous_created_at(event_log: DataFrame, id_bucket: int = ID_BUCKET) -> DataFrame:
+    """Each event with ``prev_created_at``, the time of its session's previous event by ``event_id``.
+
+    Event ids are unique, so cutting sessions into id ranges of ``id_bucket``
+    bounds the rows one task orders whatever the session; the first event of
+    a range takes the last event of the session's nearest earlier range.
+    """
+    with_b = event_log.withColumn("_b", F.floor(F.col("event_id") / F.lit(id_bucket)))
+    within = Window.partitionBy("session_id", "_b").orderBy("event_id")
+    local = with_b.withColumn("_prev", F.lag("created_at").over(within))
+    last_of = with_b.groupBy("session_id", "_b").agg(F.max_by("created_at", "event_id").alias("_last"))
+    carry = last_of.select(
+        "session_id", "_b", F.lag("_last").over(Window.partitionBy("session_id").orderBy("_b")).alias("_carry"))
+    return (local.join(carry, ["session_id", "_b"], "inner")
+            .withColumn("prev_created_at", F.coalesce("_prev", "_carry"))
+            .drop("_b", "_prev", "_carry"))
+
+
 def online_hits(event_log: DataFrame, prediction_events: DataFrame, ttl_ms: int | None = SESSION_TTL_MS,
-                types: Sequence[str] = (CARTS, ORDERS)) -> DataFrame:
+                types: Sequence[str] = (CARTS, ORDERS), bucket_us: int = HOUR_US,
+                id_bucket: int = ID_BUCKET) -> DataFrame:
     """Was a cart or order item in the live lists issued after the session's previous event?
 
     The live list is the latest prediction created at or after the previous
     event (by ``event_id``) and strictly before this one, and less than
     ``ttl_ms`` before this event. No row without a previous event or a live list.
     """
-    by_id = Window.partitionBy("session_id").orderBy("event_id")
-    events = event_log.select(
-        "session_id", "created_at", "event_id", "aid", "event_type",
-        F.lag("created_at").over(by_id).alias("prev_created_at"),
-    ).filter(F.col("event_type").isin(list(types)) & F.col("prev_created_at").isNotNull())
+    cols = event_log.select("session_id", "created_at", "event_id", "aid", "event_type")
+    events = previous_created_at(cols, id_bucket).filter(
+        F.col("event_type").isin(list(types)) & F.col("prev_created_at").isNotNull())
     fields = ["log_id", "created_at", "predicted_clicks", "predicted_carts", "predicted_orders"]
-    matched = _latest_before(events, prediction_events, fields)
+    matched = _latest_before(events, prediction_events, fields, bucket_us)
     live = F.col("_latest.created_at") >= F.col("_ev.prev_created_at")
     if ttl_ms is not None:
         age = F.unix_micros("created_at") - F.unix_micros("_latest.created_at")

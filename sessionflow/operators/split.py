@@ -14,31 +14,62 @@ from pyspark.sql import functions as F
 from sessionflow.functions.events import CARTS, CLICKS, DAY_MS, ORDERS, is_type
 from sessionflow.operators.events import nest_sessions, ordered_events
 
+HOUR_MS = 3_600_000
 SPLIT_ORDER = ("ts", "seq", "aid", "type")
 
 
-def future_labels(flat: DataFrame) -> DataFrame:
+def future_labels(flat: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
     """For every event but a session's last: the next click and all later carts and orders.
 
-    The later-event sets are accumulated walking each session backwards with a
-    growing frame, so each row costs one update rather than a rescan.
+    Sessions are cut into ``bucket_ms`` time buckets (events with equal ``ts``
+    share one), so a very long session is spread over many tasks. Within a
+    bucket the later-event sets grow walking backwards with a growing frame.
+    What lies beyond the bucket comes from a summary with one row per
+    (session, bucket): the rows before it (for ``pos``), the first click of
+    the nearest later bucket, and every carted or ordered item listed once,
+    at the bucket of its last occurrence, so the carried sets are built
+    without duplicates.
     """
-    events = ordered_events(flat)
-    asc = Window.partitionBy("session").orderBy(*[F.col(c) for c in SPLIT_ORDER])
-    desc = Window.partitionBy("session").orderBy(F.col("pos").desc())
+    events = ordered_events(flat).withColumn("_b", F.floor(F.col("ts") / F.lit(bucket_ms)))
+    order = [F.col(c) for c in SPLIT_ORDER]
+    asc = Window.partitionBy("session", "_b").orderBy(*order)
+    desc = Window.partitionBy("session", "_b").orderBy(F.col("_pos_in").desc())
     later = desc.rowsBetween(Window.unboundedPreceding, -1)
-    with_pos = events.withColumn("pos", (F.row_number().over(asc) - 1).cast("int"))
-    labelled = with_pos.select(
-        "session", "pos", "aid",
+    local = events.withColumn("_pos_in", F.row_number().over(asc) - 1).select(
+        "session", "_b", "aid", "_pos_in",
         F.row_number().over(desc).alias("_from_end"),
-        F.last(F.when(is_type("type", CLICKS), F.col("aid")), ignorenulls=True).over(later).alias("next_click"),
+        F.last(F.when(is_type("type", CLICKS), F.col("aid")), ignorenulls=True).over(later).alias("_click"),
         F.collect_set(F.when(is_type("type", CARTS), F.col("aid"))).over(later).alias("_carts"),
         F.collect_set(F.when(is_type("type", ORDERS), F.col("aid"))).over(later).alias("_orders"),
     )
-    return labelled.filter(F.col("_from_end") > 1).select(
-        "session", "pos", "aid", "next_click",
-        F.array_sort("_carts").alias("later_carts"),
-        F.array_sort("_orders").alias("later_orders"),
+
+    def last_bucket_of(t: str) -> DataFrame:
+        return (events.filter(is_type("type", t)).groupBy("session", "aid").agg(F.max("_b").alias("_b"))
+                .groupBy("session", "_b").agg(F.collect_list("aid").alias(f"_new_{t}")))
+
+    first_click = F.min_by(F.col("aid"), F.when(is_type("type", CLICKS), F.struct(*order)))
+    per_bucket = (events.groupBy("session", "_b")
+                  .agg(F.count(F.lit(1)).alias("_n"), first_click.alias("_first_click"))
+                  .join(last_bucket_of(CARTS), ["session", "_b"], "left")
+                  .join(last_bucket_of(ORDERS), ["session", "_b"], "left"))
+    before = Window.partitionBy("session").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy("session").orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    empty = F.array().cast("array<bigint>")
+    carry = per_bucket.select(
+        "session", "_b",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        F.count(F.lit(1)).over(after).alias("_later_buckets"),
+        F.last("_first_click", ignorenulls=True).over(after).alias("_carry_click"),
+        F.flatten(F.collect_list(F.coalesce(f"_new_{CARTS}", empty)).over(after)).alias("_carry_carts"),
+        F.flatten(F.collect_list(F.coalesce(f"_new_{ORDERS}", empty)).over(after)).alias("_carry_orders"),
+    )
+    labelled = local.join(carry, ["session", "_b"], "inner")
+    not_last = (F.col("_from_end") > 1) | (F.col("_later_buckets") > 0)
+    return labelled.filter(not_last).select(
+        "session", (F.col("_offset") + F.col("_pos_in")).cast("int").alias("pos"), "aid",
+        F.coalesce("_click", "_carry_click").alias("next_click"),
+        F.array_sort(F.array_union("_carts", F.coalesce("_carry_carts", empty))).alias("later_carts"),
+        F.array_sort(F.array_union("_orders", F.coalesce("_carry_orders", empty))).alias("later_orders"),
     )
 
 
