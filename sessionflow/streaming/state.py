@@ -104,20 +104,18 @@ def recommend_batch(model: CovisitModel, popular: DataFrame, sequence_fn, k: int
 
     Cart and order events with a previous event in their history are also
     scored on the history before them (what was served after the previous
-    event); their hit is whether the item is in those lists.
+    event); their hit is whether the item is in those lists. The two scorings
+    run on disjoint inputs, one per sink write, so no list is computed twice.
     """
     def run(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        current = batch.select("event_id", "session", F.col("history").alias("items"),
-                               F.lit("current").alias("kind"), F.lit(None).cast("bigint").alias("aid"))
+        current = batch.select("event_id", "session", F.col("history").alias("items"))
         checked = batch.filter(F.col("prev_event_id").isNotNull() & F.col("type").isin(list(types)))
         previous = checked.select("event_id", "session",
                                   F.slice("history", 1, F.size("history") - 1).alias("items"),
-                                  F.lit("previous").alias("kind"), F.try_element_at("history", F.lit(-1)).alias("aid"))
-        both = current.unionByName(previous)
-        lists = hybrid_recommend(both.drop("aid"), model, popular, sequence_fn,
-                                 keys=["event_id", "session", "kind"], k=k)
-        preds = lists.filter(F.col("kind") == "current").drop("kind")
-        prev_lists = lists.filter(F.col("kind") == "previous").join(
+                                  F.try_element_at("history", F.lit(-1)).alias("aid"))
+        keys = ["event_id", "session"]
+        preds = hybrid_recommend(current, model, popular, sequence_fn, keys=keys, k=k)
+        prev_lists = hybrid_recommend(previous.drop("aid"), model, popular, sequence_fn, keys=keys, k=k).join(
             previous.select("event_id", "aid"), "event_id")
         hit = F.array_contains(F.concat("predicted_clicks", "predicted_carts", "predicted_orders"), F.col("aid"))
         hits = prev_lists.select("event_id", "session", "aid", hit.alias("is_hit"))
