@@ -173,17 +173,19 @@ def previous_created_at(event_log: DataFrame, id_bucket: int = ID_BUCKET) -> Dat
 
 def online_hits(event_log: DataFrame, prediction_events: DataFrame, ttl_ms: int | None = SESSION_TTL_MS,
                 types: Sequence[str] = (CARTS, ORDERS), bucket_us: int = HOUR_US,
-                id_bucket: int = ID_BUCKET) -> DataFrame:
+                id_bucket: int = ID_BUCKET, carry: Sequence[str] = ()) -> DataFrame:
     """Was a cart or order item in the live lists issued after the session's previous event?
 
     The live list is the latest prediction created at or after the previous
     event (by ``event_id``) and strictly before this one, and less than
     ``ttl_ms`` before this event. No row without a previous event or a live list.
+    ``carry`` names prediction columns (such as ``model_used``) to keep beside
+    the hit flag.
     """
     cols = event_log.select("session_id", "created_at", "event_id", "aid", "event_type")
     events = previous_created_at(cols, id_bucket).filter(
         F.col("event_type").isin(list(types)) & F.col("prev_created_at").isNotNull())
-    fields = ["log_id", "created_at", "predicted_clicks", "predicted_carts", "predicted_orders"]
+    fields = ["log_id", "created_at", "predicted_clicks", "predicted_carts", "predicted_orders", *carry]
     matched = _latest_before(events, prediction_events, fields, bucket_us)
     live = F.col("_latest.created_at") >= F.col("_ev.prev_created_at")
     if ttl_ms is not None:
@@ -193,4 +195,5 @@ def online_hits(event_log: DataFrame, prediction_events: DataFrame, ttl_ms: int
     return matched.filter(live).select(
         F.col("_ev.event_id").alias("event_id"), "session_id", F.col("_ev.aid").alias("aid"),
         F.col("_ev.event_type").alias("event_type"), _in_lists(F.col("_ev.aid"), lists).alias("is_hit"),
+        *[F.col(f"_latest.{c}").alias(c) for c in carry],
     )

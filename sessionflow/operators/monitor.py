@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.functions.events import SESSION_TTL_MS
+from sessionflow.functions.events import CARTS, CLICKS, EVENT_TYPES, ORDERS, SESSION_TTL_MS
+from sessionflow.operators.ranking import top_k_per_group
 
 
 def prediction_stats(log: DataFrame) -> DataFrame:
@@ -39,6 +40,52 @@ def hit_rate_stats(hits: DataFrame) -> DataFrame:
     )
 
 
+def hit_rate_by_model(hits: DataFrame) -> DataFrame:
+    """Actions, hits and hit rate per serving model and action type.
+
+    ``hits`` are online hit rows carrying the ``model_used`` of the live
+    prediction they were checked against, so each tier of the routing (cold
+    start, co-visitation, sequence model) gets its own online accuracy.
+    """
+    flag = F.col("is_hit").cast("int")
+    return hits.groupBy("model_used", "event_type").agg(
+        F.count(F.lit(1)).alias("actions"),
+        F.sum(flag).cast("bigint").alias("hits"),
+        F.avg(flag).cast("double").alias("hit_rate"),
+    )
+
+
+def recommendation_diversity(log: DataFrame, catalogue_items: DataFrame, top_n: int = 10) -> DataFrame:
+    """How widely the served lists spread over the catalogue, per objective.
+
+    For each objective: list entries served, distinct items among them, the
+    catalogue size (rows of ``catalogue_items``, one per item), the share of
+    the catalogue ever recommended, and the share of all entries taken by the
+    ``top_n`` most recommended items (ties by smaller item), a popularity-bias
+    check to read beside the hit rate. Per-item counts are aggregated
+    partially before the shuffle, so popular items cost one row per task.
+    """
+    lists = {CLICKS: "predicted_clicks", CARTS: "predicted_carts", ORDERS: "predicted_orders"}
+    pairs = F.array(*[F.struct(F.lit(o).alias("objective"), F.col(lists[o]).alias("aids")) for o in EVENT_TYPES])
+    per_list = log.select(F.inline(pairs))
+    per_item = (per_list.select("objective", F.explode("aids").alias("aid"))
+                .groupBy("objective", "aid").agg(F.count(F.lit(1)).alias("n")))
+    top = (top_k_per_group(per_item, ["objective"], [F.col("n").desc(), F.col("aid").asc()], top_n, None)
+           .groupBy("objective").agg(F.sum("n").alias("top_entries")))
+    totals = per_item.groupBy("objective").agg(F.sum("n").alias("entries"), F.count(F.lit(1)).alias("items"))
+    size = catalogue_items.agg(F.count(F.lit(1))).scalar()
+    objectives = log.sparkSession.createDataFrame([(o,) for o in EVENT_TYPES], "objective string")
+    out = objectives.join(totals, "objective", "left").join(top, "objective", "left")
+    entries = F.coalesce(F.col("entries"), F.lit(0)).cast("bigint")
+    return out.select(
+        "objective", entries.alias("list_entries"),
+        F.coalesce(F.col("items"), F.lit(0)).cast("bigint").alias("distinct_items"),
+        size.alias("catalogue_items"),
+        F.try_divide(F.coalesce(F.col("items"), F.lit(0)).cast("double"), size.cast("double")).alias("catalogue_share"),
+        F.try_divide(F.col("top_entries").cast("double"), entries.cast("double")).alias("top_share"),
+    )
+
+
 def latency_stats(matches: DataFrame) -> DataFrame:
     """Mean, min, max and count of prediction-to-event delays; mean 0 on empty input."""
     return matches.agg(

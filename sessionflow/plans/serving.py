@@ -88,20 +88,26 @@ def online_hits(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return append_table(hits, root)
 
 
-ONLINE_HITS_SQL = """WITH e AS (
+def _online_hits_sql(carry: str = "") -> str:
+    """Online hit rows in SQL; ``carry`` lists extra prediction columns, each with a leading comma."""
+    carried = carry.replace(", ", ", p.")
+    return f"""WITH e AS (
   SELECT *, LAG(created_at) OVER (PARTITION BY session_id ORDER BY event_id) AS prev_at FROM event_log),
 m AS (
   SELECT e.event_id, e.session_id, e.aid, e.event_type, e.created_at AS ec, p.created_at AS pc,
-         p.predicted_clicks, p.predicted_carts, p.predicted_orders, e.prev_at,
+         p.predicted_clicks, p.predicted_carts, p.predicted_orders, e.prev_at{carried},
          ROW_NUMBER() OVER (PARTITION BY e.event_id ORDER BY p.created_at DESC, p.log_id DESC) AS rn
   FROM e JOIN prediction_events p ON e.session_id = p.session_id AND p.created_at < e.created_at
   WHERE e.event_type IN ('carts', 'orders') AND e.prev_at IS NOT NULL)
 SELECT event_id, session_id, aid, event_type,
   COALESCE(list_contains(list_concat(COALESCE(predicted_clicks, []), COALESCE(predicted_carts, []),
-           COALESCE(predicted_orders, [])), aid), false) AS is_hit
+           COALESCE(predicted_orders, [])), aid), false) AS is_hit{carry}
 FROM m WHERE rn = 1 AND pc >= prev_at AND epoch_us(ec) - epoch_us(pc) < 1800000000"""
 
 
+ONLINE_HITS_SQL = _online_hits_sql()
+
+
 def prediction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.prediction_stats(table(spark, data_dir, "prediction_events"))
 
@@ -131,6 +137,40 @@ HIT_RATE_STATS_SQL = f"""SELECT COUNT(*) AS total_actions, SUM(is_hit::INTEGER):
   AVG(is_hit::INTEGER)::DOUBLE AS hit_rate FROM ({ONLINE_HITS_SQL})"""
 
 
+def hit_rate_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Online hit rate of carts and orders per serving model, from the two serving logs."""
+    hits = evaluation.online_hits(table(spark, data_dir, "event_log"), table(spark, data_dir, "prediction_events"),
+                                  carry=["model_used"])
+    return monitor.hit_rate_by_model(hits)
+
+
+HIT_RATE_BY_MODEL_SQL = f"""SELECT model_used, event_type, COUNT(*) AS actions, SUM(is_hit::INTEGER)::BIGINT AS hits,
+  AVG(is_hit::INTEGER)::DOUBLE AS hit_rate FROM ({_online_hits_sql(", model_used")}) GROUP BY model_used, event_type"""
+
+
+def recommendation_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue coverage and top-10 concentration of the served lists, per objective."""
+    catalogue = table(spark, data_dir, "item_vectors").filter(F.col("item_index") >= 1)
+    return monitor.recommendation_diversity(table(spark, data_dir, "prediction_events"), catalogue, top_n=10)
+
+
+RECOMMENDATION_DIVERSITY_SQL = """WITH o(objective) AS (VALUES ('clicks'), ('carts'), ('orders')),
+l AS (
+  SELECT 'clicks' AS objective, UNNEST(predicted_clicks) AS aid FROM prediction_events
+  UNION ALL SELECT 'carts', UNNEST(predicted_carts) FROM prediction_events
+  UNION ALL SELECT 'orders', UNNEST(predicted_orders) FROM prediction_events),
+c AS (SELECT objective, aid, COUNT(*) AS n FROM l GROUP BY objective, aid),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY objective ORDER BY n DESC, aid ASC) AS rk FROM c),
+t AS (SELECT objective, SUM(n) AS entries, COUNT(*) AS items, SUM(CASE WHEN rk <= 10 THEN n END) AS top_entries
+      FROM r GROUP BY objective),
+s AS (SELECT COUNT(*) AS size FROM item_vectors WHERE item_index >= 1)
+SELECT o.objective, COALESCE(t.entries, 0)::BIGINT AS list_entries, COALESCE(t.items, 0)::BIGINT AS distinct_items,
+  s.size AS catalogue_items,
+  CASE WHEN s.size = 0 THEN NULL ELSE COALESCE(t.items, 0)::DOUBLE / s.size END AS catalogue_share,
+  CASE WHEN COALESCE(t.entries, 0) = 0 THEN NULL ELSE t.top_entries::DOUBLE / t.entries END AS top_share
+FROM o LEFT JOIN t ON o.objective = t.objective CROSS JOIN s"""
+
+
 def latency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.latency_stats(match_latest_prediction(spark, data_dir))
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from sessionflow.operators import evaluation, recommend
+from sessionflow.operators import evaluation, monitor, recommend
 from sessionflow.operators.events import normalize_events
 from sessionflow.operators.recommend import CovisitModel
 
@@ -76,3 +76,34 @@ def test_prediction_at_same_instant_is_not_earlier(spark):
     log = spark.createDataFrame([(1, 7, 10, "clicks", 1, at(5))], LOG_DDL)
     preds = spark.createDataFrame([(100, 7, "x", 1, [10], [], [], 1.0, at(5))], PRED_DDL)
     assert evaluation.match_latest_prediction(log, preds).count() == 0
+
+
+def test_hit_rate_by_model(spark):
+    # Made-up events and predictions: two models, one hit and one miss for carts.
+    log = spark.createDataFrame([
+        (1, 7, 10, "clicks", 1, at(0)),
+        (2, 7, 12, "carts", 2, at(10)),
+        (3, 8, 20, "clicks", 3, at(0)),
+        (4, 8, 21, "carts", 4, at(10)),
+    ], LOG_DDL)
+    preds = spark.createDataFrame([
+        (100, 7, "cold_start", 1, [12], [], [], 1.0, at(1)),
+        (101, 8, "covisitation", 3, [22], [23], [], 1.0, at(1)),
+    ], PRED_DDL)
+    hits = evaluation.online_hits(log, preds, carry=["model_used"])
+    rows = {(r.model_used, r.event_type): (r.actions, r.hits, r.hit_rate)
+            for r in monitor.hit_rate_by_model(hits).collect()}
+    assert rows == {("cold_start", "carts"): (1, 1, 1.0), ("covisitation", "carts"): (1, 0, 0.0)}
+
+
+def test_recommendation_diversity(spark):
+    # Made-up prediction rows over a five-item catalogue, one with null lists.
+    preds = spark.createDataFrame([
+        (100, 7, "cold_start", 1, [1, 2], [3], [], 1.0, at(1)),
+        (101, 8, "cold_start", 1, [1, 4], [3], None, 1.0, at(2)),
+        (102, 9, "cold_start", 1, None, None, None, 1.0, at(3)),
+    ], PRED_DDL)
+    catalogue = spark.range(1, 6).withColumnRenamed("id", "item_index")
+    rows = {r.objective: tuple(r)[1:] for r in
+            monitor.recommendation_diversity(preds, catalogue, top_n=1).collect()}
+    assert rows == {"clicks": (4, 3, 5, 0.6, 0.5), "carts": (2, 1, 5, 0.2, 1.0), "orders": (0, 0, 5, 0.0, None)}
