@@ -227,6 +227,45 @@ def session_funnel_all(sessions: DataFrame) -> DataFrame:
     return _funnel_rates(row)
 
 
+def _segment() -> F.Column:
+    """Segment of a session summary row: buyer, cart abandoner or browser."""
+    return (F.when(F.col("has_orders"), F.lit("buyer"))
+            .when(F.col("has_carts"), F.lit("cart_abandoner"))
+            .otherwise(F.lit("browse_only")))
+
+
+def session_duration_stats(flat: DataFrame, quantiles=(0.5, 0.9, 0.99), gap_ms: int = 30 * 60 * 1000) -> DataFrame:
+    """Distribution of session durations (last minus first event time) per segment.
+
+    Over sessions with a timed event: count, exact mean and maximum in
+    seconds, nearest-rank quantiles of the duration in whole seconds (index
+    ``floor((n - 1) q + 0.5)`` of the sorted values), and the share of
+    sessions shorter than ``gap_ms``, the idle gap that ends a live history.
+    Quantiles run on a histogram of whole seconds per segment, whose size is
+    bounded by the time span of the data, not by the number of sessions.
+    """
+    timed = (session_summary(flat, with_times=True).filter(F.col("min_ts").isNotNull())
+             .select(_segment().alias("session_type"), (F.col("max_ts") - F.col("min_ts")).alias("ms")))
+    exact = timed.groupBy("session_type").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        (F.avg("ms") / F.lit(1000.0)).alias("mean_duration_sec"),
+        (F.max("ms") / F.lit(1000.0)).alias("max_duration_sec"),
+        F.avg(F.when(F.col("ms") < F.lit(gap_ms), F.lit(1.0)).otherwise(F.lit(0.0))).alias("share_under_gap"),
+    )
+    hist = (timed.groupBy("session_type", F.floor(F.col("ms") / F.lit(1000)).alias("sec"))
+            .agg(F.count(F.lit(1)).alias("c")))
+    upto = Window.partitionBy("session_type").orderBy("sec").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hist = hist.select("session_type", "sec", F.sum("c").over(upto).alias("cum"),
+                       F.sum("c").over(Window.partitionBy("session_type")).alias("n"))
+    names = [f"p{int(round(q * 100))}_sec" for q in quantiles]
+    picks = hist.groupBy("session_type").agg(*[
+        F.min(F.when(F.col("cum") > F.floor((F.col("n") - 1) * F.lit(q) + F.lit(0.5)), F.col("sec"))).alias(name)
+        for q, name in zip(quantiles, names)])
+    return exact.join(picks, "session_type", "inner").select(
+        "session_type", "sessions", "mean_duration_sec", *[F.col(n).cast("bigint") for n in names],
+        "max_duration_sec", "share_under_gap")
+
+
 def session_segments(flat: DataFrame) -> DataFrame:
     """Buyers, cart abandoners and browsers with count, mean length, mean duration and share.
 
@@ -234,11 +273,8 @@ def session_segments(flat: DataFrame) -> DataFrame:
     events; sessions without a timed event are left out of that mean.
     """
     summary = session_summary(flat, with_times=True)
-    segment = (F.when(F.col("has_orders"), F.lit("buyer"))
-               .when(F.col("has_carts"), F.lit("cart_abandoner"))
-               .otherwise(F.lit("browse_only")))
     duration = (F.col("max_ts") - F.col("min_ts")).cast("double") / F.lit(1000.0)
-    grouped = summary.groupBy(segment.alias("session_type")).agg(
+    grouped = summary.groupBy(_segment().alias("session_type")).agg(
         F.count(F.lit(1)).alias("count"),
         F.avg("length").alias("avg_length"),
         F.avg(duration).alias("avg_duration_sec"),

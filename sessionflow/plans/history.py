@@ -147,6 +147,26 @@ g AS (SELECT CASE WHEN ho THEN 'buyer' WHEN hc THEN 'cart_abandoner' ELSE 'brows
 SELECT session_type, count, avg_length, avg_duration_sec, 100.0 * count / SUM(count) OVER () AS pct_of_total FROM g"""
 
 
+def session_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session duration distribution per segment of the history dump."""
+    return analytics.session_duration_stats(history_events(spark, data_dir))
+
+
+SESSION_DURATION_STATS_SQL = f"""WITH {FLAT_EVENTS_CTE},
+s AS (SELECT CASE WHEN BOOL_OR(type = 'orders') THEN 'buyer' WHEN BOOL_OR(type = 'carts') THEN 'cart_abandoner'
+             ELSE 'browse_only' END AS session_type, MAX(ts) - MIN(ts) AS ms
+      FROM flat GROUP BY session HAVING MIN(ts) IS NOT NULL),
+r AS (SELECT session_type, ms // 1000 AS sec,
+             ROW_NUMBER() OVER (PARTITION BY session_type ORDER BY ms // 1000) - 1 AS i,
+             COUNT(*) OVER (PARTITION BY session_type) AS n FROM s)
+SELECT session_type, COUNT(*) AS sessions, AVG(ms) / 1000.0 AS mean_duration_sec,
+  (SELECT MIN(sec) FROM r WHERE r.session_type = s.session_type AND r.i = FLOOR((r.n - 1) * 0.5 + 0.5))::BIGINT AS p50_sec,
+  (SELECT MIN(sec) FROM r WHERE r.session_type = s.session_type AND r.i = FLOOR((r.n - 1) * 0.9 + 0.5))::BIGINT AS p90_sec,
+  (SELECT MIN(sec) FROM r WHERE r.session_type = s.session_type AND r.i = FLOOR((r.n - 1) * 0.99 + 0.5))::BIGINT AS p99_sec,
+  MAX(ms) / 1000.0 AS max_duration_sec, AVG(CASE WHEN ms < 1800000 THEN 1.0 ELSE 0.0 END) AS share_under_gap
+FROM s GROUP BY session_type"""
+
+
 def item_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.item_funnel(history_events(spark, data_dir))
 
