@@ -227,6 +227,42 @@ def hybrid_recommend(histories: DataFrame, model: CovisitModel, popular: DataFra
     )
 
 
+def covisit_coverage(histories: DataFrame, model: CovisitModel, keys: Sequence[str] = ("session",),
+                     cold_below: int = 3, sequence_from: int = 10) -> DataFrame:
+    """How often co-visitation has anything to say, per routing tier.
+
+    Per tier of ``route``: histories, those holding an item with an edge in
+    the clicks matrix, those with an edge in a buying matrix (carts-orders or
+    buy2buy), and the two shares. A history without edges is served from the
+    popular fill alone. The edge sources are one row per item (bounded by the
+    catalogue), and each history is reduced to its distinct items before the
+    join.
+    """
+    keys = list(keys)
+    edges = _edges(model)
+    n = F.coalesce(F.size("items"), F.lit(0))
+    tiers = histories.select(*keys, route(n, cold_below, sequence_from).alias("model_used"))
+    if edges is None:
+        flags = tiers.select(*keys, F.lit(False).alias("_click"), F.lit(False).alias("_buy")).filter(F.lit(False))
+    else:
+        sources = edges.groupBy(F.col("aid1").alias("aid")).agg(
+            F.bool_or(F.col("objective") == CLICKS).alias("_click"),
+            F.bool_or(F.col("objective") == BUYS).alias("_buy"))
+        items = exploded(histories, keys).distinct()
+        flags = items.join(sources, "aid", "inner").groupBy(*keys).agg(
+            F.bool_or("_click").alias("_click"), F.bool_or("_buy").alias("_buy"))
+    counted = tiers.join(flags, keys, "left").groupBy("model_used").agg(
+        F.count(F.lit(1)).alias("histories"),
+        F.count_if(F.coalesce("_click", F.lit(False))).alias("with_click_edges"),
+        F.count_if(F.coalesce("_buy", F.lit(False))).alias("with_buy_edges"),
+    )
+    return counted.select(
+        "model_used", "histories", "with_click_edges", "with_buy_edges",
+        (F.col("with_click_edges") / F.col("histories")).alias("click_coverage"),
+        (F.col("with_buy_edges") / F.col("histories")).alias("buy_coverage"),
+    )
+
+
 def live_histories(events: DataFrame, ttl_ms: int | None = 30 * 60 * 1000) -> DataFrame:
     """The live history at every event: its session's events since the latest idle gap.
 

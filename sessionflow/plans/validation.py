@@ -129,3 +129,13 @@ def split_recommend_evaluate(spark: SparkSession, data_dir: str, out_dir: str |
     append_table(metrics.select(F.current_timestamp().alias("ts"), F.lit(model_name).alias("model_name"),
                                 "objective", "metric_name", "metric_value"), f"{root}/metric_history")
     return metrics
+
+
+def covisit_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per routing tier, the share of validation inputs with co-visitation edges from train matrices."""
+    o = _outputs(spark, data_dir)
+    root = out_dir or fresh_path(spark, "coverage")
+    train = replace_table(o.train, f"{root}/train_sessions")
+    models = train_serving_models(spark, flatten_sessions(train), root=f"{root}/models", with_sequence=False)
+    histories = o.pairs.select("session", F.transform("input_events", lambda e: e["aid"]).alias("items"))
+    return recommend.covisit_coverage(histories, models.covisit)

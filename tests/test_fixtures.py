@@ -115,6 +115,23 @@ def test_covisit_recommend_carts(spark, flat):
     assert [(r.aid, r.score) for r in rep.collect()] == [(12, 44.0)]
 
 
+def test_covisit_coverage_against_brute_force(spark, flat):
+    model = _model(flat)
+    rows = [(1, [10]), (2, [13]), (3, [13, 99, 10]), (4, [99, 98, 97]), (5, []), (6, None),
+            (7, [12] * 12)]
+    got = {r.model_used: (r.histories, r.with_click_edges, r.with_buy_edges)
+           for r in recommend.covisit_coverage(_hist(spark, rows), model).collect()}
+    click_src = {r.aid1 for r in model.clicks.collect()}
+    buy_src = {r.aid1 for m in (model.carts_orders, model.buy2buy) for r in m.collect()}
+    want = {}
+    for _, items in rows:
+        items = items or []
+        tier = "cold_start" if len(items) < 3 else "covisitation" if len(items) < 10 else "sasrec_deep_learning"
+        h, c, b = want.get(tier, (0, 0, 0))
+        want[tier] = (h + 1, c + bool(click_src & set(items)), b + bool(buy_src & set(items)))
+    assert got == want
+
+
 def test_cold_start_fill(spark, flat):
     model = _model(flat)
     popular = ranking.popular_items(flat, k=100)
