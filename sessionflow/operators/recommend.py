@@ -263,7 +263,11 @@ def covisit_coverage(histories: DataFrame, model: CovisitModel, keys: Sequence[s
     )
 
 
-def live_histories(events: DataFrame, ttl_ms: int | None = 30 * 60 * 1000) -> DataFrame:
+SEQ_BUCKET = 1 << 20
+
+
+def live_histories(events: DataFrame, ttl_ms: int | None = 30 * 60 * 1000,
+                   seq_bucket: int = SEQ_BUCKET) -> DataFrame:
     """The live history at every event: its session's events since the latest idle gap.
 
     ``events`` are normalised (``event_id, session, aid, type, ts, seq``). A
@@ -271,21 +275,43 @@ def live_histories(events: DataFrame, ttl_ms: int | None = 30 * 60 * 1000) -> Da
     starts a new history; ``ttl_ms=None`` never expires. Emits ``event_id,
     session, aid, type, items`` (aids of the history, this event last) and
     ``prev_event_id`` (the previous event of the same history, else null).
+
+    Sessions are cut into ranges of ``seq_bucket`` sequence numbers so that
+    no task orders more than one range of a session. The previous event, the
+    history number and the items of a history's earlier ranges are carried
+    over from a summary with one row per range (and per history in it).
     """
-    by_seq = Window.partitionBy("session").orderBy("seq")
-    prev_ts = F.lag("ts").over(by_seq)
-    starts = prev_ts.isNull()
+    b = events.withColumn("_b", F.floor(F.col("seq") / F.lit(seq_bucket)))
+    in_b = Window.partitionBy("session", "_b").orderBy("seq")
+    by_b = Window.partitionBy("session").orderBy("_b")
+    last_of = b.groupBy("session", "_b").agg(F.max_by(F.struct("ts", "event_id"), "seq").alias("_last"))
+    prev_last = last_of.select("session", "_b", F.lag("_last").over(by_b).alias("_carry"))
+    stepped = b.select(
+        "*", F.lag(F.struct("ts", "event_id")).over(in_b).alias("_prev_local")
+    ).join(prev_last, ["session", "_b"], "inner").withColumn("_prev", F.coalesce("_prev_local", "_carry"))
+    starts = F.col("_prev").isNull()
     if ttl_ms is not None:
-        starts = starts | ((F.col("ts") - prev_ts) >= F.lit(ttl_ms))
-    flagged = events.withColumn("_start", F.when(starts, F.lit(1)).otherwise(F.lit(0)))
-    seg = F.sum("_start").over(by_seq.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    segmented = flagged.withColumn("_seg", seg)
-    in_seg = Window.partitionBy("session", "_seg").orderBy("seq")
-    grown = in_seg.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return segmented.select(
+        starts = starts | ((F.col("ts") - F.col("_prev.ts")) >= F.lit(ttl_ms))
+    flagged = stepped.withColumn("_start", F.when(starts, F.lit(1)).otherwise(F.lit(0)))
+    starts_before = (flagged.groupBy("session", "_b").agg(F.sum("_start").alias("_n"))
+                     .select("session", "_b", F.coalesce(F.sum("_n").over(
+                         by_b.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_seg0")))
+    upto = in_b.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    segmented = (flagged.withColumn("_seg_in", F.sum("_start").over(upto))
+                 .join(starts_before, ["session", "_b"], "inner")
+                 .withColumn("_seg", F.col("_seg0") + F.col("_seg_in")))
+    part = (segmented.groupBy("session", "_seg", "_b")
+            .agg(F.array_sort(F.collect_list(F.struct("seq", "aid"))).alias("_part")))
+    earlier = Window.partitionBy("session", "_seg").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = part.select("session", "_seg", "_b", F.flatten(F.collect_list(
+        F.transform("_part", lambda x: x["aid"])).over(earlier)).alias("_before"))
+    grown = Window.partitionBy("session", "_b", "_seg").orderBy("seq").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return segmented.join(carried, ["session", "_seg", "_b"], "inner").select(
         "event_id", "session", "aid", "type", "ts", "seq",
-        F.collect_list("aid").over(grown).alias("items"),
-        F.lag("event_id").over(in_seg).alias("prev_event_id"),
+        F.concat(F.coalesce("_before", F.array().cast("array<bigint>")),
+                 F.collect_list("aid").over(grown)).alias("items"),
+        F.when(F.col("_start") == 0, F.col("_prev.event_id")).alias("prev_event_id"),
     )
 
 

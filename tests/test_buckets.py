@@ -7,7 +7,8 @@ import os
 import pytest
 
 from sessionflow.operators import evaluation, split
-from sessionflow.operators.events import flatten_sessions
+from sessionflow.operators.events import flatten_sessions, normalize_events
+from sessionflow.operators.recommend import live_histories
 from sessionflow.plans.common import history_events, table
 from tests.compare import rows_of_spark
 
@@ -51,3 +52,9 @@ def test_online_hits_over_buckets(spark, data_dir):
     small = evaluation.online_hits(log, preds, bucket_us=1, id_bucket=1)
     assert rows_of_spark(small) == rows_of_spark(
         evaluation.online_hits(log, preds, bucket_us=WHOLE, id_bucket=WHOLE))
+
+
+def test_live_histories_over_buckets(spark, data_dir):
+    events = normalize_events(table(spark, data_dir, "event_log"))
+    assert rows_of_spark(live_histories(events, seq_bucket=1)) == rows_of_spark(
+        live_histories(events, seq_bucket=WHOLE))
