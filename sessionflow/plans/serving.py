@@ -258,7 +258,7 @@ def dashboard_refresh_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     root = out_dir or fresh_path(spark, "dashboard")
     event_log = table(spark, data_dir, "event_log")
     log = table(spark, data_dir, "prediction_events")
-    hits = replace_table(evaluation.online_hits(event_log, log), f"{root}/online_hits")
+    hits = replace_table(evaluation.online_hits(event_log, log, carry=["model_used"]), f"{root}/online_hits")
     matches = replace_table(evaluation.match_latest_prediction(event_log, log), f"{root}/prediction_matches")
     accepted, _ = messages.decode_event_messages(table(spark, data_dir, "event_messages"))
     admitted = traffic.admitted_events(accepted)
@@ -269,6 +269,9 @@ def dashboard_refresh_job(spark: SparkSession, data_dir: str, out_dir: str | Non
         "prediction_stats": monitor.prediction_stats(log),
         "model_usage": monitor.model_usage(log),
         "hit_rate_stats": monitor.hit_rate_stats(hits),
+        "hit_rate_by_model": monitor.hit_rate_by_model(hits),
+        "recommendation_diversity": monitor.recommendation_diversity(
+            log, table(spark, data_dir, "item_vectors").filter(F.col("item_index") >= 1)),
         "latency_stats": monitor.latency_stats(matches),
         "funnel_stages": monitor.funnel_stages(funnel, windows),
         "anomaly_breakdown": monitor.anomaly_breakdown(anomalies),
