@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,27 +40,37 @@ def _session_state_fn(ttl_ms: int | None, idle_ms: int):
             return
         if state.exists:
             last_ts, last_id, items, last_created = state.get
-            items = list(items)
+            items = [int(x) for x in items]
         else:
             last_ts, last_id, items, last_created = None, None, [], 0
-        out = []
         frames = [p for p in pdfs if len(p)]
         if not frames:
             return
-        pdf = pd.concat(frames).sort_values("seq", kind="stable")
-        for ev_id, sess, typ, aid, ts, created in zip(pdf["event_id"], pdf["session"], pdf["type"], pdf["aid"],
-                                                      pdf["ts"], pdf["created_ms"]):
-            fresh = last_ts is None or (ttl_ms is not None and ts - last_ts >= ttl_ms)
-            prev = None if fresh else last_id
-            if fresh:
-                items = []
-            items.append(int(aid))
-            out.append((int(ev_id), int(sess), typ, len(items), list(items), prev))
-            last_ts, last_id, last_created = int(ts), int(ev_id), max(int(created), last_created)
-        state.update((last_ts, last_id, items, last_created))
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames)
+        order = np.argsort(pdf["seq"].to_numpy(), kind="stable")
+        ids = pdf["event_id"].to_numpy(dtype=np.int64)[order]
+        ts = pdf["ts"].to_numpy(dtype=np.int64)[order]
+        aids = pdf["aid"].to_numpy(dtype=np.int64)[order].tolist()
+        n = len(ids)
+        # fresh[i]: event i starts a new history (first ever, or after an idle gap).
+        fresh = np.zeros(n, dtype=bool)
+        fresh[0] = last_ts is None or (ttl_ms is not None and ts[0] - last_ts >= ttl_ms)
+        if ttl_ms is not None and n > 1:
+            fresh[1:] = (ts[1:] - ts[:-1]) >= ttl_ms
+        starts = np.maximum.accumulate(np.where(fresh, np.arange(n), -1)).tolist()
+        base = [] if fresh[0] else items
+        histories = [(base if s < 0 else []) + aids[max(s, 0):i + 1] for i, s in enumerate(starts)]
+        prev_ids = [last_id] + ids[:-1].tolist()
+        prev = np.array([None if f else p for f, p in zip(fresh.tolist(), prev_ids)], dtype=object)
+        last_created = max(int(pdf["created_ms"].max()), last_created)
+        state.update((int(ts[-1]), int(ids[-1]), histories[-1], last_created))
         state.setTimeoutTimestamp(last_created + idle_ms)
-        yield pd.DataFrame(out, columns=["event_id", "session", "type", "session_length", "history",
-                                         "prev_event_id"])
+        yield pd.DataFrame({
+            "event_id": ids, "session": pdf["session"].to_numpy(dtype=np.int64)[order],
+            "type": pdf["type"].to_numpy(dtype=object)[order],
+            "session_length": np.array([len(h) for h in histories], dtype=np.int64),
+            "history": histories, "prev_event_id": prev,
+        }, copy=False)
 
     return step
 
