@@ -29,7 +29,7 @@ def test_multi_objective_offsets(spark):
     assert lists == {"clicks": [1, 2, 3], "carts": [3, 4, 5], "orders": [6, 7, 8]}
 
 
-def _reference_encoder(items, emb, w, max_len=50, d=32):
+def _per_position_encoder(items, emb, w, max_len=50, d=32):
     """A plain per-position implementation written independently of the batched one."""
     tail = items[-max_len:]
     idx = [0] * (max_len - len(tail)) + [a + 1 for a in tail]
@@ -88,7 +88,7 @@ def test_encoder_matches_per_row_version(spark, sf001, model):
            sequence.encode_sequences(h, table_path(sf001, "item_vectors"), weights).collect()}
     wl = {k: v.tolist() for k, v in weights.items()}
     for session, items in rows:
-        want = _reference_encoder(items, emb, wl)
+        want = _per_position_encoder(items, emb, wl)
         assert np.allclose(got[session], want, atol=1e-4), session
 
 
