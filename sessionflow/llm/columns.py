@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from sessionflow.runtime import ship_package
 
+#: Rows of a batch that are Python objects at the same time.
+ROWS = 256
+
 
 def text_function(convert: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that applies ``convert`` to lists of values.
@@ -26,11 +29,13 @@ def text_function(convert: Callable[..., pa.Array], returns: str) -> Callable[..
 
     def single(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
-            yield convert(values.to_pylist())
+            for at in range(0, len(values), ROWS):
+                yield convert(values.slice(at, ROWS).to_pylist())
 
     def several(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for columns in batches:
-            yield convert(*(values.to_pylist() for values in columns))
+            for at in range(0, len(columns[0]), ROWS):
+                yield convert(*(values.slice(at, ROWS).to_pylist() for values in columns))
 
     def apply(*columns: Column | str) -> Column:
         ship_package(SparkSession.active())

@@ -31,8 +31,8 @@ SPACE = "▁"
 #: Ways to cut a text at places that no piece spans, the finest first; which ones hold depends on the model.
 STRETCHES = (f"{SPACE}*(?:[^\\W\\d_²³¹]+|\\d+|(?:[^\\w{SPACE}]|[_²³¹])+)|{SPACE}+", f"{SPACE}*[^{SPACE}]+|{SPACE}+", ".+")
 #: Stretches, and pairs of neighbouring pieces, that a worker remembers.
-CACHED = 200_000
-SEAMS = 500_000
+CACHED = 100_000
+SEAMS = 200_000
 
 
 class PieceCodec:

@@ -22,7 +22,7 @@ from sessionflow.llm.columns import quoted, struct_array, text_function
 from sessionflow.llm.recent import Recent
 
 #: Rare pre-tokens that a worker remembers.
-CACHED = 300_000
+CACHED = 150_000
 LATIN_END = 0x250
 _CONTRACTIONS = "'s|'t|'re|'ve|'m|'ll|'d"
 _SPACE = r"\t-\r \x85\xa0  -     　"
