@@ -25,7 +25,7 @@ RUNS = (3, 4, 5, 6)
 BUCKETS = 1 << 17
 WINDOW = 96
 #: Labelled texts of each class that a model learns from, at most.
-SAMPLE = 1500
+SAMPLE = 900
 #: Longer texts are not learned from, so that a sample's size is bounded; they are scored like all others.
 SAMPLE_BYTES = 50_000
 _LETTERS = np.array([32 if b < 128 and not chr(b).isalpha() else b for b in range(256)], np.uint8)
@@ -171,11 +171,13 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE
     marks = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic").distinct()
     marks = marks.where(~is_held_out(F.col("doc_id")))
     counts = {row["toxic"]: row["count"] for row in marks.groupBy("toxic").count().collect()}
-    known = (documents.select("doc_id", "text").where(F.octet_length("text").between(1, SAMPLE_BYTES))
-             .join(marks, "doc_id").select("toxic", "text"))
-    rows = [row for mark in (0, 1) for row in known.where(F.col("toxic") == mark)
-            .orderBy(F.xxhash64("text"), "text").limit(sample).collect()]
-    rows.sort(key=lambda row: hash_order(row["text"]))
+    texts = documents.select("doc_id", "text").where(F.octet_length("text").between(1, SAMPLE_BYTES))
+    texts = texts.withColumn("order", F.xxhash64("text"))
+    ranked = texts.select("doc_id", "order").join(marks, "doc_id")
+    chosen = [ranked.where(F.col("toxic") == mark).orderBy("order", "doc_id").limit(sample) for mark in (0, 1)]
+    rows = texts.join(F.broadcast(chosen[0].union(chosen[1]).distinct()), ["doc_id", "order"]).select(
+        "toxic", "text").distinct().collect()
+    rows.sort(key=lambda row: (hash_order(row["text"]), row["text"], row["toxic"]))
     share = counts.get(1, 0) / max(1, sum(counts.values()))
     return fit([row["text"] for row in rows], [row["toxic"] for row in rows], share)
 
