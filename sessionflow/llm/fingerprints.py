@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sessionflow.llm.columns import quoted, struct_array, text_function
 from sessionflow.llm.near_texts import (
-    WORDS, band_members, bucket_heads, head_pairs, signature, stored, text_classes, text_key,
+    WORDS, band_members, bucket_heads, buckets_of, head_pairs, sent_if_small, signature, stored, text_classes, text_key,
     verified,
 )
 from sessionflow.llm.words import shingles
@@ -39,13 +39,13 @@ def text_signature(text: str) -> np.ndarray:
     return signature(shingles(text, WORDS))
 
 
-def fingerprint(values: np.ndarray) -> str:
-    return values.astype(np.uint8).tobytes().hex()
+def fingerprint(text: str) -> bytes:
+    return text_signature(text).astype(np.uint8).tobytes()
 
 
-def likeness(left: np.ndarray, right: np.ndarray) -> float:
-    """Estimated similarity, from 0 to 1, of two texts by the bytes of their fingerprints."""
-    share = float((left.astype(np.uint8) == right.astype(np.uint8)).mean())
+def likeness(left: bytes, right: bytes) -> float:
+    """Estimated similarity, from 0 to 1, of two texts by their fingerprints."""
+    share = float((np.frombuffer(left, np.uint8) == np.frombuffer(right, np.uint8)).mean())
     return max(0.0, (share - 1 / 256) / (1 - 1 / 256))
 
 
@@ -55,8 +55,7 @@ def edited(text: str, following: str) -> str:
     return text[:len(text) - size] + following[:size]
 
 
-signature_column = text_function(
-    lambda texts: pa.array([text_signature(text).tobytes() for text in texts], pa.binary()), "binary")
+fingerprint_of = text_function(lambda texts: pa.array(map(fingerprint, texts), pa.binary(), len(texts)), "binary")
 
 
 def _compare(texts: list[str], starts: list[str], own: list[bytes], following: list[bytes]) -> pa.Array:
@@ -64,11 +63,9 @@ def _compare(texts: list[str], starts: list[str], own: list[bytes], following: l
         "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next")}
     for text, start, left, right in zip(texts, starts, own, following):
         changed = edited(text, start)
-        values, others = np.frombuffer(left, np.uint32), np.frombuffer(right, np.uint32)
-        after = values if changed == text else text_signature(changed)
+        after = left if changed == text else fingerprint(changed)
         for name, value in zip(columns, (sha256(changed.encode("utf-8", "surrogatepass")).hexdigest(),
-                                         fingerprint(values), fingerprint(after), likeness(values, after),
-                                         likeness(values, others))):
+                                         left.hex(), after.hex(), likeness(left, after), likeness(left, right))):
             columns[name].append(value)
     return struct_array(**{name: pa.array(values, pa.float64() if name[:4] == "near" else pa.string())
                            for name, values in columns.items()})
@@ -79,7 +76,7 @@ compared = text_function(_compare, "struct<edited_sha256 string, fingerprint str
 
 
 def with_next(documents: DataFrame) -> DataFrame:
-    """Add next_text and next_signature of the following row by (id, text); the first row follows the last.
+    """Add next_text and next_fingerprint of the following row by (id, text); the first row follows the last.
 
     Rows are dealt into ranges of ids, of which each also gets the first row of
     the range after it, so that ranges are worked off side by side.
@@ -96,24 +93,25 @@ def with_next(documents: DataFrame) -> DataFrame:
     numbers = sorted(r["cell"] for r in heads.select("cell").collect())
     before = dict(zip(numbers, numbers[-1:] + numbers[:-1]))
     if not before:
-        return dealt.select("id", "text", "signature", F.col("text").alias("next_text"),
-                            F.col("signature").alias("next_signature"))
+        return dealt.select("id", "text", "fingerprint", F.col("text").alias("next_text"),
+                            F.col("fingerprint").alias("next_fingerprint"))
     heads = heads.select(F.element_at(F.create_map(*(F.lit(x) for pair in before.items() for x in pair)),
                                       F.col("cell")).alias("cell"), "head.id", "head.text")
     both = dealt.withColumn("guest", F.lit(False)).unionByName(
-        heads.withColumn("signature", signature_column("text")).withColumn("guest", F.lit(True)))
+        heads.withColumn("fingerprint", fingerprint_of("text")).withColumn("guest", F.lit(True)))
     order = W.partitionBy("cell").orderBy("guest", "id", "text")
     return (both.withColumn("next_text", F.lead("text").over(order))
-            .withColumn("next_signature", F.lead("signature").over(order)).where("not guest"))
+            .withColumn("next_fingerprint", F.lead("fingerprint").over(order)).where("not guest"))
 
 
 def near_copies(documents: DataFrame) -> DataFrame:
     """Rows (key, near_copy_of) for texts of (id, text) with an earlier, similar one that shares a band."""
-    classes = stored(text_classes(documents), "classes")
-    members = band_members(classes)
-    links = verified(head_pairs(members, stored(bucket_heads(members), "heads")), documents, classes)
-    return (links.groupBy("b").agg(F.min("a").alias("near_copy_of"))
-            .join(classes.select(F.col("node").alias("b"), "key"), "b").select("key", "near_copy_of"))
+    classes = text_classes(documents, buckets_of("text"))
+    members = band_members(classes, F.col("sketch"))
+    links = verified(stored(head_pairs(members, bucket_heads(members)), "pairs"), documents, classes)
+    found = links.groupBy("b").agg(F.min("a").alias("near_copy_of"))
+    return sent_if_small(stored(found.join(classes.select(F.col("node").alias("b"), "key"), "b")
+                                .select("key", "near_copy_of"), "copies"))
 
 
 def fingerprint_report(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -126,8 +124,8 @@ def fingerprint_report(documents: DataFrame, id: str = "doc_id", text: str = "te
     """
     plain = documents.select(F.col(quoted(id)).cast("long").alias("id"),
                              F.coalesce(F.col(quoted(text)), F.lit("")).alias("text"))
-    rows = with_next(plain.withColumn("signature", signature_column("text")))
-    found = rows.select("id", "text", compared("text", "next_text", "signature", "next_signature").alias("found"))
+    rows = with_next(plain.withColumn("fingerprint", fingerprint_of("text")))
+    found = rows.select("id", "text", compared("text", "next_text", "fingerprint", "next_fingerprint").alias("found"))
     found = found.select(F.col("id").alias(id), F.length("text").cast("long").alias("n_chars"), "found.*",
                          text_key(F.col("text")).alias("key"))
     return found.join(near_copies(plain), "key", "left").drop("key")

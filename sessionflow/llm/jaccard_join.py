@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from sessionflow.llm.columns import quoted, text_function
 from sessionflow.llm.near_texts import (
-    SIMILAR, VALUES, band_members, bucket_heads, head_pairs, sent_if_small, stored, text_classes, text_key, verified,
+    SIMILAR, VALUES, band_members, bands, bucket_heads, head_pairs, sent_if_small, signature_of, stored, text_classes,
+    text_key, verified,
 )
 
 STEP = 20
@@ -148,9 +149,9 @@ def across_groups(members: DataFrame, heads: DataFrame, classes: DataFrame, grou
 
 def _joined(documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Text classes, the groups that links connect, and the links, for (id, text)."""
-    classes = stored(text_classes(documents), "classes")
-    members = band_members(classes)
-    heads = stored(bucket_heads(members), "heads")
+    classes = text_classes(documents, signature_of("text")).withColumnRenamed("sketch", "signature")
+    members = band_members(classes, bands(F.col("signature")))
+    heads = bucket_heads(members)
     pairs = stored(likely_pairs(head_pairs(members, heads), classes), "pairs")
     links = stored(verified(pairs, documents, classes), "links")
     open_pairs = stored(across_groups(members, heads, classes, connected(links)), "pairs")

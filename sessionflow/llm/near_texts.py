@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionflow.llm.columns import text_function
-from sessionflow.llm.words import shingles
+from sessionflow.llm.words import STEP, mixed, shingles
 from sessionflow.runtime import fresh_path
 
 BANDS, ROWS = 24, 5
@@ -47,7 +47,18 @@ def _sets(texts: list[str]) -> pa.Array:
     return pa.array([shingles(text, WORDS).view(np.int64) for text in texts], pa.list_(pa.int64()))
 
 
+def _buckets(texts: list[str]) -> pa.Array:
+    rows = []
+    for text in texts:
+        values = np.arange(1, BANDS + 1, dtype=np.uint64)
+        for column in signature(shingles(text, WORDS)).reshape(BANDS, ROWS).T:
+            values = mixed(values * STEP + column)
+        rows.append(values.view(np.int64))
+    return pa.array(rows, pa.list_(pa.int64()))
+
+
 signature_of = text_function(_signatures, "binary")
+buckets_of = text_function(_buckets, "array<bigint>")
 shingles_of = text_function(_sets, "array<bigint>")
 
 
@@ -67,33 +78,39 @@ def sent_if_small(keys: DataFrame, row_bytes: int = 64) -> DataFrame:
     return F.broadcast(keys) if keys.count() * row_bytes <= SENT_BYTES else keys
 
 
-def text_classes(documents: DataFrame) -> DataFrame:
-    """One row per distinct text of (id, text): node, key, first id and signature.
+def bands(signature: Column) -> Column:
+    """The numbers of the 24 buckets that a stored signature falls into."""
+    size = ROWS * 4
+    return F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(
+        b, F.substring(signature, b * size + 1, F.lit(size))))
+
+
+def text_classes(documents: DataFrame, sketch: Column) -> DataFrame:
+    """One stored row per distinct text of (id, text): node, key, first_id and ``sketch``, made from the text.
 
     ``node`` is the smallest id that has the text. Where ids repeat with other
     texts or are null, a number made from the text stands in for it.
     """
-    classes = (documents.select("id", text_key(F.col("text")).alias("key"), signature_of("text").alias("signature"))
-               .groupBy("key").agg(F.min("id").alias("first_id"), F.first("signature").alias("signature")))
+    classes = stored(documents.select("id", text_key(F.col("text")).alias("key"), sketch.alias("sketch"))
+                     .groupBy("key").agg(F.min("id").alias("first_id"), F.first("sketch").alias("sketch")), "texts")
     made = -F.abs(F.xxhash64("key") % (1 << 62)) - 1
-    owners = classes.groupBy("first_id").agg(F.min("key").alias("owner"))
-    return (stored(classes, "texts").join(owners, "first_id", "left")
-            .select(F.when(F.col("key") == F.col("owner"), F.col("first_id")).otherwise(made).alias("node"),
-                    "key", "first_id", "signature"))
+    shared = (classes.groupBy("first_id").agg(F.min("key").alias("owner"), F.count("*").alias("texts"))
+              .where("texts > 1 and first_id is not null").select("first_id", "owner"))
+    return (classes.join(sent_if_small(stored(shared, "shared-ids")), "first_id", "left")
+            .select(F.when(F.col("key") == F.coalesce("owner", "key"), F.col("first_id")).alias("own"),
+                    "key", "first_id", "sketch").select(F.coalesce("own", made).alias("node"),
+                                                        "key", "first_id", "sketch"))
 
 
-def band_members(classes: DataFrame) -> DataFrame:
+def band_members(classes: DataFrame, buckets: Column) -> DataFrame:
     """One row (bucket, node) per text and band."""
-    size = ROWS * 4
-    bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(
-        b, F.substring(F.col("signature"), b * size + 1, F.lit(size))))
-    return classes.select("node", F.explode(bands).alias("bucket"))
+    return classes.select("node", F.explode(buckets).alias("bucket"))
 
 
 def bucket_heads(members: DataFrame) -> DataFrame:
     """Buckets of two texts or more, with their smallest node and their size."""
-    return (members.groupBy("bucket").agg(F.min("node").alias("head"), F.count("*").alias("size"))
-            .where("size > 1"))
+    return sent_if_small(stored(members.groupBy("bucket").agg(
+        F.min("node").alias("head"), F.count("*").alias("size")).where("size > 1"), "heads"))
 
 
 def head_pairs(members: DataFrame, heads: DataFrame) -> DataFrame:

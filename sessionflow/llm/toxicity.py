@@ -25,9 +25,9 @@ RUNS = (3, 4, 5, 6)
 BUCKETS = 1 << 17
 WINDOW = 96
 #: Labelled texts of each class that a model learns from, at most.
-SAMPLE = 900
+SAMPLE = 1500
 #: Longer texts are not learned from, so that a sample's size is bounded; they are scored like all others.
-SAMPLE_BYTES = 50_000
+SAMPLE_BYTES = 20_000
 _LETTERS = np.array([32 if b < 128 and not chr(b).isalpha() else b for b in range(256)], np.uint8)
 
 
