@@ -55,7 +55,7 @@ def edited(text: str, following: str) -> str:
     return text[:len(text) - size] + following[:size]
 
 
-fingerprint_of = text_function(lambda texts: pa.array(map(fingerprint, texts), pa.binary(), len(texts)), "binary")
+fingerprint_of = text_function(lambda texts: pa.array([fingerprint(text) for text in texts], pa.binary()), "binary")
 
 
 def _compare(texts: list[str], starts: list[str], own: list[bytes], following: list[bytes]) -> pa.Array:
