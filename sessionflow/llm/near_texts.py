@@ -44,7 +44,8 @@ def _signatures(texts: list[str]) -> pa.Array:
 
 
 def _sets(texts: list[str]) -> pa.Array:
-    return pa.array([shingles(text, WORDS).view(np.int64) for text in texts], pa.list_(pa.int64()))
+    return pa.array([np.unique(shingles(text, WORDS).astype(np.uint32)).view(np.int32) for text in texts],
+                    pa.list_(pa.int32()))
 
 
 def _buckets(texts: list[str]) -> pa.Array:
@@ -59,7 +60,7 @@ def _buckets(texts: list[str]) -> pa.Array:
 
 signature_of = text_function(_signatures, "binary")
 buckets_of = text_function(_buckets, "array<bigint>")
-shingles_of = text_function(_sets, "array<bigint>")
+shingles_of = text_function(_sets, "array<int>")
 
 
 def text_key(text: Column) -> Column:
