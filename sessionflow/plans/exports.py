@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionflow.operators import evaluation, recommend, sequence
+from sessionflow.operators.ranking import popular_items
 from sessionflow.plans.common import history_events, table
 from sessionflow.plans.models import train_serving_models
-from sessionflow.runtime import fresh_path
 from sessionflow.sources import sessions as src
 from sessionflow.sources.sinks import append_table, replace_table, table_root
 from sessionflow.tables import table_path
@@ -65,7 +65,7 @@ def metric_history(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Store this run's metrics and return the newest stored rows (ts desc, then metric name)."""
     from sessionflow.sources.sinks import read_all
 
-    root = table_root(spark, "metric_history", out_dir) if out_dir else fresh_path(spark, "metric_history")
+    root = table_root(spark, "metric_history", out_dir)
     store_metric_run(evaluate(spark, data_dir), root, model_name)
     history = read_all(spark, root)
     return history.orderBy(F.col("ts").desc(), F.col("metric_name").asc()).limit(limit)
@@ -93,8 +93,8 @@ def covisit_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def popular_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
-    models = _models(spark, data_dir)
-    return recommend.popular_recommend(export_histories(spark, data_dir), models.popular)
+    popular = popular_items(history_events(spark, data_dir), k=100)
+    return recommend.popular_recommend(export_histories(spark, data_dir), popular)
 
 
 def cold_start_recommend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionflow.functions.json import one_json_value
+
 RAW_COLUMNS = ("msg_partition", "msg_offset", "msg_key", "msg_value", "broker_ts")
 
 
+#: Timestamps hold microseconds in 64 bits; event times beyond that are null.
+MAX_MILLIS = (2**63 - 1) // 1000
+
+
 def _field(v: F.Column, name: str) -> F.Column:
     return F.variant_get(v, f"$.{name}", "variant")
 
@@ -24,7 +30,7 @@ def _typed(v: F.Column, name: str, schema: str, spark_type: str) -> F.Column:
 
 
 def _parse(raw: DataFrame) -> DataFrame:
-    v = F.try_parse_json(F.col("msg_value"))
+    v = one_json_value(F.col("msg_value"))
     staged = raw.withColumn("_v", v)
     vv = F.col("_v")
     is_object = F.coalesce(F.schema_of_variant(vv).startswith("OBJECT"), F.lit(False))
@@ -54,7 +60,8 @@ def decode_event_messages(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = _parse(raw)
     accepted = parsed.filter(F.col("_ok")).select(
         "msg_partition", "msg_offset", "session", "aid", "ts", "type",
-        F.timestamp_millis(F.col("ts")).alias("event_time"), "broker_ts",
+        F.when(F.col("ts").between(-MAX_MILLIS, MAX_MILLIS), F.timestamp_millis(F.col("ts"))).alias("event_time"),
+        "broker_ts",
     )
     rejected = parsed.filter(~F.col("_ok")).select(*RAW_COLUMNS)
     return accepted, rejected

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sessionflow.functions.events import EVENT_TYPES
+from sessionflow.functions.json import one_json_value
 from sessionflow.sources.sinks import replace_table
 
 EVENT_TYPE = T.StructType([
@@ -41,8 +42,9 @@ def is_blank(line_col: str = "line") -> F.Column:
 
 def read_sessions_jsonl(lines: DataFrame) -> DataFrame:
     """One row per non-blank line: ``line_id, session, events`` under the fixed session schema."""
+    session = F.from_json(F.col("line"), SESSION_SCHEMA, PARSE_OPTIONS)
     parsed = lines.filter(~is_blank("line")).select(
-        "line_id", F.from_json(F.col("line"), SESSION_SCHEMA, PARSE_OPTIONS).alias("j")
+        "line_id", F.when(one_json_value(F.col("line")).isNotNull(), session).alias("j")
     )
     return parsed.select("line_id", F.col("j.session").alias("session"), F.col("j.events").alias("events"))
 
@@ -65,7 +67,7 @@ def validate_session_lines(lines: DataFrame) -> DataFrame:
     not an array, or an event without an integer ``aid`` and ``ts`` and a type
     of exactly clicks, carts or orders). Extra fields are allowed.
     """
-    v = F.try_parse_json(F.col("line"))
+    v = one_json_value(F.col("line"))
     staged = lines.select("line_id", "line", is_blank("line").alias("_blank"), v.alias("_v"))
     vv = F.col("_v")
     is_object = F.coalesce(F.schema_of_variant(vv).startswith("OBJECT"), F.lit(False))

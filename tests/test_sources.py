@@ -111,3 +111,25 @@ def test_decode_both_shapes_and_rejects(spark):
     assert sorted(r.msg_offset for r in rejected.collect()) == [2, 3, 4]
     row = [r for r in accepted.collect() if r.session == 8][0]
     assert row.aid is None and row.ts == 9 and row.event_time is not None
+
+
+def test_text_after_a_json_object_is_rejected_everywhere(spark):
+    """Export lines and topic messages made up to be almost one JSON object."""
+    from sessionflow.sources import messages, sessions
+
+    good = '{"session":1,"events":[{"aid":2,"ts":3,"type":"clicks"}]}'
+    lines = spark.createDataFrame([(0, good), (1, good + " xyz"), (2, good + good), (3, f"  {good}\r")],
+                                  "line_id long, line string")
+    parsed = {r.line_id: r.session for r in sessions.read_sessions_jsonl(lines).collect()}
+    assert parsed == {0: 1, 1: None, 2: None, 3: 1}
+    assert {r.line_id for r in sessions.validate_session_lines(lines).collect()} == {1, 2}
+
+    event = '{"session":1,"aid":2,"type":"clicks","ts":%d}'
+    texts = [event % 3, event % 3 + "}", event % (2**63 - 1)]
+    raw = spark.createDataFrame([(0, i, None, text, None) for i, text in enumerate(texts)],
+                                "msg_partition int, msg_offset long, msg_key string, msg_value string, "
+                                "broker_ts timestamp")
+    accepted, rejected = messages.decode_event_messages(raw)
+    times = {r.msg_offset: r.event_time is not None for r in accepted.collect()}
+    assert times == {0: True, 2: False}
+    assert [r.msg_offset for r in rejected.collect()] == [1]
