@@ -20,8 +20,8 @@ from sessionflow.runtime import ship_package
 ROWS = 256
 
 
-def text_function(convert: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
-    """A column function that applies ``convert`` to lists of values.
+def text_function(convert: Callable[..., pa.Array], returns: str, rows: int = ROWS) -> Callable[..., Column]:
+    """A column function that applies ``convert`` to lists of up to ``rows`` values.
 
     ``convert`` gets one Python list per argument column and returns an Arrow
     array of the same length.
@@ -29,13 +29,13 @@ def text_function(convert: Callable[..., pa.Array], returns: str) -> Callable[..
 
     def single(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
-            for at in range(0, len(values), ROWS):
-                yield convert(values.slice(at, ROWS).to_pylist())
+            for at in range(0, len(values), rows):
+                yield convert(values.slice(at, rows).to_pylist())
 
     def several(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for columns in batches:
-            for at in range(0, len(columns[0]), ROWS):
-                yield convert(*(values.slice(at, ROWS).to_pylist() for values in columns))
+            for at in range(0, len(columns[0]), rows):
+                yield convert(*(values.slice(at, rows).to_pylist() for values in columns))
 
     def apply(*columns: Column | str) -> Column:
         ship_package(SparkSession.active())

@@ -13,6 +13,7 @@ bounded size.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import comb
 
 import numpy as np
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 
 from sessionflow.llm.columns import quoted, text_function
 from sessionflow.llm.near_texts import (
-    SIMILAR, VALUES, band_members, bands, bucket_heads, head_pairs, sent_if_small, signature_of, stored, text_classes,
-    text_key, verified,
+    BANDS, SIMILAR, VALUES, band_members, bands, bucket_heads, head_pairs, packed_shingles_of, sent_if_small,
+    signature_of, stored, text_classes, text_key, verified, word_sets,
 )
 
 STEP = 20
@@ -68,25 +69,67 @@ def _likely(left: list[bytes], right: list[bytes]) -> pa.Array:
     return pa.array(keep)
 
 
-def _across(blocks: list[list[dict]]) -> pa.Array:
-    """For each block, the likely pairs of an open member and any other member of another group."""
+def _open_pairs(rows: list[dict]) -> Iterator[tuple[dict, list[dict]]]:
+    """Each open member of a block with the members of other groups that are likely similar to it.
+
+    Two texts can share several buckets; only the one of their first common
+    band yields the pair. All rows of a block agree in their bucket's band.
+    """
+    opened, others = [r for r in rows if r["open"]], [r for r in rows if not r["open"]]
+    if not opened or not others:
+        return
+    left, right = _matrix([r["signature"] for r in opened]), _matrix([r["signature"] for r in others])
+    agree = lambda same: same.reshape(-1, BANDS, VALUES // BANDS).all(axis=2)
+    band = (agree(left == left[0]).all(axis=0) & agree(right == left[0]).all(axis=0)).argmax()
+    groups = np.array([r["group_id"] for r in others])
+    for i, row in enumerate(opened):
+        b = np.flatnonzero(groups != row["group_id"])
+        b = b[surviving(left, right, np.full(len(b), i), b)]
+        b = b[agree(right[b] == left[i]).argmax(axis=1) == band]
+        if len(b):
+            yield row, [others[j] for j in b]
+
+
+def _compared(blocks: list[list[dict]]) -> pa.Array:
+    """The members of each block that a likely pair needs."""
+    out = []
+    for rows in blocks:
+        needed = {}
+        for row, others in _open_pairs(rows):
+            needed |= {(r["node"], r["open"]): r["group_id"] for r in (row, *others)}
+        out.append([{"node": node, "open": opened, "group_id": group} for (node, opened), group in needed.items()])
+    return pa.array(out, pa.list_(pa.struct([("node", pa.int64()), ("open", pa.bool_()), ("group_id", pa.int64())])))
+
+
+def _linked(blocks: list[list[dict]]) -> pa.Array:
+    """Verified links that join groups within each block: fewer than it has groups."""
     out = []
     for rows in blocks:
-        pairs = []
-        opened, others = [r for r in rows if r["open"]], [r for r in rows if not r["open"]]
-        if opened and others:
-            left, right = _matrix([r["signature"] for r in opened]), _matrix([r["signature"] for r in others])
-            groups = np.array([r["group_id"] for r in others])
-            for i, row in enumerate(opened):
-                b = np.flatnonzero(groups != row["group_id"])
-                for j in b[surviving(left, right, np.full(len(b), i), b)]:
-                    pairs.append({"a": min(row["node"], others[j]["node"]), "b": max(row["node"], others[j]["node"])})
-        out.append(pairs)
+        links, joined = [], {}
+
+        def group(row: dict) -> int:
+            found = row["group_id"]
+            while found in joined:
+                found = joined[found]
+            return found
+
+        for row, others in _open_pairs(rows):
+            own = np.frombuffer(row["set"], np.int32)
+            for other in others:
+                if group(row) == group(other):
+                    continue
+                its = np.frombuffer(other["set"], np.int32)
+                common = len(np.intersect1d(own, its, assume_unique=True))
+                if common >= SIMILAR * (len(own) + len(its) - common):
+                    joined[group(row)] = group(other)
+                    links.append({"a": min(row["node"], other["node"]), "b": max(row["node"], other["node"])})
+        out.append(links)
     return pa.array(out, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
 
 likely_of = text_function(_likely, "boolean")
-across_of = text_function(_across, "array<struct<a bigint, b bigint>>")
+compared_of = text_function(_compared, "array<struct<node bigint, open boolean, group_id bigint>>", rows=1)
+linked_of = text_function(_linked, "array<struct<a bigint, b bigint>>", rows=1)
 
 
 def likely_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -121,11 +164,14 @@ def connected(links: DataFrame) -> DataFrame:
         edges.select("a", "a").distinct())
 
 
-def across_groups(members: DataFrame, heads: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:
-    """Likely pairs within a bucket whose texts are in different groups so far.
+def across_groups(members: DataFrame, heads: DataFrame, documents: DataFrame, classes: DataFrame,
+                  groups: DataFrame) -> DataFrame:
+    """Verified links (a, b) between texts of a bucket that are in different groups so far.
 
     Members outside their bucket's main group are open; they meet all members
-    in blocks of about 1,024 by 1,024, so no task holds a whole bucket.
+    in blocks of about 1,024 by 1,024, so no task holds a whole bucket. A first
+    pass over signatures finds the members whose word sets the second one needs.
+    Pairs stay within their block: only links that join two groups leave it.
     """
     label = F.coalesce("group_id", "node")
     placed = (members.join(heads.where("size > 2"), "bucket").join(groups, "node", "left")
@@ -141,10 +187,15 @@ def across_groups(members: DataFrame, heads: DataFrame, classes: DataFrame, grou
         "i", own("down")).withColumn("j", F.explode(blocks("across")))
     as_other = rows.withColumn("open", F.lit(False)).withColumn(
         "j", own("across")).withColumn("i", F.explode(blocks("down")))
-    signed = as_open.unionByName(as_other).join(classes.select("node", "signature"), "node")
-    return (signed.groupBy("bucket", "i", "j")
-            .agg(F.collect_list(F.struct("node", "group_id", "open", "signature")).alias("rows"))
-            .select(F.explode(across_of("rows")).alias("pair")).select("pair.a", "pair.b").distinct())
+    signatures = classes.select("node", "signature")
+    block = lambda rows, *columns: rows.groupBy("bucket", "i", "j").agg(
+        F.collect_list(F.struct("node", "group_id", "open", *columns)).alias("rows"))
+    likely = stored(block(as_open.unionByName(as_other).join(signatures, "node"), "signature")
+                    .select("bucket", "i", "j", F.explode(compared_of("rows")).alias("row"))
+                    .select("bucket", "i", "j", "row.*"), "compared")
+    sets = word_sets(likely.select("node").distinct(), documents, classes, packed_shingles_of)
+    return (block(likely.join(signatures, "node").join(sets, "node"), "signature", "set")
+            .select(F.explode(linked_of("rows")).alias("link")).select("link.a", "link.b").distinct())
 
 
 def _joined(documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -154,8 +205,7 @@ def _joined(documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     heads = bucket_heads(members)
     pairs = stored(likely_pairs(head_pairs(members, heads), classes), "pairs")
     links = stored(verified(pairs, documents, classes), "links")
-    open_pairs = stored(across_groups(members, heads, classes, connected(links)), "pairs")
-    links = links.union(stored(verified(open_pairs, documents, classes), "links")).distinct()
+    links = links.union(stored(across_groups(members, heads, documents, classes, connected(links)), "links")).distinct()
     return classes, connected(links), links
 
 

@@ -9,6 +9,8 @@ but one pair in 14,000.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -43,9 +45,16 @@ def _signatures(texts: list[str]) -> pa.Array:
     return pa.array([signature(shingles(text, WORDS)).tobytes() for text in texts], pa.binary())
 
 
+def _set(text: str) -> np.ndarray:
+    return np.unique(shingles(text, WORDS).astype(np.uint32)).view(np.int32)
+
+
 def _sets(texts: list[str]) -> pa.Array:
-    return pa.array([np.unique(shingles(text, WORDS).astype(np.uint32)).view(np.int32) for text in texts],
-                    pa.list_(pa.int32()))
+    return pa.array([_set(text) for text in texts], pa.list_(pa.int32()))
+
+
+def _packed_sets(texts: list[str]) -> pa.Array:
+    return pa.array([_set(text).tobytes() for text in texts], pa.binary())
 
 
 def _buckets(texts: list[str]) -> pa.Array:
@@ -61,6 +70,7 @@ def _buckets(texts: list[str]) -> pa.Array:
 signature_of = text_function(_signatures, "binary")
 buckets_of = text_function(_buckets, "array<bigint>")
 shingles_of = text_function(_sets, "array<int>")
+packed_shingles_of = text_function(_packed_sets, "binary")
 
 
 def text_key(text: Column) -> Column:
@@ -120,14 +130,18 @@ def head_pairs(members: DataFrame, heads: DataFrame) -> DataFrame:
             .select(F.col("head").alias("a"), F.col("node").alias("b")).distinct())
 
 
-def verified(pairs: DataFrame, documents: DataFrame, classes: DataFrame, similar: float = SIMILAR) -> DataFrame:
-    """The pairs (a, b) of nodes whose word sets have a Jaccard similarity of ``similar`` or more."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+def word_sets(nodes: DataFrame, documents: DataFrame, classes: DataFrame, make: Callable[..., Column]) -> DataFrame:
+    """Stored rows (node, set) for distinct ``nodes``; ``make`` turns a text into its word set."""
     wanted = sent_if_small(stored(nodes.join(classes.select("node", "key", "first_id"), "node"), "compared"))
     same = F.col("id").eqNullSafe(F.col("first_id")) & (F.col("text_key") == F.col("key"))
-    sets = stored(documents.withColumn("text_key", text_key(F.col("text"))).join(wanted, same)
-                  .select("node", shingles_of("text").alias("set")).groupBy("node").agg(F.first("set").alias("set")),
+    return stored(documents.withColumn("text_key", text_key(F.col("text"))).join(wanted, same)
+                  .select("node", make("text").alias("set")).groupBy("node").agg(F.first("set").alias("set")),
                   "word-sets")
+
+
+def verified(pairs: DataFrame, documents: DataFrame, classes: DataFrame, similar: float = SIMILAR) -> DataFrame:
+    """The pairs (a, b) of nodes whose word sets have a Jaccard similarity of ``similar`` or more."""
+    sets = word_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), documents, classes, shingles_of)
     left = sets.select(F.col("node").alias("a"), F.col("set").alias("set_a"))
     right = sets.select(F.col("node").alias("b"), F.col("set").alias("set_b"))
     common = F.size(F.array_intersect("set_a", "set_b"))
