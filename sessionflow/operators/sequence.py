@@ -96,30 +96,33 @@ def encode_numpy(emb: np.ndarray, mask: np.ndarray, w: dict[str, np.ndarray], la
 
 
 class Catalogue:
-    """Item embeddings read by a task from the catalogue's Parquet files."""
+    """Item embeddings read by a task from the catalogue's Parquet files.
 
-    _cache: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+    A worker keeps the last version it read of a catalogue within
+    ``cache_bytes``, and reads it anew once its files have changed.
+    """
+
+    _cache: dict[str, tuple[tuple, tuple[np.ndarray, np.ndarray]]] = {}
 
     def __init__(self, path: str, cache_bytes: int = DEFAULT_CACHE_BYTES, dim: int = HIDDEN):
         import pyarrow.dataset as ds
 
-        self.path = path
         self.dim = dim
         self.dataset = ds.dataset(path, format="parquet")
-        cached = Catalogue._cache.get(path)
-        if cached is None and self.dataset.count_rows() * dim * 8 <= cache_bytes:
-            cached = self._dense(self.dataset.to_table(columns=["item_index", "embedding"]))
-            Catalogue._cache[path] = cached
-        self.dense = cached
-
-    def _dense(self, table: pa.Table):
+        self.held = None
+        if self.dataset.count_rows() * dim * 8 <= cache_bytes:
+            files = self.dataset.filesystem.get_file_info(self.dataset.files)
+            version = tuple((f.path, f.size, f.mtime_ns) for f in files)
+            known, self.held = Catalogue._cache.get(path, (None, None))
+            if known != version:
+                self.held = self._sorted(self.dataset.to_table(columns=["item_index", "embedding"]))
+                Catalogue._cache[path] = version, self.held
+
+    def _sorted(self, table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct indices in order, with their embeddings; of a repeated index, the last row."""
         idx, vecs = self._arrays(table)
-        size = int(idx.max()) + 1 if len(idx) else 1
-        matrix = np.zeros((size, self.dim), dtype=np.float64)
-        present = np.zeros(size, dtype=bool)
-        matrix[idx] = vecs
-        present[idx] = True
-        return matrix, present
+        items, last = np.unique(idx[::-1], return_index=True)
+        return items, vecs[::-1][last]
 
     def _arrays(self, table) -> tuple[np.ndarray, np.ndarray]:
         idx = table.column("item_index").to_numpy()
@@ -127,26 +130,22 @@ class Catalogue:
         vals = emb.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
         return idx.astype(np.int64), vals.reshape(len(idx), self.dim)
 
-    def lookup(self, idx: np.ndarray) -> np.ndarray | None:
-        """Embeddings of indices (zeros where absent), or None when not held in memory."""
-        if self.dense is None:
-            return None
-        matrix, present = self.dense
-        out = np.zeros(idx.shape + (self.dim,), dtype=np.float64)
-        ok = (idx >= 0) & (idx < len(present))
-        ok[ok] = present[idx[ok]]
-        out[ok] = matrix[idx[ok]]
-        return out
+    def lookup(self, idx: np.ndarray) -> np.ndarray:
+        """Embeddings of an array of indices, zeros where absent."""
+        wanted = np.unique(idx)
+        found = np.zeros((len(wanted), self.dim), dtype=np.float64)
+        for items, vecs in [self.held] if self.held is not None else self.blocks():
+            at = np.minimum(np.searchsorted(wanted, items), len(wanted) - 1)
+            hit = wanted[at] == items
+            found[at[hit]] = vecs[hit]
+        return found[np.searchsorted(wanted, idx)]
 
     def blocks(self):
         """``(indices, embeddings)`` blocks of every item with index >= 1."""
-        if self.dense is not None:
-            matrix, present = self.dense
-            all_idx = np.nonzero(present)[0]
-            all_idx = all_idx[all_idx >= 1]
-            for s in range(0, len(all_idx), ITEM_BLOCK):
-                sel = all_idx[s:s + ITEM_BLOCK]
-                yield sel, matrix[sel]
+        if self.held is not None:
+            items, vecs = self.held
+            for s in range(int(np.searchsorted(items, 1)), len(items), ITEM_BLOCK):
+                yield items[s:s + ITEM_BLOCK], vecs[s:s + ITEM_BLOCK]
             return
         for batch in self.dataset.to_batches(columns=["item_index", "embedding"], batch_size=ITEM_BLOCK):
             idx, vecs = self._arrays(pa.Table.from_batches([batch]))
@@ -254,7 +253,7 @@ def encode_sequences(histories: DataFrame, item_vectors_path: str, weights: dict
             keep = lengths > 0
             if not keep.any():
                 continue
-            emb = _lookup(catalogue, idx[keep])
+            emb = catalogue.lookup(idx[keep])
             vec = encode_numpy(emb, mask[keep], weights)
             cols = [batch.column(c).filter(pa.array(keep)) for c in keys]
             yield pa.RecordBatch.from_arrays(cols + [_fixed_vectors(vec)], names=keys + ["vector"])
@@ -262,19 +261,6 @@ def encode_sequences(histories: DataFrame, item_vectors_path: str, weights: dict
     return spread(histories.select(*keys, "items")).mapInArrow(run, out_schema)
 
 
-def _lookup(catalogue: Catalogue, idx: np.ndarray) -> np.ndarray:
-    emb = catalogue.lookup(idx)
-    if emb is not None:
-        return emb
-    out = np.zeros(idx.shape + (catalogue.dim,), dtype=np.float64)
-    wanted = np.unique(idx[idx > 0])
-    for block_idx, block in catalogue.blocks():
-        hit = np.isin(block_idx, wanted)
-        for j in np.nonzero(hit)[0]:
-            out[idx == block_idx[j]] = block[j]
-    return out
-
-
 def sequence_top_k(histories: DataFrame, item_vectors_path: str, weights: dict[str, np.ndarray],
                    keys: Sequence[str] = ("session",), k: int = 20, max_len: int = MAX_LEN,
                    cache_bytes: int = DEFAULT_CACHE_BYTES) -> DataFrame:
@@ -297,20 +283,21 @@ def sequence_top_k(histories: DataFrame, item_vectors_path: str, weights: dict[s
             rows = np.nonzero(lengths > 0)[0]
             for s in range(0, len(rows), QUERY_BLOCK):
                 sel = rows[s:s + QUERY_BLOCK]
-                vec = encode_numpy(_lookup(catalogue, idx[sel]), mask[sel], weights)
+                vec = encode_numpy(catalogue.lookup(idx[sel]), mask[sel], weights)
                 yield _ranked_batch(batch, keys, sel, *top_k_numpy(vec, [seen[r] for r in sel], catalogue, k))
 
     return spread(histories.select(*keys, "items")).mapInArrow(run, out_schema)
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over at least twice the cluster's cores before Python work.
+    """Round-robin the rows over the shuffle partitions, at least twice the cores, before Python work.
 
     The inputs of the numeric steps are small in bytes but heavy in compute, so
     adaptive coalescing would otherwise pack them into a handful of tasks.
     """
-    n = max(2 * df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
-    return df.repartition(n)
+    spark = df.sparkSession
+    return df.repartition(max(2 * spark.sparkContext.defaultParallelism,
+                              int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def _ranked_batch(batch, keys, sel, best_i, best_s):

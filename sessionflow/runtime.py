@@ -43,7 +43,7 @@ def shared_dir(spark: SparkSession) -> str:
         if path:
             sc.setCheckpointDir(path)
     if not path:
-        if not sc.master.startswith("local"):
+        if sc.master != "local" and not sc.master.startswith("local["):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder that every "
                 "executor can reach (SparkContext.setCheckpointDir)"

@@ -17,6 +17,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sessionflow.runtime import work_path
 
@@ -88,6 +89,37 @@ def read_all(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(*[f"{root.rstrip('/')}/{v}" for v in versions])
 
 
+def append_once(root: str):
+    """``foreachBatch`` sink appending each batch once: the version name carries the batch id."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        if any(v.endswith(f"-b{batch_id}") for v in committed_versions(batch.sparkSession, root)):
+            return
+        version = f"{int(time.time() * 1000):015d}-b{batch_id}"
+        batch.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{VERSION_PREFIX}{version}")
+
+    return sink
+
+
+def upsert_once(root: str):
+    """``foreachBatch`` sink for updates: rows are appended once with their ``batch_id``.
+
+    No batch rewrites earlier ones; ``latest_per_key`` reads the current rows.
+    """
+    append = append_once(root)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+
+    return sink
+
+
+def latest_per_key(log: DataFrame, *keys: str, order: str = "batch_id") -> DataFrame:
+    """Read view of an upsert log: the row with the largest ``order`` for each key, without ``order``."""
+    columns = [c for c in log.columns if c != order]
+    values = F.struct(*[c for c in columns if c not in keys])
+    return log.groupBy(*keys).agg(F.max_by(values, F.col(order)).alias("r")).select(*keys, "r.*").select(*columns)
+
+
 def table_root(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
     """Where a named result table lives: under ``out_dir`` or the shared folder."""
     if out_dir:

@@ -1,12 +1,12 @@
-"""Keyed streaming state: live session histories, streamed recommendation and
+"""Live session histories as keyed streaming state, streamed recommendation, and
 online evaluation over two streams.
 
-State is kept per session with ``applyInPandasWithState``; rows of a group
-arrive unsorted within a micro-batch, so each group is sorted by its order key
-first. Live histories expire with an event-time timeout on the server insert
-time, so idle sessions never accumulate; the online evaluation keeps only the
-latest prediction of each session (one small row per session) and buffers
-events only until the watermark passes them. Sinks are idempotent per batch id.
+Live histories are kept per session with ``applyInPandasWithState``; rows of a
+group arrive unsorted within a micro-batch, so each group is sorted by its order
+key first. They expire with an event-time timeout on the server insert time, so
+idle sessions never accumulate. The online evaluation keeps no state: it stores
+what arrives and matches the sessions of each micro-batch again. Sinks are
+idempotent per batch id.
 
 Histories live in state as the list of their items; bot sessions therefore
 grow the state with their length until an idle gap clears it.
@@ -14,19 +14,19 @@ grow the state with their length until an idle gap clears it.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sessionflow.functions.events import CARTS, ORDERS, SESSION_TTL_MS
+from sessionflow.operators.evaluation import match_latest_prediction
 from sessionflow.operators.recommend import CovisitModel, hybrid_recommend
 from sessionflow.runtime import ship_package
-from sessionflow.sources.sinks import committed_versions, read_all
+from sessionflow.sources.sinks import append_once, committed_versions, read_all, upsert_once
 
 HISTORY_SCHEMA = ("event_id long, session long, type string, session_length long, history array<long>, "
                   "prev_event_id long")
@@ -76,13 +76,14 @@ def _session_state_fn(ttl_ms: int | None, idle_ms: int):
 
 
 def stream_session_state(event_log_stream: DataFrame, ttl_ms: int | None = SESSION_TTL_MS,
-                         idle: str = "48 hours", watermark: str = "10 minutes") -> DataFrame:
+                         idle: str = "48 hours", watermark: str = "48 hours") -> DataFrame:
     """Append each collected event to its session's live history and emit the new history.
 
     A gap of at least ``ttl_ms`` in client time clears the history (the same
     id starts empty). State is dropped once the insert-time watermark passes
     the session's last insert time plus ``idle``, which must exceed the
-    longest upload delay for streamed results to equal the batch form.
+    longest upload delay for streamed results to equal the batch form. Rows
+    delivered more than ``watermark`` behind the newest one are dropped.
     """
     ship_package(event_log_stream.sparkSession)
     idle_ms = int(pd.Timedelta(idle).total_seconds() * 1000)
@@ -96,43 +97,20 @@ def stream_session_state(event_log_stream: DataFrame, ttl_ms: int | None = SESSI
         GroupStateTimeout.EventTimeTimeout)
 
 
-def append_once(root: str):
-    """``foreachBatch`` sink writing each batch id once (the version name carries it)."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if any(v.endswith(f"-b{batch_id}") for v in committed_versions(spark, root)):
-            return
-        import time
-
-        batch.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/v={int(time.time() * 1000):015d}-b{batch_id}")
-
-    return sink
-
-
-def recommend_batch(model: CovisitModel, popular: DataFrame, sequence_fn, k: int = 20,
-                    types=(CARTS, ORDERS)):
-    """Score one micro-batch of live histories: lists after each event, and hit checks.
+def hit_checks(histories: DataFrame, served: DataFrame, types=(CARTS, ORDERS)) -> DataFrame:
+    """Whether a cart or order item was in the lists served after its session's previous event.
 
-    Cart and order events with a previous event in their history are also
-    scored on the history before them (what was served after the previous
-    event); their hit is whether the item is in those lists. The two scorings
-    run on disjoint inputs, one per sink write, so no list is computed twice.
+    ``served`` is the prediction log; its lists are looked up by the previous event's id.
     """
-    def run(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        current = batch.select("event_id", "session", F.col("history").alias("items"))
-        checked = batch.filter(F.col("prev_event_id").isNotNull() & F.col("type").isin(list(types)))
-        previous = checked.select("event_id", "session",
-                                  F.slice("history", 1, F.size("history") - 1).alias("items"),
-                                  F.try_element_at("history", F.lit(-1)).alias("aid"))
-        keys = ["event_id", "session"]
-        preds = hybrid_recommend(current, model, popular, sequence_fn, keys=keys, k=k)
-        prev_lists = hybrid_recommend(previous.drop("aid"), model, popular, sequence_fn, keys=keys, k=k).join(
-            previous.select("event_id", "aid"), "event_id")
-        hit = F.array_contains(F.concat("predicted_clicks", "predicted_carts", "predicted_orders"), F.col("aid"))
-        hits = prev_lists.select("event_id", "session", "aid", hit.alias("is_hit"))
-        return preds, hits
-
-    return run
+    checked = histories.filter(F.col("prev_event_id").isNotNull() & F.col("type").isin(list(types))).select(
+        "event_id", "session", "prev_event_id", F.try_element_at("history", F.lit(-1)).alias("aid"))
+    lists = served.select(F.col("event_id").alias("prev_event_id"),
+                          F.concat("predicted_clicks", "predicted_carts", "predicted_orders").alias("lists"))
+    oldest = checked.agg(F.min("prev_event_id")).first()[0]  # lets the scan skip older parts of the log
+    if oldest is not None:
+        lists = lists.filter(F.col("prev_event_id") >= oldest)
+    return checked.join(lists, "prev_event_id").select(
+        "event_id", "session", "aid", F.array_contains("lists", F.col("aid")).alias("is_hit"))
 
 
 def stream_recommend(event_log_stream: DataFrame, model: CovisitModel, popular: DataFrame, sequence_fn,
@@ -140,7 +118,6 @@ def stream_recommend(event_log_stream: DataFrame, model: CovisitModel, popular:
                      trigger: dict | None = None):
     """Serve every streamed event: live state, routed recommendation, prediction and hit logs."""
     histories = stream_session_state(event_log_stream, ttl_ms)
-    scorer = recommend_batch(model, popular, sequence_fn, k)
     staged_sink = append_once(f"{root}/live_histories")
     pred_sink = append_once(f"{root}/prediction_log")
     hit_sink = append_once(f"{root}/online_hits")
@@ -152,103 +129,39 @@ def stream_recommend(event_log_stream: DataFrame, model: CovisitModel, popular:
         spark = batch.sparkSession
         version = [v for v in committed_versions(spark, f"{root}/live_histories") if v.endswith(f"-b{batch_id}")]
         stored = spark.read.parquet(f"{root}/live_histories/{version[-1]}")
-        preds, hits = scorer(stored)
+        preds = hybrid_recommend(stored.select("event_id", "session", F.col("history").alias("items")),
+                                 model, popular, sequence_fn, keys=["event_id", "session"], k=k)
         pred_sink(preds.withColumn("created_at", F.current_timestamp()), batch_id)
+        hits = hit_checks(stored, read_all(spark, f"{root}/prediction_log"))
         hit_sink(hits.withColumn("created_at", F.current_timestamp()), batch_id)
 
     return (histories.writeStream.queryName("stream_recommend").trigger(**(trigger or {"availableNow": True}))
             .option("checkpointLocation", checkpoint).foreachBatch(sink).start())
 
 
-def latest_per_key(log: DataFrame, key: str, order: str = "batch_id") -> DataFrame:
-    """Read view of an upsert log: the row with the largest ``order`` for each key."""
-    cols = [c for c in log.columns if c not in (key,)]
-    best = log.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order)).alias("r"))
-    return best.select(key, "r.*").drop(order)
-
-
-def read_log(spark: SparkSession, root: str) -> DataFrame | None:
-    return read_all(spark, root)
-
-
-def _evaluate_fn():
-    def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        preds, pending = ([], []) if not state.exists else (json.loads(state.get[0]), json.loads(state.get[1]))
-        for pdf in pdfs:
-            for r in pdf.itertuples(index=False):
-                if r.kind == 1:
-                    lists = [] if r.lists is None else [int(x) for x in r.lists]
-                    preds.append([int(r.created_us), int(r.log_id), lists])
-                else:
-                    pending.append([int(r.created_us), int(r.event_id), int(r.aid), str(r.event_type)])
-        wm = state.getCurrentWatermarkMs() * 1000
-        preds.sort()
-        out = []
-        keep_events = []
-        for ev in pending:
-            best = None
-            for p in preds:
-                if p[0] < ev[0]:
-                    best = p
-                else:
-                    break
-            if best is not None:
-                out.append((ev[1], int(key[0]), ev[2], ev[3], best[1], ev[2] in best[2], (ev[0] - best[0]) / 1e6))
-            if ev[0] >= wm:
-                keep_events.append(ev)
-        below = [p for p in preds if p[0] < wm]
-        preds = (below[-1:] if below else []) + [p for p in preds if p[0] >= wm]
-        if not keep_events and not preds:
-            state.remove()
-        else:
-            # The latest prediction of a session is kept while no newer one
-            # arrives: a much later event of the session still matches it.
-            state.update((json.dumps(preds), json.dumps(keep_events)))
-            if keep_events:
-                state.setTimeoutTimestamp(max(e[0] for e in keep_events) // 1000 + 1)
-        if out:
-            yield pd.DataFrame(out, columns=["event_id", "session_id", "aid", "event_type", "log_id", "hit",
-                                             "delay_sec"])
-
-    return step
-
-
-MATCH_SCHEMA = ("event_id long, session_id long, aid long, event_type string, log_id long, hit boolean, "
-                "delay_sec double")
-
-
 def stream_evaluate(event_stream: DataFrame, prediction_stream: DataFrame, root: str, checkpoint: str,
-                    watermark: str = "10 minutes", trigger: dict | None = None):
+                    trigger: dict | None = None):
     """Match every streamed event to its session's latest earlier prediction, over two streams.
 
-    Both logs are unioned and keyed by session, each under its own watermark.
-    Matches are emitted as soon as
-    they are known and re-emitted when a prediction arriving late (within the
-    watermark) changes them; the results log is read through
-    ``latest_per_key``, so its final content does not depend on delivery order.
+    Each micro-batch is added to the log of arrivals, then the sessions it
+    touches are matched again on all their rows. The matches, read through
+    ``latest_per_key`` by event, are therefore those of the batch form,
+    whatever order or batch the rows arrive in.
     """
-    ship_package(event_stream.sparkSession)
-    empty = F.array().cast("array<bigint>")
-    ev = event_stream.select(
-        "session_id", "created_at", F.lit(0).alias("kind"), F.unix_micros("created_at").alias("created_us"),
-        "event_id", "aid", "event_type", F.lit(None).cast("bigint").alias("log_id"),
-        F.lit(None).cast("array<bigint>").alias("lists"))
-    pr = prediction_stream.select(
-        "session_id", "created_at", F.lit(1).alias("kind"), F.unix_micros("created_at").alias("created_us"),
-        F.lit(None).cast("bigint").alias("event_id"), F.lit(None).cast("bigint").alias("aid"),
-        F.lit(None).cast("string").alias("event_type"), "log_id",
-        F.concat(F.coalesce("predicted_clicks", empty), F.coalesce("predicted_carts", empty),
-                 F.coalesce("predicted_orders", empty)).alias("lists"))
-    # One watermark per input: the global watermark is the minimum of the two,
-    # so the stream that lags behind holds back the matching of the other.
-    both = ev.withWatermark("created_at", watermark).unionByName(pr.withWatermark("created_at", watermark))
-    matched = both.groupBy("session_id").applyInPandasWithState(
-        _evaluate_fn(), MATCH_SCHEMA, "preds string, pending string", "update", GroupStateTimeout.EventTimeTimeout)
-    sink = append_once(f"{root}/matches")
-
-    def tagged(batch: DataFrame, batch_id: int) -> None:
-        sink(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-
-    return (matched.writeStream.queryName("stream_evaluate").outputMode("update")
+    events = event_stream.select("session_id", "created_at", "event_id", "aid", "event_type",
+                                 F.lit(True).alias("is_event"))
+    predictions = prediction_stream.select("session_id", "created_at", "log_id", "predicted_clicks",
+                                           "predicted_carts", "predicted_orders", F.lit(False).alias("is_event"))
+    arrive, store = append_once(f"{root}/arrivals"), upsert_once(f"{root}/matches")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        arrive(batch, batch_id)
+        version = [v for v in committed_versions(spark, f"{root}/arrivals") if v.endswith(f"-b{batch_id}")]
+        touched = spark.read.parquet(f"{root}/arrivals/{version[-1]}").select("session_id").distinct()
+        rows = read_all(spark, f"{root}/arrivals").join(touched, "session_id", "left_semi")
+        store(match_latest_prediction(rows.filter("is_event"), rows.filter("not is_event")), batch_id)
+
+    return (events.unionByName(predictions, allowMissingColumns=True).writeStream.queryName("stream_evaluate")
             .trigger(**(trigger or {"availableNow": True}))
-            .option("checkpointLocation", checkpoint).foreachBatch(tagged).start())
+            .option("checkpointLocation", checkpoint).foreachBatch(sink).start())

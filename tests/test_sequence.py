@@ -117,3 +117,16 @@ def test_streamed_catalogue_equals_cached(spark, sf001, model):
     streamed = [(r["rank"], r.aid) for r in sequence.sequence_top_k(h, path, weights, k=10, cache_bytes=0).collect()]
     assert sorted(cached) == sorted(streamed)
     assert os.path.exists(path)
+
+
+def test_catalogue_follows_its_files_and_takes_sparse_indices(tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    path = str(tmp_path / "items.parquet")
+    for value, cache_bytes in ((1.0, 1 << 20), (2.0, 1 << 20), (3.0, 0)):
+        pq.write_table(pa.table({"item_index": [10**12, 0, 5], "embedding": [[value] * 32, [0.0] * 32, [-value] * 32]}), path)
+        catalogue = sequence.Catalogue(path, cache_bytes)
+        found = catalogue.lookup(np.array([[0, 5, 7, 10**12]]))
+        assert found[0, :, 0].tolist() == [0.0, -value, 0.0, value]
+        assert sorted(i for items, _ in catalogue.blocks() for i in items) == [5, 10**12]

@@ -15,7 +15,7 @@ from sessionflow.operators.events import normalize_events
 from sessionflow.operators.recommend import live_histories
 from sessionflow.runtime import fresh_path
 from sessionflow.sources import messages
-from sessionflow.sources.sinks import read_all
+from sessionflow.sources.sinks import append_once, latest_per_key, read_all
 from sessionflow.streaming import state, traffic
 from sessionflow.tables import read_table
 
@@ -38,8 +38,9 @@ def topic(spark, sf001):
 
 
 def _monitor(spark, topic, folder, root):
+    progress = traffic.ProgressLog(spark, f"{root}/stream_metrics")
     queries = traffic.traffic_monitor(spark, _stream(spark, topic, folder), root, f"{root}/_checkpoints")
-    traffic.run_to_end(queries, f"{root}/stream_metrics", spark)
+    traffic.run_to_end(queries, progress)
 
 
 def test_window_table_within_bounds_and_restart(spark, topic):
@@ -68,10 +69,23 @@ def test_window_table_within_bounds_and_restart(spark, topic):
     _monitor(spark, topic, folder2, restarted)
     again = {r.window_start: tuple(r) for r in traffic.read_window_table(spark, restarted).collect()}
     assert again == {w: tuple(r) for w, r in table.items()}
-    bots_full = sorted(map(tuple, read_all(spark, f"{full}/anomaly_logs").collect()))
-    bots_again = sorted(map(tuple, read_all(spark, f"{restarted}/anomaly_logs").collect()))
+    bots_full = sorted(map(tuple, traffic.read_anomaly_log(spark, full).collect()))
+    bots_again = sorted(map(tuple, traffic.read_anomaly_log(spark, restarted).collect()))
     assert bots_full == bots_again
-    assert read_all(spark, f"{full}/stream_metrics").count() > 3
+    metrics = read_all(spark, f"{full}/stream_metrics")
+    assert metrics.count() == metrics.select("query_name", "batch_id").distinct().count() >= 3 * 6
+
+
+def test_burst_in_the_last_minute_is_reported(spark, topic):
+    # Made-up messages: 60 events of one session within the stream's final minute.
+    base = 1_775_520_000_000
+    rows = [(0, i, "7", f'{{"session_id": 7, "aid": {i}, "type": "clicks", "ts": {base + i * 100}}}') for i in range(60)]
+    burst = spark.createDataFrame(rows, "msg_partition int, msg_offset long, msg_key string, msg_value string").withColumn(
+        "broker_ts", F.timestamp_millis(F.lit(base + 10_000)))
+    folder, root = fresh_path(spark, "topic"), fresh_path(spark, "monitor")
+    stage(burst.select(*topic.columns), "msg_offset", folder, 2)
+    _monitor(spark, topic, folder, root)
+    assert [(r.session_id, r.event_count_per_min) for r in traffic.read_anomaly_log(spark, root).collect()] == [(7, 60)]
 
 
 def test_bot_threshold_and_minute_boundary(spark):
@@ -91,7 +105,7 @@ def test_session_state_stream_equals_batch(spark, sf001):
     stage(log, "event_id", folder, 4)
     root = fresh_path(spark, "state")
     q = (state.stream_session_state(_stream(spark, log, folder)).writeStream.trigger(availableNow=True)
-         .option("checkpointLocation", f"{root}/_cp").foreachBatch(state.append_once(f"{root}/out")).start())
+         .option("checkpointLocation", f"{root}/_cp").foreachBatch(append_once(f"{root}/out")).start())
     q.awaitTermination()
     streamed = {r.event_id: (r.session_length, tuple(r.history), r.prev_event_id)
                 for r in read_all(spark, f"{root}/out").collect()}
@@ -100,16 +114,18 @@ def test_session_state_stream_equals_batch(spark, sf001):
     assert streamed == batch
 
 
-def test_two_stream_evaluation_equals_batch(spark, sf001):
+def test_two_stream_evaluation_equals_batch_in_any_order(spark, sf001):
     log = read_table(spark, sf001, "event_log")
     preds = read_table(spark, sf001, "prediction_events")
     ev_folder, pr_folder = fresh_path(spark, "ev"), fresh_path(spark, "pr")
-    stage(log, "created_at", ev_folder, 3)
-    stage(preds, "created_at", pr_folder, 5)
     root = fresh_path(spark, "eval")
-    q = state.stream_evaluate(_stream(spark, log, ev_folder), _stream(spark, preds, pr_folder), root, f"{root}/_cp")
-    q.awaitTermination()
-    streamed = state.latest_per_key(read_all(spark, f"{root}/matches"), "event_id")
+    newest_first = F.col("created_at").desc()
+    for start, stop in ((0, 2), (2, 4)):  # the second run restarts from the checkpoint
+        stage(log, newest_first, ev_folder, 4, start, stop)
+        stage(preds, newest_first, pr_folder, 4, start, stop)
+        state.stream_evaluate(_stream(spark, log, ev_folder), _stream(spark, preds, pr_folder), root,
+                              f"{root}/_cp").awaitTermination()
+    streamed = latest_per_key(read_all(spark, f"{root}/matches"), "event_id")
     got = {r.event_id: (r.log_id, r.hit, round(r.delay_sec, 6)) for r in streamed.collect()}
     want = {r.event_id: (r.log_id, r.hit, round(r.delay_sec, 6))
             for r in evaluation.match_latest_prediction(log, preds).collect()}
