@@ -84,8 +84,7 @@ FROM m WHERE rn = 1"""
 def online_hits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Online hit rows, appended to the hit log."""
     hits = evaluation.online_hits(table(spark, data_dir, "event_log"), table(spark, data_dir, "prediction_events"))
-    root = table_root(spark, "online_hits", out_dir) if out_dir else fresh_path(spark, "online_hits")
-    return append_table(hits, root)
+    return append_table(hits, table_root(spark, "online_hits", out_dir))
 
 
 def _online_hits_sql(carry: str = "") -> str:
@@ -237,7 +236,7 @@ def prediction_log(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """The lists after every collected event, appended to the prediction log with an insert time."""
     root = out_dir or fresh_path(spark, "replay")
     _, preds = _replay(spark, data_dir, root)
-    logged = append_table(preds.withColumn("created_at", F.current_timestamp()), f"{root}/prediction_log")
+    logged = append_table(preds.withColumn("created_at", F.current_timestamp()), table_root(spark, "prediction_log", out_dir))
     return logged.drop("created_at")
 
 
@@ -245,9 +244,9 @@ def replay_serving_log(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Replay the serving endpoint: collected log, prediction log and online hit log, joined per event."""
     root = out_dir or fresh_path(spark, "replay")
     events, preds = _replay(spark, data_dir, root)
-    append_table(events.withColumn("created_at", F.current_timestamp()), f"{root}/collected_events")
-    logged = append_table(preds.withColumn("created_at", F.current_timestamp()), f"{root}/prediction_log")
-    hits = append_table(recommend.replay_hits(events, logged), f"{root}/online_hits")
+    append_table(events.withColumn("created_at", F.current_timestamp()), table_root(spark, "collected_events", out_dir))
+    logged = append_table(preds.withColumn("created_at", F.current_timestamp()), table_root(spark, "prediction_log", out_dir))
+    hits = append_table(recommend.replay_hits(events, logged), table_root(spark, "replayed_hits", out_dir))
     return logged.drop("created_at").join(hits, "event_id", "left").select(
         "event_id", "session", "session_length", "model_used",
         "predicted_clicks", "predicted_carts", "predicted_orders", "is_hit")

@@ -21,10 +21,8 @@ EVENT_TYPE = T.StructType([
     T.StructField("ts", T.LongType()),
     T.StructField("type", T.StringType()),
 ])
-SESSION_SCHEMA = T.StructType([
-    T.StructField("session", T.LongType()),
-    T.StructField("events", T.ArrayType(EVENT_TYPE)),
-])
+#: ``type`` stays a variant while parsing, since a string field would take numbers as text.
+SESSION_SCHEMA = "session bigint, events array<struct<aid bigint, ts bigint, type variant>>"
 PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNumericLeadingZeros": "false"}
 
 
@@ -46,7 +44,10 @@ def read_sessions_jsonl(lines: DataFrame) -> DataFrame:
     parsed = lines.filter(~is_blank("line")).select(
         "line_id", F.when(one_json_value(F.col("line")).isNotNull(), session).alias("j")
     )
-    return parsed.select("line_id", F.col("j.session").alias("session"), F.col("j.events").alias("events"))
+    text = lambda v: F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+    events = F.transform("j.events", lambda e: F.when(e.isNotNull(), F.struct(
+        e["aid"].alias("aid"), e["ts"].alias("ts"), text(e["type"]).alias("type"))))
+    return parsed.select("line_id", F.col("j.session").alias("session"), events.cast(T.ArrayType(EVENT_TYPE)).alias("events"))
 
 
 def jsonl_to_parquet(parsed: DataFrame, root: str, compression: str = "zstd") -> DataFrame:

@@ -120,7 +120,7 @@ def test_text_after_a_json_object_is_rejected_everywhere(spark):
     good = '{"session":1,"events":[{"aid":2,"ts":3,"type":"clicks"}]}'
     lines = spark.createDataFrame([(0, good), (1, good + " xyz"), (2, good + good), (3, f"  {good}\r")],
                                   "line_id long, line string")
-    parsed = {r.line_id: r.session for r in sessions.read_sessions_jsonl(lines).collect()}
+    parsed = {r.line_id: r.session for r in src.read_sessions_jsonl(lines).collect()}
     assert parsed == {0: 1, 1: None, 2: None, 3: 1}
     assert {r.line_id for r in sessions.validate_session_lines(lines).collect()} == {1, 2}
 
@@ -133,3 +133,23 @@ def test_text_after_a_json_object_is_rejected_everywhere(spark):
     times = {r.msg_offset: r.event_time is not None for r in accepted.collect()}
     assert times == {0: True, 2: False}
     assert [r.msg_offset for r in rejected.collect()] == [1]
+
+
+def test_event_types_that_are_not_strings_are_null(spark):
+    # Made-up export lines.
+    lines = spark.createDataFrame([
+        (1, '{"session":1,"events":[{"aid":1,"ts":2,"type":5},{"aid":3,"ts":4,"type":"carts"},null,{"aid":6}]}'),
+        (2, '{"session":2,"events":null}')], "line_id long, line string")
+    rows = {r.session: r.events for r in src.read_sessions_jsonl(lines).collect()}
+    assert [e and tuple(e) for e in rows[1]] == [(1, 2, None), (3, 4, "carts"), None, (6, None, None)]
+    assert rows[2] is None
+
+
+def test_hit_log_grows_with_every_run(spark, sf001):
+    from sessionflow.plans import serving
+    from sessionflow.sources.sinks import table_root
+
+    first = serving.online_hits(spark, sf001).count()
+    before = read_all(spark, table_root(spark, "online_hits")).count()
+    assert serving.online_hits(spark, sf001).count() == first > 0
+    assert read_all(spark, table_root(spark, "online_hits")).count() == before + first
