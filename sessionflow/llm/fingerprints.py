@@ -108,7 +108,7 @@ def near_copies(documents: DataFrame) -> DataFrame:
     """Rows (key, near_copy_of) for texts of (id, text) with an earlier, similar one that shares a band."""
     classes = text_classes(documents, buckets_of("text"))
     members = band_members(classes, F.col("sketch"))
-    links = verified(stored(head_pairs(members, bucket_heads(members)), "pairs"), documents, classes)
+    links, _ = verified(stored(head_pairs(members, bucket_heads(members)), "pairs"), documents, classes)
     found = links.groupBy("b").agg(F.min("a").alias("near_copy_of"))
     return sent_if_small(stored(found.join(classes.select(F.col("node").alias("b"), "key"), "b")
                                 .select("key", "near_copy_of"), "copies"))

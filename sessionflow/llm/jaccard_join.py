@@ -8,7 +8,8 @@ verified exactly on their word sets.
 A bucket of n candidates costs n comparisons with its smallest member, not n
 squared. What that leaves open is settled in a second step: members of a bucket
 that are still in different groups are compared with each other, in blocks of
-bounded size.
+bounded size. Similar texts are then all in one group, whose members are
+compared with each other in such blocks to count each text's links.
 """
 
 from __future__ import annotations
@@ -23,13 +24,15 @@ from pyspark.sql import functions as F
 
 from sessionflow.llm.columns import quoted, text_function
 from sessionflow.llm.near_texts import (
-    BANDS, SIMILAR, VALUES, band_members, bands, bucket_heads, head_pairs, packed_shingles_of, sent_if_small,
-    signature_of, stored, text_classes, text_key, verified, word_sets,
+    BANDS, SIMILAR, STORED, VALUES, band_members, bands, bucket_heads, head_pairs, sent_if_small, signature_of, stored,
+    text_classes, text_key, verified, word_sets,
 )
 
 STEP = 20
 TOLERANCE = 1e-4
 BLOCK = 1024
+#: Word sets on one side of a block, in bytes, and distinct hashes that are compared at a time.
+BLOCK_BYTES, COLUMNS = 8_000_000, 4096
 
 
 def least_matches(similar: float = SIMILAR, tolerance: float = TOLERANCE) -> list[tuple[int, int]]:
@@ -60,7 +63,7 @@ def surviving(left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.ndarray)
 
 
 def _matrix(signatures: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(signatures), np.uint32).reshape(-1, VALUES)
+    return np.frombuffer(b"".join(signatures), STORED).reshape(-1, VALUES)
 
 
 def _likely(left: list[bytes], right: list[bytes]) -> pa.Array:
@@ -127,9 +130,59 @@ def _linked(blocks: list[list[dict]]) -> pa.Array:
     return pa.array(out, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
 
+def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many values each set on the left shares with each one on the right; a set and itself may count as 0."""
+    values, times = np.unique(np.concatenate(left if left is right else [*left, *right]), return_counts=True)
+    values, counts = values[times > 1], np.zeros((len(left), len(right)), np.float32)
+
+    def places(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        flat, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        at = np.minimum(np.searchsorted(values, flat), len(values) - 1)
+        known = values[at] == flat
+        return row[known], at[known]
+
+    def held(rows: int, row: np.ndarray, at: np.ndarray, begin: int) -> np.ndarray:
+        table, here = np.zeros((rows, min(COLUMNS, len(values) - begin)), np.float32), at // COLUMNS == begin // COLUMNS
+        table[row[here], at[here] - begin] = 1
+        return table
+
+    if len(values):
+        one = places(left)
+        other = one if left is right else places(right)
+        for begin in range(0, len(values), COLUMNS):
+            table = held(len(left), *one, begin)
+            counts += table @ (table if left is right else held(len(right), *other, begin)).T
+    return counts
+
+
+def _partners(blocks: list[list[dict]]) -> pa.Array:
+    """Per member of each block, how many members of the other side are similar, and the least of them.
+
+    A block with one side compares its members with each other.
+    """
+    out = []
+    for rows in blocks:
+        first = min(r["side"] for r in rows)
+        left, right = [r for r in rows if r["side"] == first], [r for r in rows if r["side"] != first]
+        sets = [np.frombuffer(r["set"], np.int32) for r in left]
+        others = [np.frombuffer(r["set"], np.int32) for r in right] if right else sets
+        common = common_counts(sets, others)
+        sizes = np.array([len(s) for s in sets])[:, None] + np.array([len(s) for s in others])
+        similar = common >= SIMILAR * (sizes - common)
+        if not right:
+            np.fill_diagonal(similar, False)
+        for members, partners, found in ((left, right or left, similar), (right, left, similar.T)):
+            nodes = np.array([r["node"] for r in partners], np.int64)
+            out_rows = [{"node": r["node"], "n_links": int(its.sum()), "least": int(nodes[its].min())}
+                        for r, its in zip(members, found) if its.any()]
+            out.append(out_rows) if members is left else out[-1].extend(out_rows)
+    return pa.array(out, pa.list_(pa.struct([("node", pa.int64()), ("n_links", pa.int64()), ("least", pa.int64())])))
+
+
 likely_of = text_function(_likely, "boolean")
 compared_of = text_function(_compared, "array<struct<node bigint, open boolean, group_id bigint>>", rows=1)
 linked_of = text_function(_linked, "array<struct<a bigint, b bigint>>", rows=1)
+partners_of = text_function(_partners, "array<struct<node bigint, n_links bigint, least bigint>>", rows=1)
 
 
 def likely_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -165,12 +218,13 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def across_groups(members: DataFrame, heads: DataFrame, documents: DataFrame, classes: DataFrame,
-                  groups: DataFrame) -> DataFrame:
-    """Verified links (a, b) between texts of a bucket that are in different groups so far.
+                  groups: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Verified links (a, b) between texts of a bucket that are in different groups so far, and more word sets.
 
     Members outside their bucket's main group are open; they meet all members
     in blocks of about 1,024 by 1,024, so no task holds a whole bucket. A first
-    pass over signatures finds the members whose word sets the second one needs.
+    pass over signatures finds the members whose word sets the second one needs;
+    those that ``sets`` lacks are added to it.
     Pairs stay within their block: only links that join two groups leave it.
     """
     label = F.coalesce("group_id", "node")
@@ -193,20 +247,40 @@ def across_groups(members: DataFrame, heads: DataFrame, documents: DataFrame, cl
     likely = stored(block(as_open.unionByName(as_other).join(signatures, "node"), "signature")
                     .select("bucket", "i", "j", F.explode(compared_of("rows")).alias("row"))
                     .select("bucket", "i", "j", "row.*"), "compared")
-    sets = word_sets(likely.select("node").distinct(), documents, classes, packed_shingles_of)
-    return (block(likely.join(signatures, "node").join(sets, "node"), "signature", "set")
+    sets = sets.union(word_sets(likely.select("node").distinct().join(sets, "node", "left_anti"), documents, classes))
+    links = (block(likely.join(signatures, "node").join(sets, "node"), "signature", "set")
             .select(F.explode(linked_of("rows")).alias("link")).select("link.a", "link.b").distinct())
+    return links, sets
+
 
+def partners(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Rows (node, n_links, least): how many texts of its group each text is similar to, and the smallest of them.
 
-def _joined(documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Text classes, the groups that links connect, and the links, for (id, text)."""
+    A group is dealt into sides of about 1,024 texts, and each two sides meet in
+    a block, so no task holds a whole group. Only sums per text leave a block.
+    """
+    members = groups.join(sets, "node")
+    sides = members.groupBy("group_id").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK), F.ceil(F.sum(F.octet_length("set")) / BLOCK_BYTES)).alias("sides"))
+    dealt = (members.join(sent_if_small(stored(sides, "sides")), "group_id")
+             .withColumn("side", F.pmod(F.xxhash64("node"), "sides"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("sides") - 1))))
+    return (dealt.groupBy("group_id", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"))
+            .agg(F.collect_list(F.struct("node", "side", "set")).alias("rows"))
+            .select(F.explode(partners_of("rows")).alias("row")).groupBy("row.node")
+            .agg(F.sum("row.n_links").alias("n_links"), F.min("row.least").alias("least")))
+
+
+def joined(documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Text classes, the groups that links connect, and the word sets of all texts in groups, for (id, text)."""
     classes = text_classes(documents, signature_of("text")).withColumnRenamed("sketch", "signature")
     members = band_members(classes, bands(F.col("signature")))
     heads = bucket_heads(members)
     pairs = stored(likely_pairs(head_pairs(members, heads), classes), "pairs")
-    links = stored(verified(pairs, documents, classes), "links")
-    links = links.union(stored(across_groups(members, heads, documents, classes, connected(links)), "links")).distinct()
-    return classes, connected(links), links
+    links, sets = verified(pairs, documents, classes)
+    links = stored(links, "links")
+    more, sets = across_groups(members, heads, documents, classes, connected(links), sets)
+    return classes, connected(links.union(stored(more, "links"))), sets
 
 
 def similar_texts(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -214,8 +288,8 @@ def similar_texts(documents: DataFrame, id: str = "doc_id", text: str = "text")
 
     ``class_id`` is the smallest id with exactly the same text. ``group_id`` is
     the smallest id that links connect it with; documents without a similar one
-    are their own group. ``n_links`` counts the links that hold the text in its
-    group: texts with a common link partner are not all linked to each other.
+    are their own group. ``n_links`` counts the other distinct texts of the group
+    that the text itself is similar to.
     Null texts count as empty and are copies of each other; texts of fewer than
     five words are compared as a whole. Repeated rows give repeated rows. Where
     an id repeats with another text, or is null, a negative number stands for
@@ -223,10 +297,8 @@ def similar_texts(documents: DataFrame, id: str = "doc_id", text: str = "text")
     """
     documents = documents.select(F.col(quoted(id)).cast("long").alias("id"),
                                  F.coalesce(F.col(quoted(text)), F.lit("")).alias("text"))
-    classes, groups, links = _joined(documents)
-    n_links = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(
-        F.count("*").alias("n_links"))
-    found = (classes.select("key", "node").join(groups, "node", "left").join(n_links, "node", "left")
+    classes, groups, sets = joined(documents)
+    found = (classes.select("key", "node").join(groups, "node", "left").join(partners(groups, sets), "node", "left")
              .select("key", F.col("node").alias("class_id"), F.coalesce("group_id", "node").alias("group_id"),
                      F.coalesce("n_links", F.lit(0)).alias("n_links")))
     return (documents.select(F.col("id").alias(id), text_key(F.col("text")).alias("key"))
@@ -242,7 +314,7 @@ def without_near_copies(documents: DataFrame, id: str = "doc_id", text: str = "t
     names = documents.columns
     plain = documents.select(F.col(quoted(id)).cast("long").alias("id"),
                              F.coalesce(F.col(quoted(text)), F.lit("")).alias("text"))
-    classes, groups, _ = _joined(plain)
+    classes, groups, _ = joined(plain)
     repeats = (plain.groupBy("id", text_key(F.col("text")).alias("key")).agg(F.count("*").alias("times"))
                .where("times > 1"))
     stays = (classes.join(groups, "node", "left").where("group_id is null or group_id = node")

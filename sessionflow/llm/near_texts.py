@@ -22,6 +22,8 @@ from sessionflow.runtime import fresh_path
 
 BANDS, ROWS = 24, 5
 VALUES = BANDS * ROWS
+#: Stored signatures keep the low half of each value; unequal values agree in it once in 65,536.
+STORED = np.uint16
 WORDS = 5
 SIMILAR = 0.8
 #: Key lists up to this many bytes are sent to all tasks; larger ones are joined by a shuffle.
@@ -42,7 +44,7 @@ def signature(hashes: np.ndarray) -> np.ndarray:
 
 
 def _signatures(texts: list[str]) -> pa.Array:
-    return pa.array([signature(shingles(text, WORDS)).tobytes() for text in texts], pa.binary())
+    return pa.array([signature(shingles(text, WORDS)).astype(STORED).tobytes() for text in texts], pa.binary())
 
 
 def _set(text: str) -> np.ndarray:
@@ -50,11 +52,15 @@ def _set(text: str) -> np.ndarray:
 
 
 def _sets(texts: list[str]) -> pa.Array:
-    return pa.array([_set(text) for text in texts], pa.list_(pa.int32()))
+    return pa.array([_set(text).tobytes() for text in texts], pa.binary())
 
 
-def _packed_sets(texts: list[str]) -> pa.Array:
-    return pa.array([_set(text).tobytes() for text in texts], pa.binary())
+def _similar(left: list[bytes], right: list[bytes]) -> pa.Array:
+    found = []
+    for a, b in zip(left, right):
+        common = len(np.intersect1d(np.frombuffer(a, np.int32), np.frombuffer(b, np.int32), assume_unique=True))
+        found.append(common >= SIMILAR * ((len(a) + len(b)) // 4 - common))
+    return pa.array(found, pa.bool_())
 
 
 def _buckets(texts: list[str]) -> pa.Array:
@@ -69,8 +75,8 @@ def _buckets(texts: list[str]) -> pa.Array:
 
 signature_of = text_function(_signatures, "binary")
 buckets_of = text_function(_buckets, "array<bigint>")
-shingles_of = text_function(_sets, "array<int>")
-packed_shingles_of = text_function(_packed_sets, "binary")
+set_of = text_function(_sets, "binary")
+similar_sets = text_function(_similar, "boolean")
 
 
 def text_key(text: Column) -> Column:
@@ -91,7 +97,7 @@ def sent_if_small(keys: DataFrame, row_bytes: int = 64) -> DataFrame:
 
 def bands(signature: Column) -> Column:
     """The numbers of the 24 buckets that a stored signature falls into."""
-    size = ROWS * 4
+    size = ROWS * np.dtype(STORED).itemsize
     return F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(
         b, F.substring(signature, b * size + 1, F.lit(size))))
 
@@ -130,20 +136,18 @@ def head_pairs(members: DataFrame, heads: DataFrame) -> DataFrame:
             .select(F.col("head").alias("a"), F.col("node").alias("b")).distinct())
 
 
-def word_sets(nodes: DataFrame, documents: DataFrame, classes: DataFrame, make: Callable[..., Column]) -> DataFrame:
-    """Stored rows (node, set) for distinct ``nodes``; ``make`` turns a text into its word set."""
+def word_sets(nodes: DataFrame, documents: DataFrame, classes: DataFrame) -> DataFrame:
+    """Stored rows (node, set) for distinct ``nodes``: the hashes of each text's word runs as packed 32-bit numbers."""
     wanted = sent_if_small(stored(nodes.join(classes.select("node", "key", "first_id"), "node"), "compared"))
     same = F.col("id").eqNullSafe(F.col("first_id")) & (F.col("text_key") == F.col("key"))
     return stored(documents.withColumn("text_key", text_key(F.col("text"))).join(wanted, same)
-                  .select("node", make("text").alias("set")).groupBy("node").agg(F.first("set").alias("set")),
+                  .select("node", set_of("text").alias("set")).groupBy("node").agg(F.first("set").alias("set")),
                   "word-sets")
 
 
-def verified(pairs: DataFrame, documents: DataFrame, classes: DataFrame, similar: float = SIMILAR) -> DataFrame:
-    """The pairs (a, b) of nodes whose word sets have a Jaccard similarity of ``similar`` or more."""
-    sets = word_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), documents, classes, shingles_of)
+def verified(pairs: DataFrame, documents: DataFrame, classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pairs (a, b) of nodes whose word sets are similar, and the word sets of all nodes in ``pairs``."""
+    sets = word_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), documents, classes)
     left = sets.select(F.col("node").alias("a"), F.col("set").alias("set_a"))
     right = sets.select(F.col("node").alias("b"), F.col("set").alias("set_b"))
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    either = F.size("set_a") + F.size("set_b") - common
-    return pairs.join(right, "b").join(left, "a").where(common >= F.lit(similar) * either).select("a", "b")
+    return pairs.join(right, "b").join(left, "a").where(similar_sets("set_a", "set_b")).select("a", "b"), sets
