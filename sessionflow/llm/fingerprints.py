@@ -3,9 +3,9 @@
 A fingerprint keeps one byte of each of the 120 least hashes in a signature.
 Two fingerprints agree in a byte if the least hashes agree, or else by chance
 once in 256; the likeness corrects for that and estimates the Jaccard similarity
-of the texts. Documents whose signatures share a band are joined in Spark and
-verified on their word sets, which tells for each document an earlier one that
-it nearly copies.
+of the texts. The n-gram Jaccard join groups similar documents and compares the
+members of each group, which tells for each document the earliest one that it
+nearly copies.
 """
 
 from __future__ import annotations
@@ -19,10 +19,8 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from sessionflow.llm.columns import quoted, struct_array, text_function
-from sessionflow.llm.near_texts import (
-    WORDS, band_members, bucket_heads, buckets_of, head_pairs, sent_if_small, signature, stored, text_classes, text_key,
-    verified,
-)
+from sessionflow.llm.jaccard_join import joined, partners
+from sessionflow.llm.near_texts import sent_if_small, signature, stored, text_key
 from sessionflow.llm.words import shingles
 
 #: Texts of fewer words are compared by runs of characters, which survive small edits.
@@ -36,7 +34,7 @@ def text_signature(text: str) -> np.ndarray:
         text = " ".join("".join(f"{ord(c):x}" for c in text[i:i + CHARACTERS])
                         for i in range(max(1, len(text) - CHARACTERS + 1))) if text else ""
         return signature(shingles(text, 1))
-    return signature(shingles(text, WORDS))
+    return signature(shingles(text))
 
 
 def fingerprint(text: str) -> bytes:
@@ -105,13 +103,11 @@ def with_next(documents: DataFrame) -> DataFrame:
 
 
 def near_copies(documents: DataFrame) -> DataFrame:
-    """Rows (key, near_copy_of) for texts of (id, text) with an earlier, similar one that shares a band."""
-    classes = text_classes(documents, buckets_of("text"))
-    members = band_members(classes, F.col("sketch"))
-    links, _ = verified(stored(head_pairs(members, bucket_heads(members)), "pairs"), documents, classes)
-    found = links.groupBy("b").agg(F.min("a").alias("near_copy_of"))
-    return sent_if_small(stored(found.join(classes.select(F.col("node").alias("b"), "key"), "b")
-                                .select("key", "near_copy_of"), "copies"))
+    """Rows (key, near_copy_of) for texts of (id, text) with an earlier, similar one in their group."""
+    classes, groups, sets = joined(documents)
+    found = partners(groups, sets).where("least < node").select("node", F.col("least").alias("near_copy_of"))
+    return sent_if_small(stored(found.join(classes.select("node", "key"), "node").select("key", "near_copy_of"),
+                                "copies"))
 
 
 def fingerprint_report(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -119,7 +115,7 @@ def fingerprint_report(documents: DataFrame, id: str = "doc_id", text: str = "te
 
     The edited text ends in the beginning of the next document's, by ascending
     id; ``near_next`` compares with that document. ``near_copy_of`` is the
-    smallest id known to have a similar but different text, or null. Null
+    smallest earlier id with a similar but different text, or null. Null
     texts count as empty. Rows with the same id follow each other by text.
     """
     plain = documents.select(F.col(quoted(id)).cast("long").alias("id"),
