@@ -1,6 +1,7 @@
 """Document fingerprints by MinHash, for whole texts and for edited versions of them.
 
-A fingerprint keeps one byte of each of the 120 least hashes in a signature.
+A fingerprint sorts the hashes of a text's character runs into 120 ranges and
+keeps one byte of the least hash in each.
 Two fingerprints agree in a byte if the least hashes agree, or else by chance
 once in 256; the likeness corrects for that and estimates the Jaccard similarity
 of the texts. The n-gram Jaccard join groups similar documents and compares the
@@ -20,25 +21,36 @@ from pyspark.sql import functions as F
 
 from sessionflow.llm.columns import quoted, struct_array, text_function
 from sessionflow.llm.jaccard_join import joined, partners
-from sessionflow.llm.near_texts import sent_if_small, signature, stored, text_key
-from sessionflow.llm.words import shingles
+from sessionflow.llm.near_texts import VALUES, sent_if_small, stored, text_key
+from sessionflow.llm.words import mixed, run_hashes
 
-#: Texts of fewer words are compared by runs of characters, which survive small edits.
-FEW_WORDS = 20
-CHARACTERS = 5
+#: Texts of every length are compared by runs of so many characters, so that an edit never changes the kind of run.
+CHARACTERS = 9
+#: For each byte, the order in which it looks for another one's hash if no hash falls to it.
+_DETOURS = np.random.default_rng(7).permuted(np.tile(np.arange(VALUES), (VALUES, 1)), axis=1)
+_EDGES = np.array([(k << 64) // VALUES for k in range(VALUES + 1)][:-1], np.uint64)
 
 
-def text_signature(text: str) -> np.ndarray:
-    """Signature of the runs of five words, or of five characters in a short text."""
-    if len(text.split(None, FEW_WORDS)) < FEW_WORDS:
-        text = " ".join("".join(f"{ord(c):x}" for c in text[i:i + CHARACTERS])
-                        for i in range(max(1, len(text) - CHARACTERS + 1))) if text else ""
-        return signature(shingles(text, 1))
-    return signature(shingles(text))
+def character_runs(text: str) -> np.ndarray:
+    """Hashes of all runs of nine characters, in ascending order; a shorter text is one run."""
+    codes = mixed(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + np.uint64(1))
+    sums = codes
+    for _, sums in run_hashes(codes, CHARACTERS):
+        pass
+    return np.sort(mixed(sums[:1] if len(codes) < CHARACTERS else sums))
 
 
 def fingerprint(text: str) -> bytes:
-    return text_signature(text).astype(np.uint8).tobytes()
+    """One byte of the least hash in each of 120 equal ranges; an empty range takes over another one's."""
+    hashes = character_runs(text)
+    if not len(hashes):
+        return b"\xff" * VALUES
+    first = np.searchsorted(hashes, _EDGES)
+    filled = np.diff(first, append=len(hashes)) > 0
+    if not filled.all():
+        source = _DETOURS[np.arange(VALUES), filled[_DETOURS].argmax(axis=1)]
+        first = np.where(filled, first, first[source])
+    return mixed(hashes[first]).astype(np.uint8).tobytes()
 
 
 def likeness(left: bytes, right: bytes) -> float:
