@@ -35,6 +35,8 @@ NAMED = frozenset("""ad ads advert advertisement adverts alert banner breadcrumb
     contentinfo consent cookie cookies disqus footer form header login masthead menu modal nav navbar navigation
     newsletter notice notices overlay pagination popup promo promotion related reply replies respond search share sharing
     sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+#: Those that mark readers' comments, each of which may be an article of its own.
+COMMENTS = frozenset("comment comments disqus replies reply respond".split())
 MAIN_NAMES = frozenset("article articlebody main".split())
 #: An opening tag on the left ends the open element of a kind on the right, within the nearest element last named.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -45,7 +47,7 @@ SAME, VARIES, LEAST_PAGES = 0.9, 0.5, 5
 
 
 class Node:
-    __slots__ = ("tag", "label", "parts", "dropped", "main", "depth")
+    __slots__ = ("tag", "label", "parts", "dropped", "named", "comments", "holds_main", "main", "depth")
 
     def __init__(self, tag: str, names: list[str], parent: Node | None):
         self.tag, self.parts = tag, []
@@ -53,8 +55,8 @@ class Node:
         within_main = parent is not None and parent.main
         self.main = within_main or tag in ("article", "main") or not MAIN_NAMES.isdisjoint(names)
         heading = within_main and tag == "header"
-        self.dropped = (parent is not None and parent.dropped) or tag in DROPPED and not heading or (
-            tag not in ("html", "body") and not NAMED.isdisjoint(names))
+        self.dropped = (parent is not None and parent.dropped) or tag in DROPPED and not heading
+        self.named, self.comments, self.holds_main = not NAMED.isdisjoint(names), not COMMENTS.isdisjoint(names), False
         self.depth = parent.depth + 1 if parent else 0
 
 
@@ -65,6 +67,7 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("html", [], None)
         self.open = [self.root]
+        self.has_main = False
         self.feed(html)
         self.close()
 
@@ -84,9 +87,20 @@ class PageTree(HTMLParser):
                            .lower()) if attrs else []
         node = Node(tag, names, self.open[-1])
         self.open[-1].parts.append(node)
+        if tag in ("article", "main") or any(k == "role" and v == "main" for k, v in attrs):
+            self._keep_main(node)
         if tag != "hr":
             self.open.append(node)
 
+    def _keep_main(self, node: Node) -> None:
+        """Mark a main part and all around it, whose names then drop none of it; comments on it are no main parts."""
+        if node.dropped or self.has_main and node.comments and any(outer.comments and outer.tag not in ("article", "main")
+                                                                   for outer in self.open):
+            return
+        self.has_main = True
+        for kept in (*self.open, node):
+            kept.holds_main = True
+
     def _end(self, tags: set[str], within: frozenset[str] | set[str]) -> None:
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at].tag in tags:
@@ -124,6 +138,7 @@ def folded(root: Node) -> tuple[tuple, list[tuple[int, str, bool]]]:
             text = []
             if part is not None:
                 begun = len(blocks)
+                part.dropped = part.dropped or node.dropped or part.named and not part.holds_main
                 tree, end = visit(part, following)
                 if children and children[-1] == tree:
                     back = following - previous
