@@ -4,7 +4,8 @@ Logistic regression over hashed runs of one to three words tells licence
 families apart. It learns from the notices below, with words left out or added,
 and from ordinary paragraphs of the corpus as the unknown class; a temperature
 set on unseen examples calibrates its probabilities. A predicted family counts
-only if the paragraph also shares most of a template's word runs.
+only if the paragraph also shares most of a template's word runs. Each line is
+judged as a paragraph, and so are consecutive lines over which a notice is wrapped.
 """
 
 from __future__ import annotations
@@ -118,18 +119,39 @@ class LicenseModel:
                 for k in range(len(FAMILIES)):
                     sums[:, k] += np.bincount(paragraph, values[:, k], len(begins))
         chances = softmax(self.logits(sums, counts))
-        found = []
+        notices = []
         for k in np.flatnonzero((chances.argmax(axis=1) > 0) & (chances[:, 1:].max(axis=1) >= SURE)).tolist():
             last = begins[k + 1] - 1 if k + 1 < len(begins) else len(starts) - 1
-            span = int(starts[begins[k]]), int(ends[last])
             family = FAMILIES[int(chances[k].argmax())]
-            if template_share(data[span[0]:span[1]].decode("utf-8", "surrogatepass"), family) >= SHARED:
-                begin = len(data[:span[0]].decode("utf-8", "surrogatepass"))
-                found.append({"family": family, "start": begin, "end": begin + len(
-                    data[span[0]:span[1]].decode("utf-8", "surrogatepass")), "chance": float(chances[k].max())})
+            paragraph = data[starts[begins[k]]:ends[last]].decode("utf-8", "surrogatepass")
+            if template_share(paragraph, family) >= SHARED:
+                notices.append((int(begins[k]), int(last), family, float(chances[k].max())))
+        for first, last, family in wrapped_notices(runs, line):
+            inside = np.concatenate([_buckets(hashes[first:last + 2 - n]) for n, hashes in enumerate(runs, 1)])
+            chance = softmax(self.logits(self.weights[inside].sum(axis=0)[None], np.array([len(inside)])))[0]
+            if FAMILIES[int(chance.argmax())] == family and chance.max() >= SURE:
+                notices.append((first, last, family, float(chance.max())))
+        found, done, offset = [], 0, 0
+        for first, last, family, chance in united(notices):
+            begin = offset + len(data[done:starts[first]].decode("utf-8", "surrogatepass"))
+            end = begin + len(data[starts[first]:ends[last]].decode("utf-8", "surrogatepass"))
+            found.append({"family": family, "start": begin, "end": end, "chance": chance})
+            done, offset = int(ends[last]), end
         return found
 
 
+def united(notices: list[tuple[int, int, str, float]]) -> list[tuple[int, int, str, float]]:
+    """Notices (first word, last word, family, chance) in order; of those that overlap, one with the likeliest family."""
+    out: list[tuple[int, int, str, float]] = []
+    for first, last, family, chance in sorted(notices):
+        if out and first <= out[-1][1]:
+            begin, end, other, best = out.pop()
+            first, last = begin, max(last, end)
+            family, chance = (family, chance) if chance > best else (other, best)
+        out.append((first, last, family, chance))
+    return out
+
+
 def softmax(logits: np.ndarray) -> np.ndarray:
     odds = np.exp(logits - logits.max(axis=1, keepdims=True))
     return odds / odds.sum(axis=1, keepdims=True)
@@ -142,6 +164,48 @@ def _runs(text: str) -> set[int]:
 _TEMPLATE_RUNS = {family: [_runs(text) for text in texts] for family, texts in TEMPLATES.items()}
 
 
+_KNOWN = np.array(sorted(set().union(*(runs for texts in _TEMPLATE_RUNS.values() for runs in texts))), np.uint64)
+
+
+def wrapped_notices(runs: list[np.ndarray], line: np.ndarray) -> list[tuple[int, int, str]]:
+    """Consecutive lines that together have most of a template's runs, as (first word, last word, family).
+
+    ``line`` is each word's line number; lines without words end a notice. Of
+    overlapping windows of lines, the one most like the template counts.
+    """
+    hits = []
+    for length, hashes in enumerate(runs[1:], 2):
+        at = np.flatnonzero(_KNOWN[np.minimum(np.searchsorted(_KNOWN, hashes), len(_KNOWN) - 1)] == hashes)
+        hits += zip(at.tolist(), (at + length - 1).tolist(), hashes[at].tolist())
+    hits.sort()
+    present, found = {value for *_, value in hits}, []
+    block = np.cumsum(np.diff(line, prepend=line[:1]) > 1) if hits else line
+    for family, templates in _TEMPLATE_RUNS.items():
+        for template in templates:
+            if len(present & template) < SHARED * len(template):
+                continue
+            own, windows = [hit for hit in hits if hit[2] in template], []
+            for k, (first, *_) in enumerate(own):
+                if k and line[own[k - 1][0]] == line[first]:
+                    continue
+                seen = set()
+                for n in range(k, len(own)):
+                    _, last, value = own[n]
+                    if block[last] != block[first] or last - first > len(template) + RUN:
+                        break
+                    seen.add(value)
+                    if len(seen) >= SHARED * len(template):
+                        windows.append((2 * len(seen) / (len(template) + 2 * (last - first) + 1), first, last))
+            taken: list[tuple[int, int]] = []
+            for _, first, last in sorted(windows, key=lambda w: (-w[0], w[1])):
+                begin, end = np.searchsorted(line, line[first]), np.searchsorted(line, line[last], "right") - 1
+                if all(end < a or b < begin for a, b in taken):
+                    taken.append((int(begin), int(end)))
+                    if line[first] != line[last]:
+                        found.append((int(begin), int(end), family))
+    return found
+
+
 def template_share(paragraph: str, family: str) -> float:
     """The largest share of a template's runs of two and three words that the paragraph has."""
     runs = _runs(paragraph)
@@ -208,7 +272,7 @@ def ordinary_paragraphs(documents: DataFrame, text: str = "text") -> list[str]:
 def license_report(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: its id, ``n_licenses``, ``families`` and ``licenses``.
 
-    ``licenses`` lists the paragraphs that are licence notices as (family,
+    ``licenses`` lists the lines, or groups of lines, that are licence notices as (family,
     start, end, chance), with offsets in code points of the whole text;
     ``families`` are their distinct families in order. Null and empty texts
     have none. Repeated rows give repeated rows, other columns are left out.
