@@ -6,7 +6,8 @@ slides over every long unbroken string that mixes letters and digits; the
 window's Shannon entropy follows from character counts that each step updates
 for the one character that enters and the one that leaves. A string is reported
 if a window reaches the threshold of the string's character class, unless an
-allow-list names it as harmless.
+allow-list names it as harmless. What the patterns found is cut out before, and
+a string that is harmless as a whole may still have a secret between / and =.
 """
 
 from __future__ import annotations
@@ -30,12 +31,16 @@ WINDOW = 20
 CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 #: Least entropy in bits of a window of one character class; a window's maximum is log2(20) = 4.32.
 CLASSES = (("^[0-9a-fA-F-]+$", 3.0), ("^[a-z0-9_-]+$", 3.7), ("^[A-Z0-9_-]+$", 3.7), ("^", 3.9))
-#: Harmless strings that look random: UUIDs, paths and hyphenated words, placeholders, and a published sample key.
+#: Harmless strings that look random: UUIDs, paths and hyphenated words, and the rest of a published sample key.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"^([A-Za-z]+|[0-9]{1,8})([/_=-]+([A-Za-z]+|[0-9]{1,8}))+[/_=-]*$",
-    r"(?i)example|sample|placeholder|x{6}|0{8}|1234567",
+    r"^wJalrXUtnFEMI/K7MDENG/?$",
 )
+#: Marks of placeholders; they clear the part between / and = that has them, not what stands beside it.
+HARMLESS = r"(?i:example|sample|placeholder|x{6}|0{8}|1234567)"
+BESIDE = rf"(?<![^/=])(?:[/=]*(?![^/=]*{HARMLESS})[^/=]++)+[/=]*"
+PART = rf"[^/=]{{{WINDOW},}}"
 CODES = 128
 
 
@@ -138,6 +143,32 @@ def _looks_random(span: Column) -> Column:
     return F.when(allowed, F.lit(False)).otherwise(window_entropy(found) >= threshold)
 
 
+def _within(span: Column, pattern: str) -> Column:
+    """The matches of a pattern in a span's text, as spans of the whole text."""
+    return F.transform(pattern_spans(span["found"], pattern, ENTROPY), lambda s: F.struct(
+        (s["start"] + span["start"]).alias("start"), (s["end"] + span["start"]).alias("end"), s["kind"], s["found"]))
+
+
+def _random_spans(candidates: Column) -> Column:
+    """The random-looking strings among candidates without placeholders, or else among their parts."""
+    clear = F.flatten(F.transform(candidates, lambda c: F.when(
+        c["found"].rlike(HARMLESS), F.filter(_within(c, BESIDE), lambda s: F.length(s["found"]) >= WINDOW))
+        .otherwise(F.array(c))))
+    return F.flatten(F.transform(clear, lambda c: F.when(_looks_random(c), F.array(c)).when(
+        c["found"].rlike("[/=]"), F.filter(_within(c, PART), _looks_random)).otherwise(F.slice(F.array(c), 1, 0))))
+
+
+def _replaced(value: Column, spans: Column, by) -> Column:
+    """``value`` with its ordered spans replaced by ``by(span, overlaps, end)``; ``end`` is where the spans before it end."""
+    first = F.struct(F.lit(0).cast("long").alias("end"), F.lit("").alias("text"))
+    return F.aggregate(spans, first, lambda state, s: F.struct(
+        F.greatest(state["end"], s["end"]).alias("end"),
+        F.concat(state["text"], F.when(s["start"] >= state["end"], F.substring(
+            value, (state["end"] + 1).cast("int"), (s["start"] - state["end"]).cast("int"))).otherwise(F.lit("")),
+            by(s, s["start"] < state["end"], state["end"])).alias("text")),
+        lambda state: F.concat(state["text"], F.substring(value, (state["end"] + 1).cast("int"), F.lit(2**31 - 1))))
+
+
 def _ranked(spans: Column, rank: int) -> Column:
     """Spans in the form that sorts by start, then by the kind's rank."""
     return F.transform(spans, lambda s: F.struct(s["start"], F.lit(rank).alias("rank"), s["end"], s["kind"]))
@@ -152,18 +183,19 @@ def find_secrets(documents: DataFrame, text: str = "text", into: str = "secrets"
 
     Kinds are ``assign``, ``access``, ``hex`` and ``entropy``; spans are in
     order of their start, then of the kinds as listed. Offsets count code
-    points, ends are exclusive. High-entropy strings that touch a span of
-    another kind are not repeated. Null and empty texts have no secrets. Other
+    points, ends are exclusive. High-entropy strings are sought in what the
+    other kinds leave. Null and empty texts have no secrets. Other
     columns stay as they are; one already called ``into`` is replaced.
     """
     base, extra = free_name(documents, "base_spans"), free_name(documents, "entropy_spans")
     value = F.coalesce(F.col(quoted(text)), F.lit(""))
     kinds = [_ranked(pattern_spans(value, pattern, kind, group, least), rank)
              for rank, (kind, pattern, group, least) in enumerate(PATTERNS)]
-    candidates = F.filter(pattern_spans(value, CANDIDATE, ENTROPY), lambda s: ~F.exists(
-        F.col(base), lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    blank = lambda s, overlaps, end: F.repeat(F.lit(" "), F.greatest(
+        s["end"] - F.when(overlaps, end).otherwise(s["start"]), F.lit(0)).cast("int"))
+    left = F.when(F.size(base) > 0, _replaced(value, F.array_sort(F.col(base)), blank)).otherwise(value)
     found = documents.withColumn(base, F.concat(*kinds)).withColumn(
-        extra, _ranked(F.filter(candidates, _looks_random), len(PATTERNS)))
+        extra, _ranked(_random_spans(pattern_spans(left, CANDIDATE, ENTROPY)), len(PATTERNS)))
     spans = F.transform(F.array_sort(F.concat(F.col(base), F.col(extra))),
                         lambda s: F.struct(s["start"], s["end"], s["kind"]))
     return found.withColumn(into, spans).drop(base, extra)
@@ -176,14 +208,8 @@ def redact_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
     """
     spans = free_name(documents, "secrets")
     value = F.col(quoted(text))
-    first = F.struct(F.lit(0).cast("long").alias("end"), F.lit("").alias("text"))
-    parts = F.aggregate(F.col(spans), first, lambda state, s: F.struct(
-        F.greatest(state["end"], s["end"]).alias("end"),
-        F.when(s["start"] < state["end"], state["text"]).otherwise(F.concat(
-            state["text"], F.substring(value, (state["end"] + 1).cast("int"), (s["start"] - state["end"]).cast("int")),
-            F.lit("["), F.upper(s["kind"]), F.lit("]"))).alias("text")),
-        lambda state: F.concat(state["text"], F.substring(
-            value, (state["end"] + 1).cast("int"), F.lit(2**31 - 1))))
+    parts = _replaced(value, F.col(spans), lambda s, overlaps, end: F.when(overlaps, F.lit("")).otherwise(
+        F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))))
     return (find_secrets(documents, text, spans)
             .withColumn(text, F.when(F.size(spans) > 0, parts).otherwise(value)).drop(spans))
 
