@@ -1,7 +1,8 @@
 """Main text of web pages by wrapper induction over the pages of a host.
 
 Each page becomes a tree of its block elements, in which equal neighbours are
-folded. A host's most frequent tree is its wrapper, and simple tree matching
+folded. Pages of a host whose text stands mostly in the same place have one
+layout. A layout's most frequent tree is its wrapper, and simple tree matching
 aligns every page with it. Aligned nodes whose text stays the same while other
 slots vary belong to the template; the varying slots are content. Elements that
 HTML or their names mark as menus, notices, comments and the like are left out
@@ -42,7 +43,7 @@ MAIN_NAMES = frozenset("article articlebody main".split())
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 DEEPEST = 100
-#: Text is template if this share of a host's pages have it, while another slot differs on half of them.
+#: Text is template if this share of a layout's pages have it, while another slot differs on half of them.
 SAME, VARIES, LEAST_PAGES = 0.9, 0.5, 5
 
 
@@ -201,12 +202,27 @@ def _page(html: str) -> tuple[str, list[tuple[int, str, bool]]]:
     return _written(tree), blocks
 
 
+def _layout(tree: tuple, blocks: list[tuple[int, str, bool]]) -> str:
+    """The labels from the root to the element around the blocks with most of the text."""
+    around, sizes = [], {}
+
+    def visit(node: tuple, path: str) -> None:
+        around.append(path)
+        for child in node[1]:
+            visit(child, f"{path}/{node[0]}")
+
+    visit(tree, "")
+    for number, text, _ in blocks:
+        sizes[around[number]] = sizes.get(around[number], 0) + len(text)
+    return max(sizes, key=lambda path: (sizes[path], path), default="")
+
+
 def _parsed(pages: list[str | None]) -> pa.Array:
     rows = []
     for html in pages:
         tree, blocks = _page(html or "")
-        rows.append({"tree": tree, "blocks": [{"node": n, "text": text} for n, text, _ in blocks]})
-    return pa.array(rows, pa.struct([("tree", pa.string()), ("blocks", pa.list_(pa.struct(
+        rows.append({"tree": tree, "layout": _layout(_tree(tree), blocks), "blocks": [{"node": n, "text": text} for n, text, _ in blocks]})
+    return pa.array(rows, pa.struct([("tree", pa.string()), ("layout", pa.string()), ("blocks", pa.list_(pa.struct(
         [("node", pa.int32()), ("text", pa.string())])))]))
 
 
@@ -231,7 +247,7 @@ def _content(trees: list[str], wrappers: list[str], blocks: list[list[dict]], te
     return pa.array(out, pa.string())
 
 
-parsed = text_function(_parsed, "struct<tree string, blocks array<struct<node int, text string>>>")
+parsed = text_function(_parsed, "struct<tree string, layout string, blocks array<struct<node int, text string>>>")
 slots = text_function(_slots, "array<struct<slot int, said bigint>>")
 content = text_function(_content, "string")
 
@@ -241,26 +257,33 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     ``text`` is the main text with one line per block; white space inside a
     block is one space. Null and empty pages have an empty text, pages without
-    a host in their url form a host of their own. Repeated rows give repeated
+    a host in their url form a host of their own. Layouts of fewer than five
+    pages are aligned with the host's largest one. Repeated rows give repeated
     rows, other columns are left out.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     trees = stored(pages.select("page_id", "url", host.alias("host"), parsed("html").alias("page"))
                    .select("page_id", "url", "host", "page.*"), "pages")
-    wrappers = (trees.groupBy("host", "tree").agg(F.count("*").alias("pages"))
-                .groupBy("host").agg(F.max(F.struct("pages", "tree")).alias("most"), F.sum("pages").alias("pages"))
-                .select("host", F.col("most.tree").alias("wrapper"), "pages"))
+    layouts = trees.groupBy("host", "layout").agg(F.count("*").alias("pages"))
+    largest = layouts.groupBy("host").agg(F.max(F.struct("pages", "layout")).alias("most"))
+    homes = layouts.join(largest, "host").select("host", "layout", F.when(
+        F.col("pages") >= LEAST_PAGES, F.col("layout")).otherwise(F.col("most.layout")).alias("home"))
+    trees = trees.join(sent_if_small(stored(homes, "layouts"), 500), ["host", "layout"])
+    own, key = trees.where("layout = home"), ["host", "home"]
+    wrappers = (own.groupBy(*key, "tree").agg(F.count("*").alias("pages"))
+                .groupBy(*key).agg(F.max(F.struct("pages", "tree")).alias("most"), F.sum("pages").alias("pages"))
+                .select(*key, F.col("most.tree").alias("wrapper"), "pages"))
     wrappers = sent_if_small(stored(wrappers, "wrappers"), 2_000)
-    said = (trees.join(wrappers, "host").select("host", "pages", F.explode(slots("tree", "wrapper", "blocks")).alias("s"))
-            .groupBy("host", "s.slot", "s.said").agg(F.count("*").alias("n"), F.first("pages").alias("pages"))
-            .groupBy("host", "slot").agg(F.max("n").alias("most"), F.count("*").alias("texts"),
-                                         F.first("pages").alias("pages")))
+    said = (own.join(wrappers, key).select(*key, "pages", F.explode(slots("tree", "wrapper", "blocks")).alias("s"))
+            .groupBy(*key, "s.slot", "s.said").agg(F.count("*").alias("n"), F.first("pages").alias("pages"))
+            .groupBy(*key, "slot").agg(F.max("n").alias("most"), F.count("*").alias("texts"),
+                                       F.first("pages").alias("pages")))
     constant = F.col("most") >= SAME * F.col("pages")
-    template = (said.groupBy("host").agg(F.collect_list(F.when(constant, F.col("slot"))).alias("template"),
-                                         F.max("texts").alias("texts"), F.first("pages").alias("pages"))
+    template = (said.groupBy(*key).agg(F.collect_list(F.when(constant, F.col("slot"))).alias("template"),
+                                       F.max("texts").alias("texts"), F.first("pages").alias("pages"))
                 .where((F.col("pages") >= LEAST_PAGES) & (F.col("texts") >= VARIES * F.col("pages"))
-                       & (F.size("template") > 0)).select("host", "template"))
+                       & (F.size("template") > 0)).select(*key, "template"))
     template = sent_if_small(stored(template, "template"), 200)
-    return (trees.join(wrappers, "host").join(template, "host", "left")
+    return (trees.join(wrappers, key).join(template, key, "left")
             .select("page_id", "url", content("tree", "wrapper", "blocks", "template").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
