@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.llm import (
-    decontamination, fingerprints, html_text, jaccard_join, licenses, secret_scan, sentencepieces, token_counts, toxicity,
+    decontamination, fingerprints, html_text, jaccard_join, licenses, near_dedup, secret_scan, sentencepieces, token_counts,
+    toxicity,
 )
 from sessionflow.tables import read_table
 
@@ -67,3 +68,8 @@ def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document, learned from labelled ones."""
     return toxicity.toxicity_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its component of near duplicates, and whether it is the one to keep."""
+    return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
