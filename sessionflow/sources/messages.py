@@ -29,27 +29,32 @@ def _typed(v: F.Column, name: str, schema: str, spark_type: str) -> F.Column:
     return F.when(F.schema_of_variant(field) == schema, F.variant_get(v, f"$.{name}", spark_type))
 
 
-def _parse(raw: DataFrame) -> DataFrame:
-    v = one_json_value(F.col("msg_value"))
-    staged = raw.withColumn("_v", v)
-    vv = F.col("_v")
-    is_object = F.coalesce(F.schema_of_variant(vv).startswith("OBJECT"), F.lit(False))
-    sid = _field(vv, "session_id")
+def _event_fields(v: F.Column) -> F.Column:
+    """The event in one parsed message: ``_ok`` tells whether it is accepted."""
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    sid = _field(v, "session_id")
     sid_ok = F.schema_of_variant(sid) == "BIGINT"
-    alt_ok = sid.isNull() & (F.schema_of_variant(_field(vv, "session")) == "BIGINT")
-    session = (F.when(sid_ok, F.variant_get(vv, "$.session_id", "bigint"))
-               .when(alt_ok, F.variant_get(vv, "$.session", "bigint")))
-    accepted = is_object & F.coalesce(sid_ok | alt_ok, F.lit(False))
-    return staged.select(
-        "*",
-        F.coalesce(accepted, F.lit(False)).alias("_ok"),
+    alt_ok = sid.isNull() & (F.schema_of_variant(_field(v, "session")) == "BIGINT")
+    session = (F.when(sid_ok, F.variant_get(v, "$.session_id", "bigint"))
+               .when(alt_ok, F.variant_get(v, "$.session", "bigint")))
+    return F.struct(
+        (is_object & F.coalesce(sid_ok | alt_ok, F.lit(False))).alias("_ok"),
         session.alias("session"),
-        _typed(vv, "aid", "BIGINT", "bigint").alias("aid"),
-        _typed(vv, "ts", "BIGINT", "bigint").alias("ts"),
-        _typed(vv, "type", "STRING", "string").alias("type"),
+        _typed(v, "aid", "BIGINT", "bigint").alias("aid"),
+        _typed(v, "ts", "BIGINT", "bigint").alias("ts"),
+        _typed(v, "type", "STRING", "string").alias("type"),
     )
 
 
+def _parse(raw: DataFrame) -> DataFrame:
+    """Raw rows with their event's fields.
+
+    The fields come out of a generator, which the optimizer neither merges with
+    later projections nor copies into filters, so each message is parsed once.
+    """
+    return raw.select("*", F.inline(F.transform(F.array(one_json_value(F.col("msg_value"))), _event_fields)))
+
+
 def decode_event_messages(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accepted events and rejected records of raw topic rows.
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from sessionflow.operators import covisit, ranking, recommend
-from sessionflow.plans import exports, history, serving, validation
+from sessionflow.plans import exports, history, serving, streams, validation
 from sessionflow.plans.common import history_events
 
 BAD = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -37,6 +37,11 @@ def test_top_k_is_limited_before_shuffle(spark, sf001):
         assert "WindowGroupLimit" in plan_of(df)
 
 
+def test_each_message_is_parsed_once(spark, sf001):
+    plan = streams.watermark_events(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1, plan
+
+
 def test_sequence_model_is_the_python_step(spark, sf001):
     assert "MapInArrow" in plan_of(exports.score_top_k(spark, sf001))
 
