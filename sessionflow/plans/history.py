@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionflow.operators import analytics, covisit, ranking, split
+from sessionflow.operators import affinity, analytics, clusters, covisit, ranking, split
 from sessionflow.operators.events import flatten_sessions
 from sessionflow.plans.common import history_events, history_sessions
 from sessionflow.sources.sinks import replace_table, table_root
@@ -330,3 +330,38 @@ SELECT a.session, a.pos::INTEGER AS pos, a.aid,
   COALESCE((SELECT list_sort(list_distinct(list(b.aid))) FROM o b
             WHERE b.session = a.session AND b.pos > a.pos AND b.type = 'orders'), []) AS later_orders
 FROM o a WHERE a.pos < a.n - 1"""
+
+
+def session_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features by which sessions are grouped."""
+    return clusters.session_behaviour(history_events(spark, data_dir))
+
+
+SESSION_BEHAVIOUR_SQL = f"""WITH {FLAT_EVENTS_CTE}
+SELECT session, COUNT(*) AS length, COALESCE((MAX(ts) - MIN(ts)) / 1000.0, 0)::DOUBLE AS duration_sec,
+  COUNT(*) FILTER (WHERE type = 'carts') / COUNT(*)::DOUBLE AS cart_share,
+  COUNT(*) FILTER (WHERE type = 'orders') / COUNT(*)::DOUBLE AS order_share
+FROM flat GROUP BY session"""
+
+
+def session_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every session's behaviour group; the groups' profiles are written beside."""
+    found = replace_table(clusters.session_clusters(history_events(spark, data_dir)),
+                          table_root(spark, "session_clusters", out_dir))
+    replace_table(clusters.cluster_profile(found), table_root(spark, "session_cluster_profile", out_dir))
+    return found
+
+
+def item_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items of the history that are bought together more often than by chance."""
+    return affinity.item_affinity(history_events(spark, data_dir))
+
+
+ITEM_AFFINITY_SQL = f"""WITH {FLAT_EVENTS_CTE},
+b AS (SELECT DISTINCT session, aid FROM flat WHERE type IN ('carts', 'orders') AND aid IS NOT NULL),
+n AS (SELECT aid, COUNT(*) AS n FROM b GROUP BY aid),
+p AS (SELECT x.aid AS aid1, y.aid AS aid2, COUNT(*) AS baskets
+      FROM b x JOIN b y ON x.session = y.session AND x.aid <> y.aid GROUP BY 1, 2 HAVING COUNT(*) >= 2)
+SELECT aid1, aid2, baskets, baskets / n1.n::DOUBLE AS confidence,
+  baskets * (SELECT COUNT(DISTINCT session) FROM b)::DOUBLE / (n1.n * n2.n) AS lift
+FROM p JOIN n n1 ON n1.aid = aid1 JOIN n n2 ON n2.aid = aid2"""
