@@ -35,15 +35,15 @@ def _fs(spark: SparkSession, path: str):
     return fs, hpath, jvm
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    """Names of the committed versions of a table, oldest first."""
+def committed_versions(spark: SparkSession, root: str, ending: str = "") -> list[str]:
+    """Names of the committed versions of a table, oldest first; only those with this ending are looked into."""
     fs, hpath, jvm = _fs(spark, root)
     if not fs.exists(hpath):
         return []
     names = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
+        if status.isDirectory() and name.startswith(VERSION_PREFIX) and name.endswith(ending):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 names.append(name)
     return sorted(names)
@@ -92,7 +92,7 @@ def read_all(spark: SparkSession, root: str) -> DataFrame | None:
 def append_once(root: str):
     """``foreachBatch`` sink appending each batch once: the version name carries the batch id."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if any(v.endswith(f"-b{batch_id}") for v in committed_versions(batch.sparkSession, root)):
+        if committed_versions(batch.sparkSession, root, f"-b{batch_id}"):
             return
         version = f"{int(time.time() * 1000):015d}-b{batch_id}"
         batch.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{VERSION_PREFIX}{version}")
@@ -100,6 +100,11 @@ def append_once(root: str):
     return sink
 
 
+def read_batch(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """The rows that ``append_once`` has stored for one batch."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{committed_versions(spark, root, f'-b{batch_id}')[-1]}")
+
+
 def upsert_once(root: str):
     """``foreachBatch`` sink for updates: rows are appended once with their ``batch_id``.
 

@@ -26,7 +26,7 @@ from sessionflow.functions.events import CARTS, ORDERS, SESSION_TTL_MS
 from sessionflow.operators.evaluation import match_latest_prediction
 from sessionflow.operators.recommend import CovisitModel, hybrid_recommend
 from sessionflow.runtime import ship_package
-from sessionflow.sources.sinks import append_once, committed_versions, read_all, upsert_once
+from sessionflow.sources.sinks import append_once, read_all, read_batch, upsert_once
 
 HISTORY_SCHEMA = ("event_id long, session long, type string, session_length long, history array<long>, "
                   "prev_event_id long")
@@ -127,8 +127,7 @@ def stream_recommend(event_log_stream: DataFrame, model: CovisitModel, popular:
         # stateful step never runs twice for one batch.
         staged_sink(batch, batch_id)
         spark = batch.sparkSession
-        version = [v for v in committed_versions(spark, f"{root}/live_histories") if v.endswith(f"-b{batch_id}")]
-        stored = spark.read.parquet(f"{root}/live_histories/{version[-1]}")
+        stored = read_batch(spark, f"{root}/live_histories", batch_id)
         preds = hybrid_recommend(stored.select("event_id", "session", F.col("history").alias("items")),
                                  model, popular, sequence_fn, keys=["event_id", "session"], k=k)
         pred_sink(preds.withColumn("created_at", F.current_timestamp()), batch_id)
@@ -157,8 +156,7 @@ def stream_evaluate(event_stream: DataFrame, prediction_stream: DataFrame, root:
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         arrive(batch, batch_id)
-        version = [v for v in committed_versions(spark, f"{root}/arrivals") if v.endswith(f"-b{batch_id}")]
-        touched = spark.read.parquet(f"{root}/arrivals/{version[-1]}").select("session_id").distinct()
+        touched = read_batch(spark, f"{root}/arrivals", batch_id).select("session_id").distinct()
         rows = read_all(spark, f"{root}/arrivals").join(touched, "session_id", "left_semi")
         store(match_latest_prediction(rows.filter("is_event"), rows.filter("not is_event")), batch_id)
 

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from sessionflow.operators import evaluation
 from sessionflow.operators.events import normalize_events
 from sessionflow.operators.recommend import live_histories
+from sessionflow.plans import streams
 from sessionflow.runtime import fresh_path
 from sessionflow.sources import messages
 from sessionflow.sources.sinks import append_once, latest_per_key, read_all
-from sessionflow.streaming import state, traffic
+from sessionflow.streaming import enrich, state, traffic, trending
 from sessionflow.tables import read_table
+from tests.compare import assert_same, duck
 
 
 def stage(df, order_col, folder, chunks, start=0, stop=None):
@@ -130,3 +132,53 @@ def test_two_stream_evaluation_equals_batch_in_any_order(spark, sf001):
     want = {r.event_id: (r.log_id, r.hit, round(r.delay_sec, 6))
             for r in evaluation.match_latest_prediction(log, preds).collect()}
     assert got == want
+
+
+def arrival():
+    return F.struct("broker_ts", "msg_partition", "msg_offset")
+
+
+def test_trending_items_count_late_events_across_batches_and_a_restart(spark, sf001, topic):
+    folder, root = fresh_path(spark, "topic"), fresh_path(spark, "trending")
+    for start, stop in ((0, 2), (2, 5)):
+        stage(topic, arrival(), folder, 5, start, stop)
+        decoded, _ = messages.decode_event_messages(_stream(spark, topic, folder))
+        trending.stream_trending_items(decoded, root, f"{root}/_cp").awaitTermination()
+    assert_same(trending.read_trending(spark, root), duck(sf001), streams.STREAM_TRENDING_ITEMS_SQL)
+    log = read_all(spark, f"{root}/trending_items")
+    assert log.count() == log.select("window_start", "batch_id").distinct().count() > log.select("window_start").distinct().count()
+
+
+def test_enriched_events_do_not_depend_on_batches_or_a_restart(spark, sf001, topic):
+    folder, root = fresh_path(spark, "topic"), fresh_path(spark, "enriched")
+    for start, stop in ((0, 3), (3, 5)):
+        stage(topic, arrival(), folder, 5, start, stop)
+        decoded, rejected = messages.decode_event_messages(_stream(spark, topic, folder))
+        for query in enrich.stream_enriched_events(decoded, rejected, root, f"{root}/_cp"):
+            query.awaitTermination()
+    enriched = read_all(spark, f"{root}/enriched_events")
+    assert_same(enriched, duck(sf001), streams.STREAM_ENRICH_EVENTS_JOB_SQL)
+    published = read_all(spark, f"{root}/enriched_messages")
+    value = F.from_json("value", "session long, ts long, session_length long")
+    assert sorted(published.select("key", value.alias("v")).select("key", "v.*").collect()) == sorted(
+        enriched.select(F.col("session").cast("string"), "session", "ts", "session_length").collect())
+    assert read_all(spark, f"{root}/rejected_messages").count() == messages.decode_event_messages(topic)[1].count()
+
+
+def test_only_events_equal_in_item_type_and_time_are_redeliveries(spark, topic):
+    # Made-up messages: the second, fourth and sixth repeat an earlier one of their session.
+    events = [(1, 5, "clicks", 10), (1, 5, "clicks", 10), (1, 5, None, 10), (1, 5, None, 10), (1, 5, "carts", 10),
+              (1, 5, "clicks", 10), (2, 5, "clicks", 10), (1, 5, "carts", 1_800_010), (1, 6, "clicks", 1_800_000)]
+    rows = [(0, i, str(s), f'{{"session_id": {s}, "aid": {a}, "ts": {t}' + (f', "type": "{k}"}}' if k else "}"), 1_000 + i)
+            for i, (s, a, k, t) in enumerate(events)]
+    made = spark.createDataFrame(rows, "msg_partition int, msg_offset long, msg_key string, msg_value string, at long")
+    made = made.withColumn("broker_ts", F.timestamp_millis("at")).select(*topic.columns)
+    folder, root = fresh_path(spark, "topic"), fresh_path(spark, "enriched")
+    stage(made, arrival(), folder, 3)
+    decoded, rejected = messages.decode_event_messages(_stream(spark, made, folder))
+    for query in enrich.stream_enriched_events(decoded, rejected, root, f"{root}/_cp"):
+        query.awaitTermination()
+    got = [(r.msg_offset, r.session_length, r.click_to_cart_rate, r.dwell_sec, r.session_duration_sec)
+           for r in read_all(spark, f"{root}/enriched_events").orderBy("msg_offset").collect()]
+    assert got == [(0, 1, 0.0, None, 0.0), (2, 2, 0.0, 0.0, 0.0), (4, 3, 1.0, 0.0, 0.0), (6, 1, 0.0, None, 0.0),
+                   (7, 1, 0.0, None, 0.0), (8, 2, 1.0, -0.01, 0.01)]
