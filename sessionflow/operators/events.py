@@ -8,6 +8,7 @@ id of a collected event).
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,3 +104,16 @@ def session_history(events: DataFrame, sessions: DataFrame) -> DataFrame:
     joined = requested.join(items, "session", "left")
     items_col = F.coalesce(F.col("items"), F.array().cast("array<bigint>"))
     return joined.select("session", items_col.alias("items"), F.size(items_col).cast("bigint").alias("length"))
+
+
+def merge_histories(*parts: DataFrame) -> DataFrame:
+    """One row per session with the events of all ``parts``, each event once.
+
+    Events equal in session, item, time and type are one event, null equal to
+    null. They are listed by time, then item, then type (null first), so merging
+    the same events again, in any order, gives the same rows.
+    """
+    events = reduce(DataFrame.unionByName, [part.select("session", "aid", "ts", "type") for part in parts]).distinct()
+    merged = events.groupBy("session").agg(F.sort_array(F.collect_list(F.struct("ts", "aid", "type"))).alias("events"))
+    return merged.select("session", F.transform("events", lambda e: F.struct(
+        e["aid"].alias("aid"), e["ts"].alias("ts"), e["type"].alias("type"))).alias("events"))

@@ -33,7 +33,7 @@ def _norm(v, digits=6):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+        return tuple(_norm(x, digits) for x in v.values())  # a struct, which Spark gives as a tuple
     if hasattr(v, "asDict"):
         return _norm(v.asDict(recursive=True), digits)
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
