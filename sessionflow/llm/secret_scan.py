@@ -32,14 +32,15 @@ CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 #: Least entropy in bits of a window of one character class; a window's maximum is log2(20) = 4.32.
 CLASSES = (("^[0-9a-fA-F-]+$", 3.0), ("^[a-z0-9_-]+$", 3.7), ("^[A-Z0-9_-]+$", 3.7), ("^", 3.9))
 #: Harmless strings that look random: UUIDs, paths and hyphenated words, and the rest of a published sample key.
+#: No pattern here repeats a group: Java's matcher recurses for each repetition, and long texts would exhaust its stack.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^([A-Za-z]+|[0-9]{1,8})([/_=-]+([A-Za-z]+|[0-9]{1,8}))+[/_=-]*$",
+    r"^(?=[A-Za-z0-9])(?!.*(?:\+|[A-Za-z][0-9]|[0-9][A-Za-z]|[0-9]{9})).*[/_=-][A-Za-z0-9]",
     r"^wJalrXUtnFEMI/K7MDENG/?$",
 )
 #: Marks of placeholders; they clear the part between / and = that has them, not what stands beside it.
 HARMLESS = r"(?i:example|sample|placeholder|x{6}|0{8}|1234567)"
-BESIDE = rf"(?<![^/=])(?:[/=]*(?![^/=]*{HARMLESS})[^/=]++)+[/=]*"
+HARMLESS_PART = rf"(?<![^/=])[^/=]*{HARMLESS}[^/=]*"
 PART = rf"[^/=]{{{WINDOW},}}"
 CODES = 128
 
@@ -72,9 +73,11 @@ def running_totals(values: Column, block: int = 256) -> Column:
         blocks, grown(F.transform(blocks, _sum), F.lit(0).cast("long")), grown)))
 
 
-def pattern_spans(text: Column, pattern: str, kind: str, group: int = 0, least: int = 0) -> Column:
+def pattern_spans(text: Column, pattern: str, kind: str, group: int = 0, least: int = 0, between: bool = False) -> Column:
     """The leftmost matches that do not overlap, as an array of (start, end, kind, found).
 
+    With ``between``, the text around the matches instead, if there are any.
+
     Matches whose ``group`` is shorter than ``least`` are dropped after
     matching. Offsets count code points and ends are exclusive. Matches are
     marked with a control character that the patterns here never match.
@@ -85,8 +88,8 @@ def pattern_spans(text: Column, pattern: str, kind: str, group: int = 0, least:
     def spans(pieces: Column) -> Column:
         lengths = F.transform(pieces, lambda piece: F.length(piece).cast("long"))
         found = bound(running_totals(lengths), lambda totals: F.transform(
-            F.sequence(F.lit(1), F.size(pieces) - 1, F.lit(2)), lambda i: F.struct(
-                F.get(totals, i).alias("start"), F.get(totals, i + 1).alias("end"),
+            F.sequence(F.lit(0 if between else 1), F.size(pieces) - 1, F.lit(2)), lambda i: F.struct(
+                F.get(totals, i).alias("start"), (F.get(totals, i) + F.length(F.get(pieces, i))).alias("end"),
                 F.lit(kind).alias("kind"), F.get(pieces, i).alias("found"))))
         if least:
             found = F.filter(found, lambda s: F.length(F.regexp_extract(s["found"], f"^{pattern}$", group)) >= least)
@@ -143,16 +146,23 @@ def _looks_random(span: Column) -> Column:
     return F.when(allowed, F.lit(False)).otherwise(window_entropy(found) >= threshold)
 
 
-def _within(span: Column, pattern: str) -> Column:
-    """The matches of a pattern in a span's text, as spans of the whole text."""
-    return F.transform(pattern_spans(span["found"], pattern, ENTROPY), lambda s: F.struct(
+def _within(span: Column, pattern: str, between: bool = False) -> Column:
+    """The matches of a pattern in a span's text, or what is between them, as spans of the whole text."""
+    return F.transform(pattern_spans(span["found"], pattern, ENTROPY, between=between), lambda s: F.struct(
         (s["start"] + span["start"]).alias("start"), (s["end"] + span["start"]).alias("end"), s["kind"], s["found"]))
 
 
+def _beside_placeholders(span: Column) -> Column:
+    """What a span holds besides the parts with marks of placeholders, without the separator that follows such a part."""
+    after = lambda s: (s["start"] > span["start"]).cast("int")
+    return F.transform(_within(span, HARMLESS_PART, between=True), lambda s: F.struct(
+        (s["start"] + after(s)).alias("start"), s["end"], s["kind"], F.substring(s["found"], after(s) + 1, F.lit(2**31 - 1)).alias("found")))
+
+
 def _random_spans(candidates: Column) -> Column:
     """The random-looking strings among candidates without placeholders, or else among their parts."""
     clear = F.flatten(F.transform(candidates, lambda c: F.when(
-        c["found"].rlike(HARMLESS), F.filter(_within(c, BESIDE), lambda s: F.length(s["found"]) >= WINDOW))
+        c["found"].rlike(HARMLESS), F.filter(_beside_placeholders(c), lambda s: F.length(s["found"]) >= WINDOW))
         .otherwise(F.array(c))))
     return F.flatten(F.transform(clear, lambda c: F.when(_looks_random(c), F.array(c)).when(
         c["found"].rlike("[/=]"), F.filter(_within(c, PART), _looks_random)).otherwise(F.slice(F.array(c), 1, 0))))
