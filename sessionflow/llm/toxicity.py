@@ -12,6 +12,7 @@ and whole texts are scored in a few array operations.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -117,7 +118,7 @@ def _fit_line(values: np.ndarray, labels: np.ndarray, importance: np.ndarray) ->
     return line[0] / spread, line[1] - line[0] * values.mean() / spread
 
 
-def _telling_buckets(runs: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, errors: float = 4.0) -> np.ndarray:
+def _telling_buckets(runs: Iterable[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, errors: float = 4.0) -> np.ndarray:
     """First weights: the log odds of buckets that clearly more toxic texts than others contain.
 
     ``errors`` is the least difference of the two shares in standard errors.
@@ -135,24 +136,24 @@ def fit(texts: list[str], labels: list[int], share: float, rounds: int = 2) -> T
     """Train on texts with labels 0 and 1, of which all rows have ``share`` ones.
 
     A fifth of the texts only sets slope and offset. Without texts of both
-    classes every score is ``share``.
+    classes every score is ``share``. The runs of a text take 20 times its size,
+    so they are made anew whenever they are needed, for one text at a time.
     """
     toxic = np.array(labels, int)
     if len(set(labels)) < 2:
         odds = np.clip(share, 1e-6, 1 - 1e-6)
         return ToxicityModel(np.zeros(BUCKETS), 0.0, float(np.log(odds / (1 - odds))))
-    runs = [run_buckets(text) for text in texts]
     held = np.arange(len(texts)) % 5 == 0
-    weights = _telling_buckets([runs[k] for k in np.flatnonzero(~held)], toxic[~held])
+    weights = _telling_buckets((run_buckets(texts[k]) for k in np.flatnonzero(~held)), toxic[~held])
     for _ in range(rounds):
         bags = []
         for k in np.flatnonzero(~held):
-            buckets, valid = runs[k]
+            buckets, valid = run_buckets(texts[k])
             at = best_window(weights, buckets, valid)[1]
             bag = buckets[:, at:at + WINDOW][valid[:, at:at + WINDOW]]
             bags.append(bag if len(bag) else np.zeros(1, np.int32))
         weights = _fit_embeddings(bags, toxic[~held], weights)
-    best = np.array([best_window(weights, *runs[k])[0] for k in np.flatnonzero(held)])
+    best = np.array([best_window(weights, *run_buckets(texts[k]))[0] for k in np.flatnonzero(held)])
     weight = np.where(toxic[held] == 1, share / toxic.mean(), (1 - share) / (1 - toxic.mean()))
     return ToxicityModel(weights, *_fit_line(best, toxic[held], weight))
 
