@@ -94,6 +94,16 @@ def validation_split_job(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
+def _truth() -> dict[str, F.Column]:
+    """The labelled items of a validation row per objective."""
+    empty = F.array().cast("array<bigint>")
+    return {
+        CLICKS: F.when(F.col("labels.clicks").isNull(), empty).otherwise(F.array(F.col("labels.clicks"))),
+        CARTS: F.coalesce(F.col("labels.carts"), empty),
+        ORDERS: F.coalesce(F.col("labels.orders"), empty),
+    }
+
+
 def recommend_and_score(pairs: DataFrame, train: DataFrame, spark: SparkSession, root: str,
                         k: int = 20) -> DataFrame:
     """Train on ``train`` sessions, recommend for ``pairs`` inputs, per-objective mean metrics."""
@@ -104,11 +114,7 @@ def recommend_and_score(pairs: DataFrame, train: DataFrame, spark: SparkSession,
     lists = recommend.ranked_lists(recommend.cold_start_recommend(histories, cov, models.popular, k=k), ["session"])
     empty = F.array().cast("array<bigint>")
     joined = pairs.join(lists, "session", "left")
-    truth = {
-        CLICKS: F.when(F.col("labels.clicks").isNull(), empty).otherwise(F.array(F.col("labels.clicks"))),
-        CARTS: F.coalesce(F.col("labels.carts"), empty),
-        ORDERS: F.coalesce(F.col("labels.orders"), empty),
-    }
+    truth = _truth()
     per_obj = joined.select("session", F.explode(F.array(*[
         F.struct(F.lit(o).alias("objective"), F.coalesce(F.col(o), empty).alias("p"), truth[o].alias("g"))
         for o in (CLICKS, CARTS, ORDERS)])).alias("x")).select("session", "x.objective", "x.p", "x.g")
@@ -139,3 +145,62 @@ def covisit_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = N
     models = train_serving_models(spark, flatten_sessions(train), root=f"{root}/models", with_sequence=False)
     histories = o.pairs.select("session", F.transform("input_events", lambda e: e["aid"]).alias("items"))
     return recommend.covisit_coverage(histories, models.covisit)
+
+
+#: Names of the history lengths that models are compared on, with the longest history of each.
+LENGTH_GROUPS = (("1-3", 3), ("4-10", 10), ("11+", None))
+
+
+def compare_models(pairs: DataFrame, lists: dict[str, DataFrame], popular: DataFrame, k: int = 20) -> DataFrame:
+    """Mean ranking metrics of several models on the same validation rows.
+
+    ``lists`` holds, per model, one row per session with its ranked lists
+    ``clicks``, ``carts`` and ``orders``; a missing list scores 0. The model
+    ``popular`` gives the first ``k`` of ``popular`` whatever the history.
+    Returns one row per model, objective, length group (and ``all``) and metric,
+    with the number of sessions of the group.
+    """
+    empty, objectives = F.array().cast("array<bigint>"), (CLICKS, CARTS, ORDERS)
+    size, group = F.size("input_events"), None
+    for name, longest in LENGTH_GROUPS[:-1]:
+        group = (F if group is None else group).when(size <= longest, F.lit(name))
+    rows = pairs.select("session", group.otherwise(F.lit(LENGTH_GROUPS[-1][0])).alias("length_group"),
+                        F.struct(*(g.alias(o) for o, g in _truth().items())).alias("truth"),
+                        recommend.popular_pool(popular, k).scalar().alias("pool"))
+    found = {"popular": {o: F.col(f"pool.pool_{o}") for o in objectives}}
+    for model, its in lists.items():
+        rows = rows.join(its.select("session", F.struct(*objectives).alias(model)), "session", "left")
+        found[model] = {o: F.col(f"{model}.{o}") for o in objectives}
+    per_list = rows.select("session", "length_group", F.inline(F.array(*(
+        F.struct(F.lit(model).alias("model"), F.lit(o).alias("objective"), F.coalesce(of[o], empty).alias("p"),
+                 F.col(f"truth.{o}").alias("g")) for model, of in found.items() for o in objectives))))
+    keys = ["model", "objective", "length_group"]
+    scored = evaluation.evaluate_sessions(per_list, pred_col="p", truth_col="g", types_col=None, keys=["session", *keys])
+    both = F.explode(F.array(F.col("length_group"), F.lit("all")))
+    means = evaluation.evaluate(scored.withColumn("length_group", both), group=keys,
+                                metrics=[m for m in evaluation.METRICS if m != "weighted_recall"])
+    sizes = rows.select(both.alias("length_group")).groupBy("length_group").agg(F.count(F.lit(1)).alias("sessions"))
+    return means.join(sizes, "length_group").select(*keys, "metric_name", "sessions", "metric_value")
+
+
+def model_comparison_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score popularity, co-visitation and the sequence model on the same validation sessions.
+
+    Matrices and popularity come from the train sessions, and only their items
+    count as known. The metrics are added to the metric history under each
+    model's name, to choose which model serves which history length.
+    """
+    o, root = _outputs(spark, data_dir), out_dir or fresh_path(spark, "comparison")
+    train = replace_table(o.train, f"{root}/train_sessions")
+    known = train.select(F.explode("events.aid").alias("aid")).distinct()
+    pairs = replace_table(split.validation_pairs(split.valid_sessions(o.flat, o.split, known)), f"{root}/validation_pairs")
+    models = train_serving_models(spark, flatten_sessions(train), data_dir, root=f"{root}/models")
+    histories = pairs.select("session", F.transform("input_events", lambda e: e["aid"]).alias("items"))
+    lists = {
+        "covisitation": recommend.ranked_lists(recommend.covisit_recommend(histories, models.covisit), ["session"]),
+        "sequence": recommend.ranked_lists(models.sequence(histories, ["session"], 20), ["session"]),
+    }
+    metrics = replace_table(compare_models(pairs, lists, models.popular), f"{root}/model_comparison")
+    append_table(metrics.select(F.current_timestamp().alias("ts"), F.col("model").alias("model_name"), "objective",
+                                "length_group", "metric_name", "metric_value"), f"{root}/metric_history")
+    return metrics
