@@ -33,6 +33,7 @@ STRETCHES = (f"{SPACE}*(?:[^\\W\\d_²³¹]+|\\d+|(?:[^\\w{SPACE}]|[_²³¹])+)|{
 #: Stretches, and pairs of neighbouring pieces, that a worker remembers.
 CACHED = 100_000
 SEAMS = 200_000
+BEGINNING: dict[str, bool] = {}
 
 
 class PieceCodec:
@@ -53,6 +54,9 @@ class PieceCodec:
         self.halves: dict[str, tuple[str, str]] = {}
         #: For each piece that merges can make, whether it stays apart from pieces met to its left.
         self.after: dict[str, dict[str, bool]] = {p: {} for p in self.ids if self._merged(p) == [p]}
+        #: The same for all beginnings of these pieces; BEGINNING for those that are no such piece themselves.
+        self.walks: dict[str, dict[str, bool]] = {p[:n]: BEGINNING for p in self.after for n in range(1, len(p))}
+        self.walks.update(self.after)
         self.longest = max(map(len, self.ids))
         self.stretches = next(split for split in (re.compile(x, re.S).findall for x in STRETCHES)
                               if all(len(split(piece)) == 1 for piece in self.ids))
@@ -102,40 +106,43 @@ class PieceCodec:
         return [number] if number is not None else [self.byte_ids[b] for b in piece.encode("utf-8", "replace")]
 
     def search(self, text: str):
-        """Yield lists of final ids of ``text``, in order, as soon as all open paths share them."""
+        """Yield lists of final ids of ``text``, in order, as soon as all open paths share them.
+
+        Every boundary has one path to it that merges leave alone, so a piece
+        that ends where a path has already come to needs no look at its seam.
+        """
         last: dict[int, str] = {0: ""}  # boundary -> last piece of the path to it
-        longest, after = self.longest, self.after
-        done, next_check = 0, 2 * longest
-        for end in range(1, len(text) + 1):
-            for start in range(max(done, end - longest), end):
-                piece = text[start:end]
-                met = after.get(piece)
-                if met is None:
-                    if start < end - 1:
-                        continue
-                    met = {}  # a character that the model lacks
-                left = last[start]
-                apart = met.get(left)
-                if apart is None:
-                    apart = met[left] = not left or self._stay_apart(left, piece)
-                    self.seams += 1
-                if apart:
-                    last[end] = piece
+        walks, size = self.walks, len(text)
+        done, next_check = 0, 2 * self.longest
+        for start in range(size):
+            left, end, piece = last[start], start + 1, text[start]
+            if piece not in walks and end not in last and (not left or self._stay_apart(left, piece)):
+                last[end] = piece  # a character that the model lacks
+            while piece in walks:
+                if end not in last and (met := walks[piece]) is not BEGINNING:
+                    if left not in met:
+                        met[left] = not left or self._stay_apart(left, piece)
+                        self.seams += 1
+                    if met[left]:
+                        last[end] = piece
+                if end == size:
                     break
-            if end == next_check:
-                common = self._converged(last, end)
+                end += 1
+                piece = text[start:end]
+            if start == next_check:
+                common = self._converged(last, start)
                 if common > done:
                     yield self._path(last, done, common)
                     for boundary in [b for b in last if b < common]:
                         del last[boundary]
                     done = common
-                next_check = end + self.longest
-        yield self._path(last, done, len(text))
+                next_check = start + self.longest
+        yield self._path(last, done, size)
 
-    def _converged(self, last: dict[int, str], end: int) -> int:
-        """The latest boundary through which the paths to all boundaries in the window lead."""
+    def _converged(self, last: dict[int, str], start: int) -> int:
+        """The latest boundary through which the paths to all boundaries after ``start`` lead."""
         floor = min(last)
-        open_ends = {b for b in range(end - self.longest + 1, end + 1) if b in last}
+        open_ends = {b for b in last if b > start}
         while len(open_ends) > 1:
             furthest = max(open_ends)
             open_ends.remove(furthest)
