@@ -334,18 +334,17 @@ def recommend_histories(histories: DataFrame, model: CovisitModel, popular: Data
                       "predicted_clicks", "predicted_carts", "predicted_orders")
 
 
-def replay_hits(events: DataFrame, predictions: DataFrame, ttl_ms: int | None = 30 * 60 * 1000,
-                types: Sequence[str] = (CARTS, ORDERS)) -> DataFrame:
+def replay_hits(histories: DataFrame, predictions: DataFrame, types: Sequence[str] = (CARTS, ORDERS)) -> DataFrame:
     """Hit flag of every cart or order against the lists issued after its previous event.
 
-    Only events whose previous event is in the same live history are checked;
-    ``is_hit`` is null for all other events.
+    ``histories`` are those of ``live_histories``. Only events whose previous
+    event is in the same live history are checked; other events give no row.
     """
-    hist = live_histories(events, ttl_ms).select("event_id", "aid", "type", "prev_event_id")
     prev = predictions.select(F.col("event_id").alias("prev_event_id"),
                               F.col("predicted_clicks").alias("_c"), F.col("predicted_carts").alias("_a"),
                               F.col("predicted_orders").alias("_o"))
-    checked = hist.filter(F.col("type").isin(list(types)) & F.col("prev_event_id").isNotNull())
+    checked = (histories.filter(F.col("type").isin(list(types)) & F.col("prev_event_id").isNotNull())
+               .select("event_id", "aid", "prev_event_id"))
     empty = F.array().cast("array<bigint>")
     hit = F.array_contains(F.concat(F.coalesce("_c", empty), F.coalesce("_a", empty), F.coalesce("_o", empty)),
                            F.col("aid"))

@@ -223,19 +223,18 @@ def funnel_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.funnel_stages(funnel, windows)
 
 
-def _replay(spark: SparkSession, data_dir: str, root: str):
-    events = collected_events(spark, data_dir)
+def _replay(spark: SparkSession, data_dir: str, events: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """The live history at every event, stored once for all its uses, and the lists recommended from it."""
     models = train_serving_models(spark, history_events(spark, data_dir), data_dir, root=f"{root}/models")
-    histories = replace_table(recommend.live_histories(events).select("event_id", "session", "items"),
-                              f"{root}/live_histories")
+    histories = replace_table(recommend.live_histories(events).drop("ts", "seq"), f"{root}/live_histories")
     preds = recommend.recommend_histories(histories, models.covisit, models.popular, models.sequence)
-    return events, preds
+    return histories, preds
 
 
 def prediction_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The lists after every collected event, appended to the prediction log with an insert time."""
     root = out_dir or fresh_path(spark, "replay")
-    _, preds = _replay(spark, data_dir, root)
+    _, preds = _replay(spark, data_dir, collected_events(spark, data_dir), root)
     logged = append_table(preds.withColumn("created_at", F.current_timestamp()), table_root(spark, "prediction_log", out_dir))
     return logged.drop("created_at")
 
@@ -243,10 +242,11 @@ def prediction_log(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def replay_serving_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the serving endpoint: collected log, prediction log and online hit log, joined per event."""
     root = out_dir or fresh_path(spark, "replay")
-    events, preds = _replay(spark, data_dir, root)
+    events = collected_events(spark, data_dir)
+    histories, preds = _replay(spark, data_dir, events, root)
     append_table(events.withColumn("created_at", F.current_timestamp()), table_root(spark, "collected_events", out_dir))
     logged = append_table(preds.withColumn("created_at", F.current_timestamp()), table_root(spark, "prediction_log", out_dir))
-    hits = append_table(recommend.replay_hits(events, logged), table_root(spark, "replayed_hits", out_dir))
+    hits = append_table(recommend.replay_hits(histories, logged), table_root(spark, "replayed_hits", out_dir))
     return logged.drop("created_at").join(hits, "event_id", "left").select(
         "event_id", "session", "session_length", "model_used",
         "predicted_clicks", "predicted_carts", "predicted_orders", "is_hit")

@@ -49,6 +49,21 @@ def test_gap_of_31_minutes_starts_a_new_history(spark):
     assert rows == {1: ([10], None), 2: ([11], None), 3: ([11, 12], 2)}
 
 
+def test_replayed_hits_use_the_lists_of_the_previous_event(spark):
+    # Made-up collected events: a hit, a miss, an order after a long gap, and a click, which is not checked.
+    log = spark.createDataFrame([
+        (1, 7, 10, "clicks", 1_000_000, at(0)),
+        (2, 7, 11, "carts", 1_001_000, at(1)),
+        (3, 7, 12, "orders", 1_002_000, at(2)),
+        (4, 7, 11, "orders", 1_002_000 + 31 * 60_000, at(31 * 60)),
+        (5, 7, 11, "clicks", 1_003_000 + 31 * 60_000, at(32 * 60)),
+    ], LOG_DDL)
+    lists = spark.createDataFrame([(n, [90], [11], None) for n in range(1, 6)], "event_id bigint, predicted_clicks "
+                                  "array<bigint>, predicted_carts array<bigint>, predicted_orders array<bigint>")
+    hits = recommend.replay_hits(recommend.live_histories(normalize_events(log)), lists)
+    assert {r.event_id: r.is_hit for r in hits.collect()} == {2: True, 3: False}
+
+
 def test_online_hits_rules(spark):
     # Made-up events and prediction rows: a first-event cart, a hit, a miss, and a stale list.
     log = spark.createDataFrame([
