@@ -35,6 +35,7 @@ LAYER_NORM_EPS = 1e-5
 DEFAULT_CACHE_BYTES = 1 << 30
 QUERY_BLOCK = 256
 ITEM_BLOCK = 65536
+ITEM_TILE = 2048
 
 # Offsets of the three objectives in one ranked list of k + 10 items.
 OBJECTIVE_OFFSETS = {CLICKS: 0, CARTS: 2, ORDERS: 5}
@@ -110,34 +111,49 @@ class Catalogue:
         self.dim = dim
         self.dataset = ds.dataset(path, format="parquet")
         self.held = None
-        if self.dataset.count_rows() * dim * 8 <= cache_bytes:
+        kind = self.dataset.schema.field("embedding").type.value_type.to_pandas_dtype()
+        rows = self.dataset.count_rows()
+        if rows * dim * np.dtype(kind).itemsize <= cache_bytes:
             files = self.dataset.filesystem.get_file_info(self.dataset.files)
             version = tuple((f.path, f.size, f.mtime_ns) for f in files)
             known, self.held = Catalogue._cache.get(path, (None, None))
             if known != version:
-                self.held = self._sorted(self.dataset.to_table(columns=["item_index", "embedding"]))
+                self.held = self._sorted(rows, kind)
                 Catalogue._cache[path] = version, self.held
 
-    def _sorted(self, table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    def _sorted(self, rows: int, kind: type) -> tuple[np.ndarray, np.ndarray]:
         """Distinct indices in order, with their embeddings; of a repeated index, the last row."""
-        idx, vecs = self._arrays(table)
+        idx, vecs, n = np.empty(rows, dtype=np.int64), np.empty((rows, self.dim), dtype=kind), 0
+        for some, their in self._read():
+            idx[n:n + len(some)], vecs[n:n + len(some)] = some, their
+            n += len(some)
+        if (idx[1:] > idx[:-1]).all():
+            return idx, vecs
         items, last = np.unique(idx[::-1], return_index=True)
         return items, vecs[::-1][last]
 
-    def _arrays(self, table) -> tuple[np.ndarray, np.ndarray]:
-        idx = table.column("item_index").to_numpy()
-        emb = table.column("embedding").combine_chunks()
-        vals = emb.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-        return idx.astype(np.int64), vals.reshape(len(idx), self.dim)
+    def _read(self):
+        """``(indices, embeddings)`` of every row, a block at a time; nothing is read far ahead."""
+        for batch in self.dataset.to_batches(columns=["item_index", "embedding"], batch_size=ITEM_BLOCK,
+                                             batch_readahead=1, fragment_readahead=1, use_threads=False):
+            vals = batch.column("embedding").flatten().to_numpy(zero_copy_only=False)
+            yield batch.column("item_index").to_numpy().astype(np.int64), vals.reshape(batch.num_rows, self.dim)
 
     def lookup(self, idx: np.ndarray) -> np.ndarray:
         """Embeddings of an array of indices, zeros where absent."""
         wanted = np.unique(idx)
         found = np.zeros((len(wanted), self.dim), dtype=np.float64)
-        for items, vecs in [self.held] if self.held is not None else self.blocks():
-            at = np.minimum(np.searchsorted(wanted, items), len(wanted) - 1)
-            hit = wanted[at] == items
-            found[at[hit]] = vecs[hit]
+        if self.held is not None:
+            items, vecs = self.held
+            if len(items):
+                at = np.minimum(np.searchsorted(items, wanted), len(items) - 1)
+                hit = items[at] == wanted
+                found[hit] = vecs[at[hit]]
+        else:
+            for items, vecs in self._read():
+                at = np.minimum(np.searchsorted(wanted, items), len(wanted) - 1)
+                hit = wanted[at] == items
+                found[at[hit]] = vecs[hit]
         return found[np.searchsorted(wanted, idx)]
 
     def blocks(self):
@@ -147,8 +163,7 @@ class Catalogue:
             for s in range(int(np.searchsorted(items, 1)), len(items), ITEM_BLOCK):
                 yield items[s:s + ITEM_BLOCK], vecs[s:s + ITEM_BLOCK]
             return
-        for batch in self.dataset.to_batches(columns=["item_index", "embedding"], batch_size=ITEM_BLOCK):
-            idx, vecs = self._arrays(pa.Table.from_batches([batch]))
+        for idx, vecs in self._read():
             keep = idx >= 1
             yield idx[keep], vecs[keep]
 
@@ -157,27 +172,86 @@ def top_k_numpy(vectors: np.ndarray, seen: list[np.ndarray], catalogue: Catalogu
     """Exact top-k items by dot product, excluding each row's seen indices.
 
     Returns ``(indices, scores)`` of shape ``[B, k]``; missing slots hold -1 /
-    -inf when fewer than k items remain. Ties go to the smaller index, except
-    among items tied exactly at the k-th score, where any of them may be kept.
+    -inf when fewer than k items remain. Ties go to the smaller index. The
+    catalogue is read once for all rows.
     """
-    b = len(vectors)
-    best_s = np.full((b, k), -np.inf)
-    best_i = np.full((b, k), -1, dtype=np.int64)
+    parts = [_Leaders(vectors[s:s + QUERY_BLOCK], seen[s:s + QUERY_BLOCK], k)
+             for s in range(0, len(vectors), QUERY_BLOCK)]
     for idx, emb in catalogue.blocks():
-        if len(idx) == 0:
-            continue
-        scores = vectors @ emb.T
-        _exclude(scores, idx, seen)
-        cand_s = np.concatenate([best_s, scores], axis=1)
-        cand_i = np.concatenate([best_i, np.broadcast_to(idx, (b, len(idx)))], axis=1)
-        if cand_s.shape[1] > k:
-            part = np.argpartition(-cand_s, k - 1, axis=1)[:, :k]
-            cand_s = np.take_along_axis(cand_s, part, axis=1)
-            cand_i = np.take_along_axis(cand_i, part, axis=1)
-        order = np.lexsort((np.where(cand_i < 0, np.iinfo(np.int64).max, cand_i), -cand_s), axis=1)
-        best_s = np.take_along_axis(cand_s, order, axis=1)
-        best_i = np.take_along_axis(cand_i, order, axis=1)
-    return best_i, best_s
+        single = emb.astype(np.float32, copy=False)
+        sizes = np.sqrt(np.einsum("ij,ij->i", emb, emb, dtype=np.float64))
+        largest = sizes[np.isfinite(sizes)].max(initial=0.0)
+        for part in parts:
+            part.add(idx, emb, single, largest)
+    for part in parts:
+        part.settle()
+    if not parts:
+        return np.zeros((0, k), dtype=np.int64), np.zeros((0, k))
+    return np.concatenate([p.items for p in parts]), np.concatenate([p.scores for p in parts])
+
+
+class _Leaders:
+    """The best ``k`` unseen items so far for a few vectors.
+
+    Single-precision scores, which are fast, only tell which items cannot be
+    among the best: those below the k-th best score by more than the rounding
+    error. The others are scored in double precision.
+    """
+
+    ROUNDING = 4e-6  # of a single-precision dot product of 32 terms, relative to both lengths
+
+    def __init__(self, vectors: np.ndarray, seen: list[np.ndarray], k: int):
+        self.vectors, self.k, self.seen = vectors, k, seen
+        self.single = vectors.astype(np.float32)
+        self.sizes = np.sqrt((vectors ** 2).sum(axis=1))
+        self.items = np.full((len(vectors), k), -1, dtype=np.int64)
+        self.scores = np.full((len(vectors), k), -np.inf)
+        self.waiting, self.n_waiting = [], 0
+        self.seen_items = np.unique(np.concatenate(seen))
+        rows = np.repeat(np.arange(len(seen)), [len(x) for x in seen])
+        self.seen_keys = np.sort(rows * len(self.seen_items) + np.searchsorted(self.seen_items, np.concatenate(seen)))
+
+    def add(self, idx: np.ndarray, emb: np.ndarray, single: np.ndarray, largest: float) -> None:
+        """Take in a block of items; ``largest`` is the length of its longest embedding."""
+        slack = self.ROUNDING * largest * self.sizes
+        for s in range(0, len(idx), ITEM_TILE):
+            scores = self.single @ single[s:s + ITEM_TILE].T
+            least = self.scores[:, -1] - slack
+            if self.n_waiting == 0 and scores.shape[1] > self.k and np.isneginf(least).any():
+                _exclude(scores, idx[s:s + ITEM_TILE], self.seen)
+                least = np.maximum(least, np.partition(scores, -self.k, axis=1)[:, -self.k] - 2 * slack)
+            hits = np.flatnonzero(scores >= np.nextafter(least.astype(np.float32), np.float32(-np.inf))[:, None])
+            if len(hits):
+                rows, at = np.divmod(hits, scores.shape[1])
+                self._wait(rows, idx[s + at], emb[s + at])
+            if self.n_waiting > 2 * self.k * len(self.vectors) or np.isneginf(self.scores[:, -1]).any():
+                self.settle()
+
+    def _wait(self, rows: np.ndarray, items: np.ndarray, emb: np.ndarray) -> None:
+        if len(self.seen_items):
+            p = np.minimum(np.searchsorted(self.seen_items, items), len(self.seen_items) - 1)
+            keys = rows * len(self.seen_items) + p
+            q = np.minimum(np.searchsorted(self.seen_keys, keys), len(self.seen_keys) - 1)
+            new = (self.seen_items[p] != items) | (self.seen_keys[q] != keys)
+            rows, items, emb = rows[new], items[new], emb[new]
+        scores = np.einsum("ij,ij->i", self.vectors[rows], emb, dtype=np.float64)
+        self.waiting.append((rows, items, scores))
+        self.n_waiting += len(rows)
+
+    def settle(self) -> None:
+        """Merge the waiting items into the best ones."""
+        if not self.n_waiting:
+            return
+        held = np.nonzero(self.items >= 0)
+        rows, items, scores = (np.concatenate(x) for x in zip(
+            (held[0], self.items[held], self.scores[held]), *self.waiting))
+        order = np.lexsort((items, -scores, rows))
+        rows, items, scores = rows[order], items[order], scores[order]
+        place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        best = place < self.k
+        self.items[rows[best], place[best]] = items[best]
+        self.scores[rows[best], place[best]] = scores[best]
+        self.waiting, self.n_waiting = [], 0
 
 
 def _exclude(scores: np.ndarray, idx: np.ndarray, seen: list[np.ndarray]) -> None:
@@ -195,6 +269,14 @@ def _exclude(scores: np.ndarray, idx: np.ndarray, seen: list[np.ndarray]) -> Non
     scores[rows[hit], order[p_clip[hit]]] = -np.inf
 
 
+def encode_rows(idx: np.ndarray, mask: np.ndarray, catalogue: Catalogue, weights: dict[str, np.ndarray]) -> np.ndarray:
+    """Encoder vectors of many rows of item indices, a few rows at a time; the catalogue is searched once."""
+    items, at = np.unique(idx, return_inverse=True)
+    emb, at = catalogue.lookup(items), at.reshape(idx.shape)
+    return np.concatenate([encode_numpy(emb[at[s:s + QUERY_BLOCK]], mask[s:s + QUERY_BLOCK], weights)
+                           for s in range(0, len(idx), QUERY_BLOCK)])
+
+
 def _split_rows(values: np.ndarray, parents: np.ndarray, n: int) -> list[np.ndarray]:
     """Per-row distinct indices (value + 1) of a flattened list column."""
     if not len(values):
@@ -253,27 +335,22 @@ def encode_sequences(histories: DataFrame, item_vectors_path: str, weights: dict
             keep = lengths > 0
             if not keep.any():
                 continue
-            emb = catalogue.lookup(idx[keep])
-            vec = encode_numpy(emb, mask[keep], weights)
+            vec = encode_rows(idx[keep], mask[keep], catalogue, weights)
             cols = [batch.column(c).filter(pa.array(keep)) for c in keys]
             yield pa.RecordBatch.from_arrays(cols + [_fixed_vectors(vec)], names=keys + ["vector"])
 
     return spread(histories.select(*keys, "items")).mapInArrow(run, out_schema)
 
 
-def sequence_top_k(histories: DataFrame, item_vectors_path: str, weights: dict[str, np.ndarray],
+def sequence_lists(histories: DataFrame, item_vectors_path: str, weights: dict[str, np.ndarray],
                    keys: Sequence[str] = ("session",), k: int = 20, max_len: int = MAX_LEN,
                    cache_bytes: int = DEFAULT_CACHE_BYTES) -> DataFrame:
-    """Encode each non-empty history and rank the whole catalogue against it.
+    """Encode each non-empty history and rank the whole catalogue against it: ``keys..., aids, scores``.
 
-    Padding and every item of the history are excluded; ``aid = index - 1``;
-    ranks from 1. Histories with no items give nothing.
+    Padding and every item of the history are excluded; ``aid = index - 1``.
+    Histories with no items give nothing.
     """
     keys = list(keys)
-    key_fields = [histories.schema[c] for c in keys]
-    out_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in key_fields) + \
-        ", rank int, aid bigint, score double"
-
     ship_package(histories.sparkSession)
 
     def run(batches):
@@ -281,12 +358,28 @@ def sequence_top_k(histories: DataFrame, item_vectors_path: str, weights: dict[s
         for batch in batches:
             idx, mask, seen, lengths = _histories_to_inputs(batch, catalogue, max_len)
             rows = np.nonzero(lengths > 0)[0]
-            for s in range(0, len(rows), QUERY_BLOCK):
-                sel = rows[s:s + QUERY_BLOCK]
-                vec = encode_numpy(catalogue.lookup(idx[sel]), mask[sel], weights)
-                yield _ranked_batch(batch, keys, sel, *top_k_numpy(vec, [seen[r] for r in sel], catalogue, k))
+            if len(rows):
+                vec = encode_rows(idx[rows], mask[rows], catalogue, weights)
+                yield _ranked_batch(batch, keys, rows, *top_k_numpy(vec, [seen[r] for r in rows], catalogue, k))
+
+    return spread(histories.select(*keys, "items")).mapInArrow(run, _lists_schema(histories, keys))
 
-    return spread(histories.select(*keys, "items")).mapInArrow(run, out_schema)
+
+def sequence_top_k(histories: DataFrame, item_vectors_path: str, weights: dict[str, np.ndarray],
+                   keys: Sequence[str] = ("session",), k: int = 20, max_len: int = MAX_LEN,
+                   cache_bytes: int = DEFAULT_CACHE_BYTES) -> DataFrame:
+    """``sequence_lists`` with one row per item: ``keys..., rank, aid, score``, ranks from 1."""
+    return _by_rank(sequence_lists(histories, item_vectors_path, weights, keys, k, max_len, cache_bytes), keys)
+
+
+def _lists_schema(rows: DataFrame, keys: Sequence[str]) -> str:
+    return ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in keys) + \
+        ", aids array<bigint>, scores array<double>"
+
+
+def _by_rank(lists: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return lists.select(*keys, F.posexplode(F.arrays_zip("aids", "scores")).alias("_pos", "_item")).select(
+        *keys, (F.col("_pos") + 1).alias("rank"), F.col("_item.aids").alias("aid"), F.col("_item.scores").alias("score"))
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -301,16 +394,14 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def _ranked_batch(batch, keys, sel, best_i, best_s):
-    k = best_i.shape[1]
     valid = (best_i >= 0) & np.isfinite(best_s)
-    row_of = np.repeat(sel, k).reshape(len(sel), k)[valid]
-    ranks = np.tile(np.arange(1, k + 1, dtype=np.int32), (len(sel), 1))[valid]
-    take = pa.array(row_of, type=pa.int64())
-    cols = [batch.column(c).take(take) for c in keys]
+    offsets = pa.array(np.concatenate([[0], np.cumsum(valid.sum(axis=1))]), type=pa.int32())
+    take = pa.array(sel, type=pa.int64())
     return pa.RecordBatch.from_arrays(
-        cols + [pa.array(ranks, type=pa.int32()), pa.array(best_i[valid] - 1, type=pa.int64()),
-                pa.array(best_s[valid], type=pa.float64())],
-        names=keys + ["rank", "aid", "score"])
+        [batch.column(c).take(take) for c in keys]
+        + [pa.ListArray.from_arrays(offsets, pa.array(best_i[valid] - 1, type=pa.int64())),
+           pa.ListArray.from_arrays(offsets, pa.array(best_s[valid], type=pa.float64()))],
+        names=keys + ["aids", "scores"])
 
 
 def score_top_k(vectors: DataFrame, histories: DataFrame, item_vectors_path: str,
@@ -322,10 +413,6 @@ def score_top_k(vectors: DataFrame, histories: DataFrame, item_vectors_path: str
     """
     keys = list(keys)
     joined = vectors.join(histories.select(*keys, "items"), keys, "inner")
-    key_fields = [joined.schema[c] for c in keys]
-    out_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in key_fields) + \
-        ", rank int, aid bigint, score double"
-
     ship_package(vectors.sparkSession)
 
     def run(batches):
@@ -339,11 +426,10 @@ def score_top_k(vectors: DataFrame, histories: DataFrame, item_vectors_path: str
             iparents, ivals = _list_values(batch.column("items"))
             seen = _split_rows(ivals, iparents, n)
             rows = np.nonzero(np.bincount(iparents, minlength=n) > 0)[0] if len(iparents) else np.zeros(0, int)
-            for s in range(0, len(rows), QUERY_BLOCK):
-                sel = rows[s:s + QUERY_BLOCK]
-                yield _ranked_batch(batch, keys, sel, *top_k_numpy(vec[sel], [seen[r] for r in sel], catalogue, k))
+            if len(rows):
+                yield _ranked_batch(batch, keys, rows, *top_k_numpy(vec[rows], [seen[r] for r in rows], catalogue, k))
 
-    return spread(joined.select(*keys, "vector", "items")).mapInArrow(run, out_schema)
+    return _by_rank(spread(joined.select(*keys, "vector", "items")).mapInArrow(run, _lists_schema(joined, keys)), keys)
 
 
 def sequence_multi_objective(ranked: DataFrame, keys: Sequence[str] = ("session",), k: int = 20) -> DataFrame:
@@ -352,7 +438,6 @@ def sequence_multi_objective(ranked: DataFrame, keys: Sequence[str] = ("session"
     Clicks take ranks 1 to k, carts 3 to k + 2, orders 6 to k + 5; the rank
     restarts at 1 in each objective. A shorter list gives shorter slices.
     """
-    keys = list(keys)
     parts = []
     for objective, offset in OBJECTIVE_OFFSETS.items():
         part = ranked.filter((F.col("rank") > offset) & (F.col("rank") <= offset + k)).select(
@@ -379,3 +464,10 @@ class SequenceRecommender:
         ranked = sequence_top_k(histories, self.path, self.weights, keys, k + self.extra,
                                 self.max_len, self.cache_bytes)
         return sequence_multi_objective(ranked, keys, k)
+
+    def lists(self, histories: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+        """The same recommendations with one row per history: ``keys..., clicks, carts, orders``."""
+        ranked = sequence_lists(histories, self.path, self.weights, keys, k + self.extra,
+                                self.max_len, self.cache_bytes)
+        return ranked.select(*keys, *[F.slice("aids", offset + 1, k).alias(objective)
+                                      for objective, offset in OBJECTIVE_OFFSETS.items()])

@@ -130,3 +130,27 @@ def test_catalogue_follows_its_files_and_takes_sparse_indices(tmp_path):
         found = catalogue.lookup(np.array([[0, 5, 7, 10**12]]))
         assert found[0, :, 0].tolist() == [0.0, -value, 0.0, value]
         assert sorted(i for items, _ in catalogue.blocks() for i in items) == [5, 10**12]
+
+
+def test_search_is_exact_among_near_and_equal_scores_and_reads_the_catalogue_once():
+    random = np.random.default_rng(3)
+    emb = np.repeat(random.normal(size=(1500, sequence.HIDDEN)), 4, axis=0)
+    emb[::2] *= 1 + 1e-9  # apart in double precision only
+    items, reads = np.arange(1, len(emb) + 1), []
+
+    class Blocks:
+        def blocks(self):
+            reads.append(1)
+            for s in range(0, len(items), 2500):
+                yield items[s:s + 2500], emb[s:s + 2500]
+
+    vectors = random.normal(size=(sequence.QUERY_BLOCK + 5, sequence.HIDDEN))
+    seen = [np.unique(random.integers(1, len(emb), n % 7 * 40)) for n in range(len(vectors))]
+    found, scores = sequence.top_k_numpy(vectors, seen, Blocks(), 7)
+    for vector, barred, best, their in zip(vectors, seen, found, scores):
+        exact = np.einsum("j,ij->i", vector, emb)
+        exact[barred - 1] = -np.inf
+        want = np.lexsort((items, -exact.round(12)))[:7]
+        assert best.tolist() == items[want].tolist()
+        assert np.allclose(their, exact[want], rtol=0, atol=1e-12)
+    assert len(reads) == 1
