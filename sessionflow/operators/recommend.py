@@ -5,10 +5,8 @@ prefixes) and ``items array<bigint>`` in time order. Results are long form
 ``keys..., objective, rank, aid[, score]``; ``ranked_lists`` turns them into the
 three ranked arrays served per request.
 
-Co-visitation scoring is a join of the exploded histories with the matrices
-on the item, then one aggregation per (key, objective, candidate) that also
-carries the seen-item flag, so removing seen items needs no extra anti-join
-shuffle. Popular items are a bounded top-k table (at most 3 * 2k rows), so
+Co-visitation scoring joins history events with the packed neighbours of their
+items and ranks them per history (``neighbours``). Popular items are a bounded top-k table (at most 3 * 2k rows), so
 they travel as a scalar subquery of three arrays.
 """
 
@@ -21,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionflow.functions.events import CARTS, CLICKS, EVENT_TYPES, ORDERS
-from sessionflow.operators.ranking import top_k_per_group
+from sessionflow.operators.neighbours import neighbour_lists
 
 EXACT = "decimal(38,0)"
 BUYS = "buys"
@@ -81,29 +79,18 @@ def covisit_recommend(histories: DataFrame, model: CovisitModel, keys: Sequence[
         return histories.sparkSession.createDataFrame(
             [], ", ".join([f"{c} {histories.schema[c].dataType.simpleString()}" for c in keys])
             + ", objective string, rank int, aid bigint, score double")
-    hist = exploded(histories, keys)
-    cand = (hist.join(edges, hist["aid"] == edges["aid1"], "inner")
-            .select(*keys, "objective", F.col("aid2").alias("aid"), "exact", "scale", F.lit(0).alias("seen")))
-    seen = (hist.select(*keys, "aid").distinct()
-            .select(*keys, F.explode(F.array(F.lit(CLICKS), F.lit(BUYS))).alias("objective"), "aid",
-                    F.lit(None).cast(EXACT).alias("exact"), F.lit(None).cast("double").alias("scale"),
-                    F.lit(1).alias("seen")))
-    scored = (cand.unionByName(seen)
-              .groupBy(*keys, "objective", "aid")
-              .agg(F.sum("exact").alias("exact"), F.max("scale").alias("scale"), F.max("seen").alias("seen"))
-              .filter((F.col("seen") == 0) & F.col("exact").isNotNull()))
-    ranked = top_k_per_group(scored, keys + ["objective"], [F.col("exact").desc(), F.col("aid").asc()], k)
-    out = ranked.select(
-        *keys, "objective", F.col("rank").cast("int").alias("rank"), "aid",
-        (F.col("exact").cast("double") / F.col("scale")).alias("score"),
-    )
-    return _expand_buys(out)
+    lists = neighbour_lists(histories, _neighbour_edges(edges), keys, k)
+    parts = [F.struct(F.lit(objective).alias("objective"), F.arrays_zip(F.col(aids).alias("aid"), F.col(scores).alias("score"))
+                      .alias("list"))
+             for objective, aids, scores in ((CLICKS, "clicks", "click_scores"), (CARTS, "buys", "buy_scores"),
+                                             (ORDERS, "buys", "buy_scores"))]
+    return (lists.select(*keys, F.explode(F.array(*parts)).alias("_o"))
+            .select(*keys, "_o.objective", F.posexplode("_o.list").alias("_pos", "_item"))
+            .select(*keys, "objective", (F.col("_pos") + 1).alias("rank"), "_item.aid", "_item.score"))
 
 
-def _expand_buys(df: DataFrame) -> DataFrame:
-    objective = F.when(F.col("objective") == BUYS, F.array(F.lit(CARTS), F.lit(ORDERS))).otherwise(
-        F.array(F.col("objective")))
-    return df.withColumn("objective", F.explode(objective))
+def _neighbour_edges(edges: DataFrame) -> DataFrame:
+    return edges.select("aid1", "aid2", (F.col("objective") == BUYS).alias("buys"), "exact", "scale")
 
 
 def popular_pool(popular: DataFrame, depth: int, time_scope: str = "all_time") -> DataFrame:
@@ -170,13 +157,17 @@ def cold_start_recommend(histories: DataFrame, covisit: DataFrame, popular: Data
                                                  F.coalesce(F.col(t), F.array().cast("array<bigint>")).alias("recs"),
                                                  pool[f"pool_{t}"].alias("pool"))
                                         for t in OBJECTIVES])).alias("o")))
-    recs_col, pool_col, items = F.col("o.recs"), F.col("o.pool"), F.col("items")
-    fill = F.filter(pool_col, lambda x: ~F.array_contains(items, x) & ~F.array_contains(recs_col, x))
     filled = base.select(*keys, F.col("o.objective").alias("objective"),
-                         F.slice(F.concat(recs_col, fill), 1, k).alias("_list"))
+                         _filled(F.col("items"), F.col("o.recs"), F.col("o.pool"), k).alias("_list"))
     return _explode_list(filled, keys, "_list").unionByName(popular_recommend(histories, popular, keys, k))
 
 
+def _filled(items: Column, recs: Column, pool: Column, k: int) -> Column:
+    """A list topped up to ``k`` from a pool, without items that are in the history or the list."""
+    fill = F.filter(pool, lambda x: ~F.array_contains(items, x) & ~F.array_contains(recs, x))
+    return F.slice(F.concat(recs, fill), 1, k)
+
+
 def successor_recommend(histories: DataFrame, keys: Sequence[str] = ("session",), k: int = 20) -> DataFrame:
     """Model-free fallback, only on request: the ``k`` item ids following the last seen item."""
     keys = list(keys)
@@ -198,33 +189,44 @@ def route(length: Column, cold_below: int = 3, sequence_from: int = 10) -> Colum
 
 def hybrid_recommend(histories: DataFrame, model: CovisitModel, popular: DataFrame, sequence_fn,
                      keys: Sequence[str] = ("session",), k: int = 20,
-                     cold_below: int = 3, sequence_from: int = 10) -> DataFrame:
+                     cold_below: int = 3, sequence_from: int = 10, growing: Sequence[str] = ()) -> DataFrame:
     """Route each key by history length and return ``session_length, model_used`` and three lists.
 
     ``sequence_fn(histories, keys, k)`` gives the sequence model's long-form
-    lists. Each recommender runs only on the keys routed to it. The
-    co-visitation tier gets no popular fill, so its lists may be short.
+    lists; if it has a method ``lists``, that gives them with one row per key.
+    Each recommender runs only on the keys routed to it. The co-visitation
+    tier gets no popular fill, so its lists may be short. Live histories name
+    in ``growing`` the columns that tell them apart (see ``neighbour_lists``).
     """
     keys = list(keys)
     n = F.coalesce(F.size("items"), F.lit(0))
-    routed = histories.select(*keys, "items", n.cast("bigint").alias("session_length"),
-                              route(n, cold_below, sequence_from).alias("model_used"))
-    cold = routed.filter(F.col("model_used") == COLD_START).select(*keys, "items")
-    mid = routed.filter(F.col("model_used") == COVISITATION).select(*keys, "items")
-    deep = routed.filter(F.col("model_used") == SEQUENCE_MODEL).select(*keys, "items")
-    cold_cov = covisit_recommend(cold, model, keys, k)
-    long = (cold_start_recommend(cold, cold_cov, popular, keys, k)
-            .unionByName(covisit_recommend(mid, model, keys, k).drop("score"))
-            .unionByName(sequence_fn(deep, keys, k)))
-    lists = ranked_lists(long, keys)
-    empty = F.array().cast("array<bigint>")
-    out = routed.join(lists, keys, "left")
-    return out.select(
-        *keys, "session_length", "model_used",
-        F.coalesce(F.col(CLICKS), empty).alias("predicted_clicks"),
-        F.coalesce(F.col(CARTS), empty).alias("predicted_carts"),
-        F.coalesce(F.col(ORDERS), empty).alias("predicted_orders"),
-    )
+    none = F.array().cast("array<bigint>")
+    pool = popular_pool(popular, 2 * k).scalar()
+
+    def tier(lists, length, clicks, carts, orders):
+        return lists.select(*keys, length.cast("bigint").alias("session_length"),
+                            route(length, cold_below, sequence_from).alias("model_used"),
+                            clicks.alias("predicted_clicks"), carts.alias("predicted_carts"),
+                            orders.alias("predicted_orders"))
+
+    unseen = tier(histories.filter(n == 0), F.lit(0), *[F.slice(pool[f"pool_{t}"], 1, k) for t in OBJECTIVES])
+    short = histories.filter((n > 0) & (n < sequence_from))
+    edges = _edges(model)
+    if edges is None:
+        near = short.select(*keys, "items", none.alias("clicks"), none.alias("buys"))
+    else:
+        near = neighbour_lists(short, _neighbour_edges(edges), keys, k, growing)
+    near = near.withColumns({f"_pool_{t}": pool[f"pool_{t}"] for t in OBJECTIVES})
+    few = tier(near, F.size("items"), *[
+        F.when(F.size("items") < cold_below, _filled(F.col("items"), F.col(recs), F.col(f"_pool_{t}"), k))
+        .otherwise(F.col(recs)) for t, recs in ((CLICKS, "clicks"), (CARTS, "buys"), (ORDERS, "buys"))])
+    deep = histories.filter(n >= sequence_from)
+    if hasattr(sequence_fn, "lists"):
+        ranked = sequence_fn.lists(deep.withColumn("_n", n), [*keys, "_n"], k)
+    else:
+        ranked = deep.select(*keys, n.alias("_n")).join(ranked_lists(sequence_fn(deep, keys, k), keys), keys, "left")
+    many = tier(ranked, F.col("_n"), *[F.coalesce(F.col(t), none) for t in OBJECTIVES])
+    return unseen.unionByName(few).unionByName(many)
 
 
 def covisit_coverage(histories: DataFrame, model: CovisitModel, keys: Sequence[str] = ("session",),
@@ -273,8 +275,9 @@ def live_histories(events: DataFrame, ttl_ms: int | None = 30 * 60 * 1000,
     ``events`` are normalised (``event_id, session, aid, type, ts, seq``). A
     gap of at least ``ttl_ms`` in ``ts`` to the previous event (``seq`` order)
     starts a new history; ``ttl_ms=None`` never expires. Emits ``event_id,
-    session, aid, type, items`` (aids of the history, this event last) and
-    ``prev_event_id`` (the previous event of the same history, else null).
+    session, aid, type, items`` (aids of the history, this event last),
+    ``prev_event_id`` (the previous event of the same history, else null) and
+    ``history`` (the number of the live history in its session).
 
     Sessions are cut into ranges of ``seq_bucket`` sequence numbers so that
     no task orders more than one range of a session. The previous event, the
@@ -312,6 +315,7 @@ def live_histories(events: DataFrame, ttl_ms: int | None = 30 * 60 * 1000,
         F.concat(F.coalesce("_before", F.array().cast("array<bigint>")),
                  F.collect_list("aid").over(grown)).alias("items"),
         F.when(F.col("_start") == 0, F.col("_prev.event_id")).alias("prev_event_id"),
+        F.col("_seg").alias("history"),
     )
 
 
@@ -322,14 +326,15 @@ def prediction_log(events: DataFrame, model: CovisitModel, popular: DataFrame, s
     Each event is a key of its own (``event_id``), recommended from its live
     history by ``hybrid_recommend``.
     """
-    hist = live_histories(events, ttl_ms).select("event_id", "session", "items")
+    hist = live_histories(events, ttl_ms)
     return recommend_histories(hist, model, popular, sequence_fn, k)
 
 
 def recommend_histories(histories: DataFrame, model: CovisitModel, popular: DataFrame, sequence_fn,
                         k: int = 20) -> DataFrame:
-    """``hybrid_recommend`` keyed by event over live histories (``event_id, session, items``)."""
-    out = hybrid_recommend(histories, model, popular, sequence_fn, keys=["event_id", "session"], k=k)
+    """``hybrid_recommend`` keyed by event over the rows of ``live_histories``."""
+    out = hybrid_recommend(histories, model, popular, sequence_fn, keys=["event_id", "session"], k=k,
+                           growing=["session", "history"])
     return out.select("event_id", "session", "session_length", "model_used",
                       "predicted_clicks", "predicted_carts", "predicted_orders")
 
