@@ -29,7 +29,7 @@ from sessionflow.runtime import ship_package
 from sessionflow.sources.sinks import append_once, read_all, read_batch, upsert_once
 
 HISTORY_SCHEMA = ("event_id long, session long, type string, session_length long, history array<long>, "
-                  "prev_event_id long")
+                  "prev_event_id long, grown_from long")
 STATE_SCHEMA = "last_ts long, last_event_id long, items array<long>, last_created_ms long"
 
 
@@ -69,7 +69,7 @@ def _session_state_fn(ttl_ms: int | None, idle_ms: int):
             "event_id": ids, "session": pdf["session"].to_numpy(dtype=np.int64)[order],
             "type": pdf["type"].to_numpy(dtype=object)[order],
             "session_length": np.array([len(h) for h in histories], dtype=np.int64),
-            "history": histories, "prev_event_id": prev,
+            "history": histories, "prev_event_id": prev, "grown_from": ids[np.maximum(starts, 0)],
         }, copy=False)
 
     return step
@@ -84,6 +84,7 @@ def stream_session_state(event_log_stream: DataFrame, ttl_ms: int | None = SESSI
     the session's last insert time plus ``idle``, which must exceed the
     longest upload delay for streamed results to equal the batch form. Rows
     delivered more than ``watermark`` behind the newest one are dropped.
+    ``grown_from`` is the first event of the same history in the micro-batch.
     """
     ship_package(event_log_stream.sparkSession)
     idle_ms = int(pd.Timedelta(idle).total_seconds() * 1000)
@@ -128,8 +129,9 @@ def stream_recommend(event_log_stream: DataFrame, model: CovisitModel, popular:
         staged_sink(batch, batch_id)
         spark = batch.sparkSession
         stored = read_batch(spark, f"{root}/live_histories", batch_id)
-        preds = hybrid_recommend(stored.select("event_id", "session", F.col("history").alias("items")),
-                                 model, popular, sequence_fn, keys=["event_id", "session"], k=k)
+        preds = hybrid_recommend(stored.select("event_id", "session", F.col("history").alias("items"), "grown_from"),
+                                 model, popular, sequence_fn, keys=["event_id", "session"], k=k,
+                                 growing=["session", "grown_from"])
         pred_sink(preds.withColumn("created_at", F.current_timestamp()), batch_id)
         hits = hit_checks(stored, read_all(spark, f"{root}/prediction_log"))
         hit_sink(hits.withColumn("created_at", F.current_timestamp()), batch_id)
