@@ -23,6 +23,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -134,10 +135,13 @@ class Catalogue:
 
     def _read(self):
         """``(indices, embeddings)`` of every row, a block at a time; nothing is read far ahead."""
-        for batch in self.dataset.to_batches(columns=["item_index", "embedding"], batch_size=ITEM_BLOCK,
-                                             batch_readahead=1, fragment_readahead=1, use_threads=False):
-            vals = batch.column("embedding").flatten().to_numpy(zero_copy_only=False)
-            yield batch.column("item_index").to_numpy().astype(np.int64), vals.reshape(batch.num_rows, self.dim)
+        for name in self.dataset.files:
+            with self.dataset.filesystem.open_input_file(name) as file:
+                for batch in pq.ParquetFile(file).iter_batches(ITEM_BLOCK, columns=["item_index", "embedding"],
+                                                               use_threads=False):
+                    vals = batch.column("embedding").flatten().to_numpy(zero_copy_only=False)
+                    yield (batch.column("item_index").to_numpy().astype(np.int64),
+                           vals.reshape(batch.num_rows, self.dim))
 
     def lookup(self, idx: np.ndarray) -> np.ndarray:
         """Embeddings of an array of indices, zeros where absent."""

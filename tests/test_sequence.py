@@ -154,3 +154,17 @@ def test_search_is_exact_among_near_and_equal_scores_and_reads_the_catalogue_onc
         assert best.tolist() == items[want].tolist()
         assert np.allclose(their, exact[want], rtol=0, atol=1e-12)
     assert len(reads) == 1
+
+
+def test_a_large_catalogue_is_not_held_in_memory(tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    path, n = str(tmp_path / "items.parquet"), 1_600_000
+    emb = pa.FixedSizeListArray.from_arrays(pa.array(np.random.default_rng(1).random(n * 32, dtype=np.float32)), 32)
+    table = pa.table({"item_index": np.arange(n), "embedding": emb.cast(pa.list_(pa.float32()))})
+    pq.write_table(table, path, row_group_size=20_000, use_dictionary=False)
+    del table, emb
+    before = pa.total_allocated_bytes()
+    most = max(pa.total_allocated_bytes() for _ in sequence.Catalogue(path, cache_bytes=0).blocks()) - before
+    assert most < os.path.getsize(path) / 2
