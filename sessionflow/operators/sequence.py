@@ -33,7 +33,7 @@ from sessionflow.runtime import ship_package
 MAX_LEN = 50
 HIDDEN = 32
 LAYER_NORM_EPS = 1e-5
-DEFAULT_CACHE_BYTES = 1 << 30
+DEFAULT_CACHE_BYTES = 1 << 28
 QUERY_BLOCK = 256
 ITEM_BLOCK = 65536
 ITEM_TILE = 2048
