@@ -442,15 +442,10 @@ def sequence_multi_objective(ranked: DataFrame, keys: Sequence[str] = ("session"
     Clicks take ranks 1 to k, carts 3 to k + 2, orders 6 to k + 5; the rank
     restarts at 1 in each objective. A shorter list gives shorter slices.
     """
-    parts = []
-    for objective, offset in OBJECTIVE_OFFSETS.items():
-        part = ranked.filter((F.col("rank") > offset) & (F.col("rank") <= offset + k)).select(
-            *keys, F.lit(objective).alias("objective"), (F.col("rank") - offset).cast("int").alias("rank"), "aid")
-        parts.append(part)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    places = F.array(*[F.struct(F.lit(objective).alias("objective"), (F.col("rank") - offset).cast("int").alias("rank"))
+                       for objective, offset in OBJECTIVE_OFFSETS.items()])
+    placed = ranked.select(*keys, "aid", F.explode(places).alias("_place"))
+    return placed.filter(F.col("_place.rank").between(1, k)).select(*keys, "_place.objective", "_place.rank", "aid")
 
 
 class SequenceRecommender:

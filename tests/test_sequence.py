@@ -168,3 +168,12 @@ def test_a_large_catalogue_is_not_held_in_memory(tmp_path):
     before = pa.total_allocated_bytes()
     most = max(pa.total_allocated_bytes() for _ in sequence.Catalogue(path, cache_bytes=0).blocks()) - before
     assert most < os.path.getsize(path) / 2
+
+
+def test_objectives_share_one_ranking(spark):
+    ranked = spark.range(3).mapInArrow(lambda batches: batches, "id long").selectExpr(
+        "id session", "explode(sequence(1, 30)) rank").selectExpr("session", "rank", "cast(rank as bigint) aid")
+    out = sequence.sequence_multi_objective(ranked)
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert {(r.objective, r["rank"], r.aid) for r in out.collect()} == {
+        (name, n, n + offset) for name, offset in (("clicks", 0), ("carts", 2), ("orders", 5)) for n in range(1, 21)}
