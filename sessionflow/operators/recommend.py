@@ -5,8 +5,10 @@ prefixes) and ``items array<bigint>`` in time order. Results are long form
 ``keys..., objective, rank, aid[, score]``; ``ranked_lists`` turns them into the
 three ranked arrays served per request.
 
-Co-visitation scoring joins history events with the packed neighbours of their
-items and ranks them per history (``neighbours``). Popular items are a bounded top-k table (at most 3 * 2k rows), so
+Co-visitation scoring of sessions is a join of the exploded histories with the
+matrices on the item, then one aggregation per (key, objective, candidate) that
+also carries the seen-item flag. Live histories, which extend one another, are
+scored from packed neighbours instead (``neighbours``). Popular items are a bounded top-k table (at most 3 * 2k rows), so
 they travel as a scalar subquery of three arrays.
 """
 
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from sessionflow.functions.events import CARTS, CLICKS, EVENT_TYPES, ORDERS
 from sessionflow.operators.neighbours import neighbour_lists
+from sessionflow.operators.ranking import top_k_per_group
 
 EXACT = "decimal(38,0)"
 BUYS = "buys"
@@ -79,14 +82,29 @@ def covisit_recommend(histories: DataFrame, model: CovisitModel, keys: Sequence[
         return histories.sparkSession.createDataFrame(
             [], ", ".join([f"{c} {histories.schema[c].dataType.simpleString()}" for c in keys])
             + ", objective string, rank int, aid bigint, score double")
-    lists = neighbour_lists(histories, _neighbour_edges(edges), keys, k)
-    parts = [F.struct(F.lit(objective).alias("objective"), F.arrays_zip(F.col(aids).alias("aid"), F.col(scores).alias("score"))
-                      .alias("list"))
-             for objective, aids, scores in ((CLICKS, "clicks", "click_scores"), (CARTS, "buys", "buy_scores"),
-                                             (ORDERS, "buys", "buy_scores"))]
-    return (lists.select(*keys, F.explode(F.array(*parts)).alias("_o"))
-            .select(*keys, "_o.objective", F.posexplode("_o.list").alias("_pos", "_item"))
-            .select(*keys, "objective", (F.col("_pos") + 1).alias("rank"), "_item.aid", "_item.score"))
+    hist = exploded(histories, keys)
+    cand = (hist.join(edges, hist["aid"] == edges["aid1"], "inner")
+            .select(*keys, "objective", F.col("aid2").alias("aid"), "exact", "scale", F.lit(0).alias("seen")))
+    seen = (hist.select(*keys, "aid").distinct()
+            .select(*keys, F.explode(F.array(F.lit(CLICKS), F.lit(BUYS))).alias("objective"), "aid",
+                    F.lit(None).cast(EXACT).alias("exact"), F.lit(None).cast("double").alias("scale"),
+                    F.lit(1).alias("seen")))
+    scored = (cand.unionByName(seen)
+              .groupBy(*keys, "objective", "aid")
+              .agg(F.sum("exact").alias("exact"), F.max("scale").alias("scale"), F.max("seen").alias("seen"))
+              .filter((F.col("seen") == 0) & F.col("exact").isNotNull()))
+    ranked = top_k_per_group(scored, keys + ["objective"], [F.col("exact").desc(), F.col("aid").asc()], k)
+    out = ranked.select(
+        *keys, "objective", F.col("rank").cast("int").alias("rank"), "aid",
+        (F.col("exact").cast("double") / F.col("scale")).alias("score"),
+    )
+    return _expand_buys(out)
+
+
+def _expand_buys(df: DataFrame) -> DataFrame:
+    objective = F.when(F.col("objective") == BUYS, F.array(F.lit(CARTS), F.lit(ORDERS))).otherwise(
+        F.array(F.col("objective")))
+    return df.withColumn("objective", F.explode(objective))
 
 
 def _neighbour_edges(edges: DataFrame) -> DataFrame:
