@@ -1,10 +1,10 @@
 """Live session histories as keyed streaming state, streamed recommendation, and
 online evaluation over two streams.
 
-Live histories are kept per session with ``applyInPandasWithState``; rows of a
-group arrive unsorted within a micro-batch, so each group is sorted by its order
-key first. They expire with an event-time timeout on the server insert time, so
-idle sessions never accumulate. The online evaluation keeps no state: it stores
+Live histories are kept with ``applyInPandasWithState``, many sessions to a
+group; rows of a group arrive unsorted within a micro-batch, so each group is
+sorted by session and order key first. They expire with an event-time timeout on
+the server insert time, so idle sessions never accumulate. The online evaluation keeps no state: it stores
 what arrives and matches the sessions of each micro-batch again. Sinks are
 idempotent per batch id.
 
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -30,51 +30,81 @@ from sessionflow.sources.sinks import append_once, read_all, read_batch, upsert_
 
 HISTORY_SCHEMA = ("event_id long, session long, type string, session_length long, history array<long>, "
                   "prev_event_id long, grown_from long")
-STATE_SCHEMA = "last_ts long, last_event_id long, items array<long>, last_created_ms long"
+#: One row per shard: an entry per session in every list but ``items``, which holds their histories in turn.
+STATE_SCHEMA = ("session array<long>, last_ts array<long>, last_event_id array<long>, last_created_ms array<long>, "
+                "length array<long>, items array<long>")
+SHARDS = 1024
+
+
+def by_shard(events: DataFrame, shards: int = SHARDS) -> GroupedData:
+    """Group events so that many sessions share a state row: a call of Python per group costs far more than an event."""
+    return events.withColumn("shard", F.pmod(F.xxhash64("session"), F.lit(shards))).groupBy("shard")
 
 
 def _session_state_fn(ttl_ms: int | None, idle_ms: int):
     def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
+        old = [np.array(x, dtype=np.int64) for x in (state.get if state.exists else [[]] * 6)]
+        rows = [p for p in pdfs if len(p)] if not state.hasTimedOut else []
+        found, new = _grow(pd.concat(rows), *old, ttl_ms) if rows else (None, [np.zeros(0, np.int64)] * 6)
+        # Sessions without new events stay until they have been idle for too long.
+        stay = ~np.isin(old[0], new[0]) & (old[3] + idle_ms >= state.getCurrentWatermarkMs())
+        kept = [x[stay] for x in old[:5]] + [old[5][np.repeat(stay, old[4])]]
+        merged = [np.concatenate(x) for x in zip(kept, new)]
+        if len(merged[0]):
+            state.update(tuple(x.tolist() for x in merged))
+            state.setTimeoutTimestamp(int(merged[3].min()) + idle_ms)
+        elif state.exists:
             state.remove()
-            return
-        if state.exists:
-            last_ts, last_id, items, last_created = state.get
-            items = [int(x) for x in items]
-        else:
-            last_ts, last_id, items, last_created = None, None, [], 0
-        frames = [p for p in pdfs if len(p)]
-        if not frames:
-            return
-        pdf = frames[0] if len(frames) == 1 else pd.concat(frames)
-        order = np.argsort(pdf["seq"].to_numpy(), kind="stable")
-        ids = pdf["event_id"].to_numpy(dtype=np.int64)[order]
-        ts = pdf["ts"].to_numpy(dtype=np.int64)[order]
-        aids = pdf["aid"].to_numpy(dtype=np.int64)[order].tolist()
-        n = len(ids)
-        # fresh[i]: event i starts a new history (first ever, or after an idle gap).
-        fresh = np.zeros(n, dtype=bool)
-        fresh[0] = last_ts is None or (ttl_ms is not None and ts[0] - last_ts >= ttl_ms)
-        if ttl_ms is not None and n > 1:
-            fresh[1:] = (ts[1:] - ts[:-1]) >= ttl_ms
-        starts = np.maximum.accumulate(np.where(fresh, np.arange(n), -1)).tolist()
-        base = [] if fresh[0] else items
-        histories = [(base if s < 0 else []) + aids[max(s, 0):i + 1] for i, s in enumerate(starts)]
-        prev_ids = [last_id] + ids[:-1].tolist()
-        prev = np.array([None if f else p for f, p in zip(fresh.tolist(), prev_ids)], dtype=object)
-        last_created = max(int(pdf["created_ms"].max()), last_created)
-        state.update((int(ts[-1]), int(ids[-1]), histories[-1], last_created))
-        state.setTimeoutTimestamp(last_created + idle_ms)
-        yield pd.DataFrame({
-            "event_id": ids, "session": pdf["session"].to_numpy(dtype=np.int64)[order],
-            "type": pdf["type"].to_numpy(dtype=object)[order],
-            "session_length": np.array([len(h) for h in histories], dtype=np.int64),
-            "history": histories, "prev_event_id": prev, "grown_from": ids[np.maximum(starts, 0)],
-        }, copy=False)
+        if found is not None:
+            yield found
 
     return step
 
 
+def _grow(rows: pd.DataFrame, known: np.ndarray, last_ts: np.ndarray, last_id: np.ndarray, last_created: np.ndarray,
+          length: np.ndarray, items: np.ndarray, ttl_ms: int | None) -> tuple[pd.DataFrame, list[np.ndarray]]:
+    """The history at each new event, and the new state of the events' sessions."""
+    rows = rows.iloc[np.lexsort((rows["seq"].to_numpy(), rows["session"].to_numpy()))]
+    session, ids, ts, aids, created = (rows[c].to_numpy(dtype=np.int64)
+                                       for c in ("session", "event_id", "ts", "aid", "created_ms"))
+    n = len(rows)
+    first = np.flatnonzero(np.concatenate([[True], session[1:] != session[:-1]]))
+    last = np.concatenate([first[1:], [n]]) - 1
+    by_id = np.argsort(known)
+    at = np.searchsorted(known, session[first], sorter=by_id)
+    met = np.isin(session[first], known)
+    at = by_id[at[met]]  # where the state has the sessions that it knows
+    prev_id, prev_ts = np.roll(ids, 1), np.roll(ts, 1)
+    prev_id[first[met]], prev_ts[first[met]] = last_id[at], last_ts[at]
+    # fresh[i]: event i starts a new history (first ever, or after an idle gap).
+    fresh = np.zeros(n, dtype=bool) if ttl_ms is None else ts - prev_ts >= ttl_ms
+    fresh[first[~met]] = True
+    # All items in one array, each session's going history before its new events; a history is a stretch of it.
+    going = np.zeros(len(first), dtype=np.int64)
+    going[met] = np.where(fresh[first[met]], 0, length[at])
+    place = np.arange(n) + np.repeat(np.cumsum(going), last - first + 1)
+    pool, earlier = np.empty(n + going.sum(), dtype=np.int64), np.ones(n + going.sum(), dtype=bool)
+    pool[place], earlier[place] = aids, False
+    ends = np.cumsum(length)[at]
+    pool[earlier] = np.concatenate([items[:0], *(items[e - g:e] for e, g in zip(ends, going[met]))])
+    start = np.where(fresh, place, 0)
+    start[first] = place[first] - going
+    start = np.maximum.accumulate(start)
+    fresh_or_first = fresh.copy()
+    fresh_or_first[first] = True
+    oldest = np.maximum.accumulate(np.where(fresh_or_first, np.arange(n), 0))
+    latest = np.maximum.reduceat(created, first)
+    latest[met] = np.maximum(latest[met], last_created[at])
+    histories = [pool[a:b] for a, b in zip(start, place + 1)]
+    found = pd.DataFrame({
+        "event_id": ids, "session": session, "type": rows["type"].to_numpy(dtype=object),
+        "session_length": place + 1 - start, "history": histories,
+        "prev_event_id": pd.arrays.IntegerArray(prev_id, fresh), "grown_from": ids[oldest],
+    }, copy=False)
+    return found, [session[last], ts[last], ids[last], latest, (place + 1 - start)[last],
+                   np.concatenate([histories[i] for i in last])]
+
+
 def stream_session_state(event_log_stream: DataFrame, ttl_ms: int | None = SESSION_TTL_MS,
                          idle: str = "48 hours", watermark: str = "48 hours") -> DataFrame:
     """Append each collected event to its session's live history and emit the new history.
@@ -93,7 +123,7 @@ def stream_session_state(event_log_stream: DataFrame, ttl_ms: int | None = SESSI
     events = staged.select(
         "event_id", F.col("session_id").alias("session"), F.col("event_type").alias("type"), "aid", ts.alias("ts"),
         F.col("event_id").alias("seq"), F.unix_millis("created_at").alias("created_ms"), "created_at")
-    return events.groupBy("session").applyInPandasWithState(
+    return by_shard(events).applyInPandasWithState(
         _session_state_fn(ttl_ms, idle_ms), HISTORY_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.EventTimeTimeout)
 

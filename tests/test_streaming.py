@@ -182,3 +182,25 @@ def test_only_events_equal_in_item_type_and_time_are_redeliveries(spark, topic):
            for r in read_all(spark, f"{root}/enriched_events").orderBy("msg_offset").collect()]
     assert got == [(0, 1, 0.0, None, 0.0), (2, 2, 0.0, 0.0, 0.0), (4, 3, 1.0, 0.0, 0.0), (6, 1, 0.0, None, 0.0),
                    (7, 1, 0.0, None, 0.0), (8, 2, 1.0, -0.01, 0.01)]
+
+
+def _state_rows(query):
+    query.awaitTermination()
+    return [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+
+
+def test_sessions_share_state_rows_and_leave_them_when_idle(spark):
+    folder, root = fresh_path(spark, "many_sessions"), fresh_path(spark, "shared_state")
+    # Made-up log: 3,000 sessions with two events each, then one event of a single session ten days later.
+    log = spark.range(6001).select(
+        F.col("id").alias("event_id"), (F.col("id") % 3000).alias("session_id"), (F.col("id") + 7).alias("aid"),
+        F.lit("clicks").alias("event_type"), F.expr("1700000000000L + id div 6000 * 864000000").alias("ts"),
+        F.expr("timestamp_seconds(1700000000 + id div 6000 * 864000)").alias("created_at"))
+    for part in (log.filter("event_id < 6000"), log.filter("event_id = 6000")):
+        part.coalesce(1).write.mode("append").parquet(folder)
+    rows = _state_rows(state.stream_session_state(_stream(spark, log, folder)).writeStream.trigger(availableNow=True)
+                       .option("checkpointLocation", f"{root}/_cp").foreachBatch(append_once(f"{root}/out")).start())
+    assert 1 < max(rows) <= state.SHARDS and rows[-1] == 1
+    out = read_all(spark, f"{root}/out")
+    assert {r.session_length: r["count"] for r in out.groupBy("session_length").count().collect()} == {1: 3001, 2: 3000}
+    assert out.filter("event_id = 3005").first().history == [12, 3012]
