@@ -2,7 +2,7 @@
 
 Each session keeps a small state: the sums of its live part and a 64-bit hash of
 each event it has seen, by which re-deliveries are recognised. No history is
-kept. A session's state is dropped when nothing has arrived for it for a week of
+kept. Many sessions share one state row. A session's state is dropped when nothing has arrived for it for a week of
 broker time.
 """
 
@@ -20,25 +20,51 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from sessionflow.functions.events import CARTS, CLICKS, SESSION_TTL_MS
 from sessionflow.runtime import ship_package
 from sessionflow.sources.sinks import append_once, read_batch
+from sessionflow.streaming.state import by_shard
 
 ENRICHED = ("msg_partition int, msg_offset long, session long, aid long, type string, ts long, session_length long, "
             "click_to_cart_rate double, dwell_sec double, session_duration_sec double")
-STATE = "last_ts long, events long, clicks long, carts long, min_ts long, max_ts long, last_broker_ms long, seen array<long>"
+#: One row per shard: an entry per session in every list but ``seen``, which holds their events' hashes in turn.
+STATE = ", ".join(f"{c} array<long>" for c in ("session", "last_ts", "events", "clicks", "carts", "min_ts", "max_ts",
+                                              "last_broker_ms", "n_seen", "seen"))
 ARRIVAL = ["broker_us", "msg_partition", "msg_offset"]
 
 
 def _follow_sessions(ttl_ms: int, idle_ms: int) -> Callable:
     def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
+        live, touched, out = {}, set(), None
+        if state.exists:
+            *columns, seen = state.get
+            ends = np.cumsum(columns[-1]).tolist()
+            live = {session: (*sums, seen[end - n:end]) for (session, *sums, n), end in zip(zip(*columns), ends)}
+        if not state.hasTimedOut:
+            out = _add_features(pd.concat(list(frames)).sort_values(ARRIVAL), live, touched, ttl_ms)
+        # Sessions without new events stay until they have been idle for too long.
+        watermark = state.getCurrentWatermarkMs()
+        live = {s: its for s, its in live.items() if s in touched or its[-2] + idle_ms >= watermark}
+        if live:
+            *sums, seen = zip(*live.values())
+            state.update((list(live), *map(list, sums), [len(x) for x in seen], [mark for x in seen for mark in x]))
+            state.setTimeoutTimestamp(min(sums[-1]) + idle_ms)
+        elif state.exists:
             state.remove()
-            return
-        last, events, clicks, carts, low, high, broker, seen = state.get if state.exists else (None, 0, 0, 0, 0, 0, 0, [])
-        known = set(seen)
-        rows = pd.concat(list(frames)).sort_values(ARRIVAL)
-        kept, features = np.zeros(len(rows), bool), []
-        for i, (mark, ts, kind) in enumerate(zip(rows["mark"].tolist(), rows["ts"].tolist(), rows["type"].tolist())):
-            if mark in known:
-                continue
+        if out is not None:
+            yield out
+
+    return step
+
+
+def _add_features(rows: pd.DataFrame, live: dict[int, tuple], touched: set[int], ttl_ms: int) -> pd.DataFrame:
+    """The features of new events in order of arrival; ``live`` and ``touched`` are brought up to date."""
+    kept, features = np.zeros(len(rows), bool), []
+    columns = (rows[c].tolist() for c in ("session", "mark", "ts", "type", "broker_us"))
+    for i, (session, mark, ts, kind, broker_us) in enumerate(zip(*columns)):
+        last, events, clicks, carts, low, high, broker, known = live.get(session, (None, 0, 0, 0, 0, 0, 0, ()))
+        if session not in touched:
+            touched.add(session)
+            known = set(known)
+        broker = max(broker, broker_us // 1000)
+        if mark not in known:
             known.add(mark)
             kept[i] = True
             if last is None or ts - last >= ttl_ms:
@@ -47,17 +73,13 @@ def _follow_sessions(ttl_ms: int, idle_ms: int) -> Callable:
             last, events, low, high = ts, events + 1, min(low, ts), max(high, ts)
             clicks, carts = clicks + (kind == CLICKS), carts + (kind == CARTS)
             features.append((events, carts / clicks if clicks else 0.0, dwell, (high - low) / 1000))
-        broker = max(broker, int(rows["broker_us"].max()) // 1000)
-        state.update((last, events, clicks, carts, low, high, broker, list(known)))
-        state.setTimeoutTimestamp(broker + idle_ms)
-        out = rows[kept]
-        lengths, rates, dwells, durations = zip(*features) if features else ((), (), (), ())
-        yield pd.DataFrame({
-            **{name: out[name].to_numpy() for name in ("msg_partition", "msg_offset", "session", "aid", "type", "ts")},
-            "session_length": np.array(lengths, np.int64), "click_to_cart_rate": np.array(rates, np.float64),
-            "dwell_sec": pd.array(dwells, "Float64"), "session_duration_sec": np.array(durations, np.float64)})
-
-    return step
+        live[session] = last, events, clicks, carts, low, high, broker, known
+    out = rows[kept]
+    lengths, rates, dwells, durations = zip(*features) if features else ((), (), (), ())
+    return pd.DataFrame({
+        **{name: out[name].to_numpy() for name in ("msg_partition", "msg_offset", "session", "aid", "type", "ts")},
+        "session_length": np.array(lengths, np.int64), "click_to_cart_rate": np.array(rates, np.float64),
+        "dwell_sec": pd.array(dwells, "Float64"), "session_duration_sec": np.array(durations, np.float64)})
 
 
 def enriched_events(decoded: DataFrame, ttl_ms: int = SESSION_TTL_MS, idle: str = "7 days") -> DataFrame:
@@ -72,7 +94,7 @@ def enriched_events(decoded: DataFrame, ttl_ms: int = SESSION_TTL_MS, idle: str
     events = decoded.filter(F.col("aid").isNotNull() & F.col("ts").isNotNull()).withWatermark("broker_ts", idle).select(
         "msg_partition", "msg_offset", "session", "aid", "type", "ts", "broker_ts",
         F.unix_micros("broker_ts").alias("broker_us"), F.xxhash64("aid", "ts", F.col("type").isNull(), "type").alias("mark"))
-    found = events.groupBy("session").applyInPandasWithState(
+    found = by_shard(events).applyInPandasWithState(
         _follow_sessions(ttl_ms, int(pd.Timedelta(idle).total_seconds() * 1000)), ENRICHED, STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
     time = F.timestamp_millis("ts")

@@ -204,3 +204,18 @@ def test_sessions_share_state_rows_and_leave_them_when_idle(spark):
     out = read_all(spark, f"{root}/out")
     assert {r.session_length: r["count"] for r in out.groupBy("session_length").count().collect()} == {1: 3001, 2: 3000}
     assert out.filter("event_id = 3005").first().history == [12, 3012]
+
+
+def test_enriched_sessions_share_state_rows(spark):
+    folder, root = fresh_path(spark, "many_enriched"), fresh_path(spark, "enriched_state")
+    # Made-up events: 3,000 sessions with two clicks each, two seconds apart.
+    decoded = spark.range(6000).select(
+        F.lit(0).alias("msg_partition"), F.col("id").alias("msg_offset"), (F.col("id") % 3000).alias("session"),
+        F.col("id").alias("aid"), F.lit("clicks").alias("type"), F.expr("1700000000000L + id div 3000 * 2000").alias("ts"),
+        F.expr("timestamp_seconds(1700000000 + id div 3000 * 2)").alias("broker_ts"))
+    decoded.coalesce(1).write.parquet(folder)
+    rows = _state_rows(enrich.enriched_events(_stream(spark, decoded, folder)).writeStream.trigger(availableNow=True)
+                       .option("checkpointLocation", f"{root}/_cp").foreachBatch(append_once(f"{root}/out")).start())
+    assert 1 < max(rows) <= state.SHARDS
+    found = read_all(spark, f"{root}/out").groupBy("session_length", "dwell_sec", "session_duration_sec").count()
+    assert {tuple(r) for r in found.collect()} == {(1, None, 0.0, 3000), (2, 2.0, 2.0, 3000)}
