@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionflow.runtime import ship_package
@@ -24,10 +24,14 @@ MOST_EDGES = 1 << 20
 LISTS = "clicks array<bigint>, click_scores array<double>, buys array<bigint>, buy_scores array<double>"
 
 
+def exact_parts(exact: str) -> list[Column]:
+    """The two 64-bit numbers ``high`` and ``low`` of an exact sum."""
+    return [F.expr(f"{exact} div {BASE}").alias("high"), (F.col(exact) % BASE).cast("bigint").alias("low")]
+
+
 def packed_neighbours(edges: DataFrame) -> DataFrame:
     """One row per item from ``aid1, aid2, buys, exact, scale``; ``code`` is twice the neighbour, plus 1 for buys."""
-    edge = F.struct((F.col("aid2") * 2 + F.col("buys").cast("int")).alias("code"),
-                    F.expr(f"exact div {BASE}").alias("high"), (F.col("exact") % BASE).cast("bigint").alias("low"))
+    edge = F.struct((F.col("aid2") * 2 + F.col("buys").cast("int")).alias("code"), *exact_parts("exact"))
     return edges.groupBy("aid1").agg(F.collect_list(edge).alias("e"), F.max("scale").alias("scale")).select(
         F.col("aid1").alias("aid"), "e.code", "e.high", "e.low", "scale")
 

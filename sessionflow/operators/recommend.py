@@ -5,9 +5,10 @@ prefixes) and ``items array<bigint>`` in time order. Results are long form
 ``keys..., objective, rank, aid[, score]``; ``ranked_lists`` turns them into the
 three ranked arrays served per request.
 
-Co-visitation scoring of sessions is a join of the exploded histories with the
-matrices on the item, then one aggregation per (key, objective, candidate) that
-also carries the seen-item flag. Live histories, which extend one another, are
+Co-visitation scoring of sessions joins each history event with one row of its
+item's neighbours. Only when a key's events have met are the neighbours unfolded
+and summed per (key, objective, candidate), so a task holds the candidates of its
+own keys and no more. Live histories, which extend one another, are
 scored from packed neighbours instead (``neighbours``). Popular items are a bounded top-k table (at most 3 * 2k rows), so
 they travel as a scalar subquery of three arrays.
 """
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionflow.functions.events import CARTS, CLICKS, EVENT_TYPES, ORDERS
-from sessionflow.operators.neighbours import neighbour_lists
+from sessionflow.operators.neighbours import BASE, exact_parts, neighbour_lists
 from sessionflow.operators.ranking import top_k_per_group
 
 EXACT = "decimal(38,0)"
@@ -82,17 +83,22 @@ def covisit_recommend(histories: DataFrame, model: CovisitModel, keys: Sequence[
         return histories.sparkSession.createDataFrame(
             [], ", ".join([f"{c} {histories.schema[c].dataType.simpleString()}" for c in keys])
             + ", objective string, rank int, aid bigint, score double")
-    hist = exploded(histories, keys)
-    cand = (hist.join(edges, hist["aid"] == edges["aid1"], "inner")
-            .select(*keys, "objective", F.col("aid2").alias("aid"), "exact", "scale", F.lit(0).alias("seen")))
-    seen = (hist.select(*keys, "aid").distinct()
-            .select(*keys, F.explode(F.array(F.lit(CLICKS), F.lit(BUYS))).alias("objective"), "aid",
-                    F.lit(None).cast(EXACT).alias("exact"), F.lit(None).cast("double").alias("scale"),
-                    F.lit(1).alias("seen")))
-    scored = (cand.unionByName(seen)
-              .groupBy(*keys, "objective", "aid")
-              .agg(F.sum("exact").alias("exact"), F.max("scale").alias("scale"), F.max("seen").alias("seen"))
-              .filter((F.col("seen") == 0) & F.col("exact").isNotNull()))
+    edge = F.struct("aid2", (F.col("objective") == BUYS).alias("buys"), *exact_parts("exact"))
+    near = edges.groupBy("aid1").agg(F.collect_list(edge).alias("e"), F.max("scale").alias("scale")).select(
+        "aid1", "e.aid2", "e.buys", "e.high", "e.low", "scale")
+    met = exploded(histories, keys).join(near, F.col("aid") == F.col("aid1"), "left").repartition(*keys)
+    # An event's own item is a candidate without a weight, which marks it as seen.
+    own = F.array(*[F.struct(F.col("aid").alias("aid2"), F.lit(buys).alias("buys"), F.lit(None).cast("bigint").alias("high"),
+                             F.lit(None).cast("bigint").alias("low")) for buys in (False, True)])
+    cand = met.select(*keys, "scale", F.inline(F.concat(
+        own, F.coalesce(F.arrays_zip("aid2", "buys", "high", "low"), F.slice(own, 1, 0)))))
+    scored = (cand.groupBy(*keys, "buys", F.col("aid2").alias("aid"))
+              .agg(F.sum("high").alias("high"), F.sum("low").alias("low"), F.max("scale").alias("scale"),
+                   F.max(F.col("high").isNull()).alias("seen"))
+              .filter(~F.col("seen"))
+              .select(*keys, F.when(F.col("buys"), F.lit(BUYS)).otherwise(F.lit(CLICKS)).alias("objective"), "aid",
+                      (F.col("high").cast("decimal(20,0)") * F.lit(BASE).cast("decimal(13,0)") + F.col("low")).alias("exact"),
+                      F.when(F.col("buys"), F.lit(1.0)).otherwise(F.col("scale")).alias("scale")))
     ranked = top_k_per_group(scored, keys + ["objective"], [F.col("exact").desc(), F.col("aid").asc()], k)
     out = ranked.select(
         *keys, "objective", F.col("rank").cast("int").alias("rank"), "aid",

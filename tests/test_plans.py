@@ -3,6 +3,8 @@ per-group limits before the shuffle, and results that do not depend on partition
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from sessionflow.operators import covisit, ranking, recommend
@@ -65,3 +67,17 @@ def test_recommendations_exclude_history_and_repeat_nothing(spark, sf001):
         for lst in (r.clicks, r.carts, r.orders):
             assert len(lst) == len(set(lst)) and len(lst) <= 20
             assert not (set(lst) & hist.get(r.session, set()))
+
+
+def _toy_recommenders(spark):
+    histories = spark.createDataFrame([(1, [1])], "session long, items array<long>")
+    edges = spark.createDataFrame([(1, 2, 3)], "aid1 long, aid2 long, weight long")
+    return histories, recommend.covisit_recommend(histories, recommend.CovisitModel(None, edges, None))
+
+
+def test_candidates_are_summed_only_where_a_session_meets(spark):
+    _, found = _toy_recommenders(spark)
+    plan = plan_of(found)
+    assert len(re.findall(r"hashpartitioning\(session#", plan)) == 1, plan
+    assert "hashpartitioning(session" not in plan[:plan.index("Generate inline")], plan
+    assert [(r.objective, r.aid, r.score) for r in found.collect()] == [("carts", 2, 6.0), ("orders", 2, 6.0)]
