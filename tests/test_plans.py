@@ -10,6 +10,7 @@ import pytest
 from sessionflow.operators import covisit, ranking, recommend
 from sessionflow.plans import exports, history, serving, streams, validation
 from sessionflow.plans.common import history_events
+from sessionflow.runtime import configure
 
 BAD = ("CartesianProduct", "BroadcastNestedLoopJoin")
 PYTHON = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
@@ -81,3 +82,12 @@ def test_candidates_are_summed_only_where_a_session_meets(spark):
     assert len(re.findall(r"hashpartitioning\(session#", plan)) == 1, plan
     assert "hashpartitioning(session" not in plan[:plan.index("Generate inline")], plan
     assert [(r.objective, r.aid, r.score) for r in found.collect()] == [("carts", 2, 6.0), ("orders", 2, 6.0)]
+
+
+def test_a_task_takes_a_bounded_share_of_a_shuffle(spark):
+    configure(spark)
+    events = spark.createDataFrame([(1, 1, 1, "clicks", 0), (1, 2, 2, "clicks", 1)],
+                                   "session long, aid long, ts long, type string, seq long")
+    plan = plan_of(covisit.pair_sums(covisit.covisit_pairs(events), covisit.ts_bounds(events)))
+    parts = [int(n) for n in re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan)]
+    assert parts and min(parts) > int(spark.conf.get("spark.sql.shuffle.partitions")), plan
