@@ -2,7 +2,9 @@
 
 Per-group limits use ``row_number`` followed by a filter on it, which Spark
 plans as a ``WindowGroupLimit``: each task keeps at most k rows per key before
-the shuffle, so a hot key (a flash-sale item, a bot session) moves only k rows.
+the shuffle, so a hot key (an event type) moves only k rows. Sorting for that
+limit takes memory for all rows of a task, so the many small groups of sessions
+are shuffled first.
 """
 
 from __future__ import annotations
@@ -30,8 +32,9 @@ def session_tail(flat: DataFrame, n: int = 30) -> DataFrame:
     """The last ``n`` events of each session in ``(ts, seq, aid, type)`` order.
 
     Events without an item or a time are left out, as in every time-ordered operator.
+    Sessions meet before they are sorted, so a task sorts its share of a shuffle, however large the files are.
     """
-    events = ordered_events(flat)
+    events = ordered_events(flat).repartition("session")
     order = [F.col(c).desc() for c in ("ts", "seq", "aid", "type")]
     return top_k_per_group(events, ["session"], order, n, rank_col=None).select(
         "session", "aid", "ts", "type", "seq"
