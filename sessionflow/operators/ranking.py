@@ -4,7 +4,7 @@ Per-group limits use ``row_number`` followed by a filter on it, which Spark
 plans as a ``WindowGroupLimit``: each task keeps at most k rows per key before
 the shuffle, so a hot key (an event type) moves only k rows. Sorting for that
 limit takes memory for all rows of a task, so the many small groups of sessions
-are shuffled first.
+and items are shuffled first.
 """
 
 from __future__ import annotations
@@ -47,10 +47,11 @@ def top_k_neighbors(edges: DataFrame, k: int, exact: bool = False) -> DataFrame:
     ``edges`` may carry an exact ranking key in ``_rank_key`` and its
     denominator in ``_scale`` (used when the reported weight is a rounded
     double); otherwise ``weight`` ranks. ``exact`` keeps both as ``exact`` and
-    ``scale``.
+    ``scale``. An item's edges meet before they are sorted: they are at most one
+    per other item, and a task sorts its share of a shuffle, not of the files.
     """
     key = "_rank_key" if "_rank_key" in edges.columns else "weight"
-    kept = top_k_per_group(edges, ["aid1"], [F.col(key).desc(), F.col("aid2").desc()], k, rank_col=None)
+    kept = top_k_per_group(edges.repartition("aid1"), ["aid1"], [F.col(key).desc(), F.col("aid2").desc()], k, rank_col=None)
     if exact:
         return kept.select("aid1", "aid2", "weight", F.col("_rank_key").alias("exact"), F.col("_scale").alias("scale"))
     return kept.select("aid1", "aid2", "weight")

@@ -1,4 +1,4 @@
-"""Limits per session sort no more than a task's share of a shuffle."""
+"""Limits per session and per item sort no more than a task's share of a shuffle."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from sessionflow.operators import ranking
 LIMITS = {
     "session_tail": lambda rows: ranking.session_tail(
         rows.selectExpr("id % 9 session", "id aid", "id ts", "'clicks' type", "id seq"), 3),
+    "top_k_neighbors": lambda rows: ranking.top_k_neighbors(rows.selectExpr("id % 9 aid1", "id aid2", "id weight"), 3),
 }
 
 
