@@ -181,12 +181,13 @@ def top_k_numpy(vectors: np.ndarray, seen: list[np.ndarray], catalogue: Catalogu
     """
     parts = [_Leaders(vectors[s:s + QUERY_BLOCK], seen[s:s + QUERY_BLOCK], k)
              for s in range(0, len(vectors), QUERY_BLOCK)]
+    room = np.empty(QUERY_BLOCK * ITEM_TILE, dtype=np.float32), np.empty(QUERY_BLOCK * ITEM_TILE, dtype=bool)
     for idx, emb in catalogue.blocks():
         single = emb.astype(np.float32, copy=False)
         sizes = np.sqrt(np.einsum("ij,ij->i", emb, emb, dtype=np.float64))
         largest = sizes[np.isfinite(sizes)].max(initial=0.0)
         for part in parts:
-            part.add(idx, emb, single, largest)
+            part.add(idx, emb, single, largest, room)
     for part in parts:
         part.settle()
     if not parts:
@@ -215,16 +216,23 @@ class _Leaders:
         rows = np.repeat(np.arange(len(seen)), [len(x) for x in seen])
         self.seen_keys = np.sort(rows * len(self.seen_items) + np.searchsorted(self.seen_items, np.concatenate(seen)))
 
-    def add(self, idx: np.ndarray, emb: np.ndarray, single: np.ndarray, largest: float) -> None:
-        """Take in a block of items; ``largest`` is the length of its longest embedding."""
+    def add(self, idx: np.ndarray, emb: np.ndarray, single: np.ndarray, largest: float,
+            room: tuple[np.ndarray, np.ndarray]) -> None:
+        """Take in a block of items; ``largest`` is the length of its longest embedding.
+
+        Scores and their comparisons are written to ``room``: new memory for each tile takes longer than the products.
+        """
         slack = self.ROUNDING * largest * self.sizes
         for s in range(0, len(idx), ITEM_TILE):
-            scores = self.single @ single[s:s + ITEM_TILE].T
+            tile = single[s:s + ITEM_TILE]
+            scores, high = (x[:len(self.single) * len(tile)].reshape(len(self.single), len(tile)) for x in room)
+            np.matmul(self.single, tile.T, out=scores)
             least = self.scores[:, -1] - slack
             if self.n_waiting == 0 and scores.shape[1] > self.k and np.isneginf(least).any():
                 _exclude(scores, idx[s:s + ITEM_TILE], self.seen)
                 least = np.maximum(least, np.partition(scores, -self.k, axis=1)[:, -self.k] - 2 * slack)
-            hits = np.flatnonzero(scores >= np.nextafter(least.astype(np.float32), np.float32(-np.inf))[:, None])
+            np.greater_equal(scores, np.nextafter(least.astype(np.float32), np.float32(-np.inf))[:, None], out=high)
+            hits = few_true(high.reshape(-1))
             if len(hits):
                 rows, at = np.divmod(hits, scores.shape[1])
                 self._wait(rows, idx[s + at], emb[s + at])
@@ -258,6 +266,14 @@ class _Leaders:
         self.waiting, self.n_waiting = [], 0
 
 
+def few_true(flags: np.ndarray) -> np.ndarray:
+    """``np.flatnonzero`` of contiguous flags that are mostly false, looking at eight of them at once."""
+    whole = len(flags) // 8 * 8
+    eights = np.flatnonzero(flags[:whole].view(np.uint64) != 0)
+    places = np.concatenate([(eights[:, None] * 8 + np.arange(8)).reshape(-1), np.arange(whole, len(flags))])
+    return places[flags[places]]
+
+
 def _exclude(scores: np.ndarray, idx: np.ndarray, seen: list[np.ndarray]) -> None:
     """Set the score of every (row, seen item) found in this block to -inf."""
     lengths = np.array([len(x) for x in seen])

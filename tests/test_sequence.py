@@ -156,6 +156,13 @@ def test_search_is_exact_among_near_and_equal_scores_and_reads_the_catalogue_onc
     assert len(reads) == 1
 
 
+@pytest.mark.parametrize("size", [0, 5, 8, 1003])
+def test_few_true_flags_are_all_found(size):
+    for share in (0, 0.01, 1):
+        flags = np.random.default_rng(size).random(size) < share
+        assert sequence.few_true(flags).tolist() == np.flatnonzero(flags).tolist()
+
+
 def test_a_large_catalogue_is_not_held_in_memory(tmp_path):
     import pyarrow as pa
     import pyarrow.parquet as pq
